@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions import address
+from ratingscope.operators.joins import maybe_broadcast
 from ratingscope.operators.ranking import top_k_per_group
 from ratingscope.plans.reports import business_averages, best_business_rows
 
@@ -57,19 +58,75 @@ def top_rated_by_state(review: DataFrame, business: DataFrame, k: int = 3) -> Da
     return ranked.select("state", F.col("rank").cast("int"), "business_id", "avg_stars")
 
 
-def businesses_by_city(review: DataFrame, business: DataFrame) -> DataFrame:
-    """Per (city, state): businesses, their review rows, rated rows and mean stars.
+def _city_key(text: Column) -> Column:
+    """Lower-case city text with no-break and repeated spaces folded to one space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\s\u00a0]+", " "))
+
+
+# Longest city name looked for at the end of an address's head.
+MAX_CITY_LENGTH = 40
+
+
+def city_dictionary(business: DataFrame, min_businesses: int = 3) -> DataFrame:
+    """``city_key, state`` pairs read cleanly from at least ``min_businesses`` addresses.
 
-    The city is the capitalised run before ``, ST code`` at the end of the
-    address; addresses written all in one case have no readable city and are
-    left out.
+    A clean read is one where the address shows the case change before the
+    city; the dictionary then recognises the same city in addresses written
+    all in one case or with odd spacing.
     """
-    places = best_business_rows(business).select(
+    rows = best_business_rows(business)
+    cities = rows.select(
         "business_id",
-        address.city("full_address").alias("city"),
+        _city_key(address.city("full_address")).alias("city_key"),
         address.state("full_address").alias("state"),
-    ).where(F.col("city").isNotNull())
-    joined = places.join(_per_business_reviews(review), "business_id", "left")
+    ).where(F.col("city_key").isNotNull() & ~F.col("city_key").rlike(r"\d"))
+    return (
+        cities.groupBy("city_key", "state")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= min_businesses)
+        .select("city_key", "state")
+    )
+
+
+def business_cities(business: DataFrame, min_businesses: int = 3) -> DataFrame:
+    """``business_id, city, state``: the longest known city ending the address head.
+
+    The head is the address before ``, ST code``.  Its endings up to
+    ``MAX_CITY_LENGTH`` characters are matched against the city dictionary
+    with an equi-join, so each address is compared with a bounded number of
+    candidates.
+    """
+    rows = best_business_rows(business).select(
+        "business_id",
+        address.state("full_address").alias("state"),
+        _city_key(F.regexp_replace(F.rtrim("full_address"), address.POSTAL_TAIL, "")).alias("_head"),
+    ).where(F.col("state").isNotNull())
+    endings = rows.select(
+        "business_id",
+        "state",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.least(F.length("_head"), F.lit(MAX_CITY_LENGTH))),
+                lambda n: F.substring(F.col("_head"), -n, n),
+            )
+        ).alias("city_key"),
+    )
+    known = maybe_broadcast(city_dictionary(business, min_businesses))
+    matched = endings.join(known, ["city_key", "state"], "inner")
+    best = matched.groupBy("business_id", "state").agg(
+        F.max_by("city_key", F.length("city_key")).alias("city_key")
+    )
+    return best.select("business_id", F.initcap("city_key").alias("city"), "state")
+
+
+def businesses_by_city(review: DataFrame, business: DataFrame) -> DataFrame:
+    """Per (city, state): businesses, their review rows, rated rows and mean stars.
+
+    Cities are recognised with a dictionary read from the addresses
+    themselves (see :func:`business_cities`) and shown in title case.
+    Businesses whose city cannot be recognised are left out.
+    """
+    joined = business_cities(business).join(_per_business_reviews(review), "business_id", "left")
     return joined.groupBy("city", "state").agg(
         F.count(F.lit(1)).alias("business_count"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("review_count"),
