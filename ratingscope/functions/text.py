@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CARET = "^"
@@ -40,6 +40,18 @@ def split_fields(line: Column | str, sep: str = CARET) -> Column:
     )
 
 
+def with_fields(df: DataFrame, line: Column | str, name: str = "_fields",
+                sep: str = CARET) -> DataFrame:
+    """``df`` plus a column ``name`` holding each line's fields, split once per line.
+
+    The split goes through a one-row generator.  Filters on the fields are
+    then evaluated on the split result: without the generator, Catalyst would
+    push them below the projection and substitute the whole split into every
+    reference, re-splitting the line once per reference.
+    """
+    return df.select("*", F.explode(F.array(split_fields(line, sep))).alias(name))
+
+
 def field(fields: Column, index: int) -> Column:
     """The field at a 0-based position, or null when the line is shorter."""
     return F.get(fields, index)

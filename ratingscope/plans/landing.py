@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.functions.text import drop_line_break, field, split_fields, utc_day, whole_star
+from ratingscope.functions.text import (
+    drop_line_break,
+    field,
+    field_or_empty,
+    utc_day,
+    whole_star,
+    with_fields,
+)
 from ratingscope.operators.aggregates import distinct_keys
 from ratingscope.operators.filters import filter_contains
 from ratingscope.operators.joins import join_broadcast_semi
@@ -33,8 +40,7 @@ def review_line_checks(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ids, and a fourth field that trimmed of spaces is a whole number 1 to 5;
     its ``reason`` is null.
     """
-    fields = split_fields(F.col(line_col))
-    parsed = lines.withColumn("_fields", fields).select(
+    parsed = with_fields(lines, F.col(line_col)).select(
         "*",
         field(F.col("_fields"), 0).alias("_review_id"),
         field(F.col("_fields"), 1).alias("_user_id"),
@@ -77,9 +83,8 @@ def review_line_quarantine(lines: DataFrame, line_col: str = "line") -> DataFram
                                                                "reason")
 
 
-def business_line_valid(line: Column) -> Column:
+def business_line_valid(fields: Column) -> Column:
     """A business line needs at least two fields and a non-empty id."""
-    fields = split_fields(line)
     return (F.size(fields) >= 2) & (field(fields, 0) != "")
 
 
@@ -90,14 +95,20 @@ def load_business_files(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields are ignored and nothing is trimmed.
     """
     keep = _landed(list(LANDED_COLUMNS), lines.columns)
-    valid = lines.where(business_line_valid(F.col(line_col)))
-    return parse_business(valid, line_col=line_col, on_short="drop", keep=keep)
+    valid = with_fields(lines, F.col(line_col)).where(business_line_valid(F.col("_fields")))
+    return valid.select(
+        *keep,
+        field(F.col("_fields"), 0).alias("business_id"),
+        field(F.col("_fields"), 1).alias("full_address"),
+        field_or_empty(F.col("_fields"), 2).alias("categories"),
+    )
 
 
 def business_line_quarantine(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Landed business lines with fewer than two fields or an empty id."""
     keep = _landed(["line_id", "source_file", "line_no"], lines.columns)
-    return lines.where(~business_line_valid(F.col(line_col))).select(
+    parsed = with_fields(lines, F.col(line_col))
+    return parsed.where(~business_line_valid(F.col("_fields"))).select(
         *keep, F.col(line_col).alias("line"), F.lit("invalid_business_line").alias("reason")
     )
 

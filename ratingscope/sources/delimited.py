@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.functions.text import CARET, TAB, field_or_empty, split_fields
+from ratingscope.functions.text import CARET, TAB, field_or_empty, with_fields
 from ratingscope.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
 
 ON_SHORT = ("error", "drop")
@@ -70,9 +70,8 @@ def parse_delimited(
     ``lines`` carried through unchanged (for example a line id).
     """
     min_fields = len(columns) if min_fields is None else min_fields
-    fields = split_fields(F.col(line_col), sep)
-    with_fields = lines.withColumn("_fields", fields)
-    checked = guard_field_count(with_fields, F.col("_fields"), min_fields, on_short, line_col)
+    parsed = with_fields(lines, F.col(line_col), "_fields", sep)
+    checked = guard_field_count(parsed, F.col("_fields"), min_fields, on_short, line_col)
     return checked.select(
         *keep, *[field_or_empty(F.col("_fields"), i).alias(c) for i, c in enumerate(columns)]
     )
