@@ -6,8 +6,8 @@
     python -m ratingscope.jobs reviews-in-location BUSINESS REVIEW OUT [--term T]
     python -m ratingscope.jobs load-review-files LINES TYPED_OUT QUARANTINE_OUT
     python -m ratingscope.jobs load-business-files LINES OUT QUARANTINE_OUT
-    python -m ratingscope.jobs review-upsert REVIEW LINES OUT
-    python -m ratingscope.jobs business-upsert BUSINESS LINES OUT
+    python -m ratingscope.jobs review-upsert REVIEW LINES OUT|replace [--quarantine Q]
+    python -m ratingscope.jobs business-upsert BUSINESS LINES OUT|replace [--quarantine Q]
     python -m ratingscope.jobs stream-review-load LANDING TYPED_OUT QUARANTINE_OUT CHECKPOINT
 
 Inputs are caret-delimited text files (a file or a folder of them) by
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.plans import landing, reports
 from ratingscope.session import build_session, run_folder
 from ratingscope.sources.delimited import read_business, read_lines, read_review
-from ratingscope.sources.sinks import key_value_lines, write_key_value, write_lines
+from ratingscope.sources.sinks import key_value_lines, replace_table, write_key_value, write_lines
 from ratingscope.streaming import landing as streams
 
 
@@ -113,22 +114,35 @@ def load_business_files(spark: SparkSession, args: argparse.Namespace) -> None:
     landing.business_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
 
 
+def _write_merged(merged: DataFrame, args: argparse.Namespace, table: str) -> None:
+    if args.out == "replace":
+        previous = replace_table(merged, table, uuid.uuid4().hex)
+        print(f"previous table kept at {previous}", file=sys.stderr)
+    else:
+        merged.write.mode("errorifexists").parquet(args.out)
+
+
 def review_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the merged review table as a new table version at ``out``."""
+    """Merge landed lines into the review table.
+
+    ``OUT`` is a new folder for the merged table, or ``replace`` to swap the
+    merged table in for the input table (the old version is kept beside it).
+    """
     review = spark.read.parquet(args.review)
     lines = spark.read.parquet(args.lines)
-    landing.review_upsert(review, lines).write.mode("errorifexists").parquet(args.out)
     if args.quarantine:
         landing.review_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
+    _write_merged(landing.review_upsert(review, lines), args, args.review)
 
 
 def business_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge landed lines into the business table (``OUT`` as for review-upsert)."""
     business = spark.read.parquet(args.business)
     lines = spark.read.parquet(args.lines)
-    landing.business_upsert(business, lines).write.mode("errorifexists").parquet(args.out)
     if args.quarantine:
         landing.business_line_quarantine(lines).write.mode("errorifexists").parquet(
             args.quarantine)
+    _write_merged(landing.business_upsert(business, lines), args, args.business)
 
 
 def stream_review_load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -49,3 +49,33 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _filesystem(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def replace_table(df: DataFrame, table_path: str, run_id: str) -> str:
+    """Replace the parquet table at ``table_path`` with ``df``; return where the old one went.
+
+    ``df`` may read the old table: it is first written in full beside it
+    (``<table>.new-<run_id>``), then the old table is renamed to
+    ``<table>.previous-<run_id>`` and the new one takes its place.  Renames are
+    atomic on HDFS-like file systems, so readers see the old or the new table,
+    never a partial one.  The previous version is kept, not deleted.
+    """
+    spark = df.sparkSession
+    staged = f"{table_path.rstrip('/')}.new-{run_id}"
+    previous = f"{table_path.rstrip('/')}.previous-{run_id}"
+    df.write.mode("errorifexists").parquet(staged)
+    fs, table = _filesystem(spark, table_path)
+    _, staged_path = _filesystem(spark, staged)
+    _, previous_path = _filesystem(spark, previous)
+    if not fs.rename(table, previous_path):
+        raise RuntimeError(f"could not move {table_path} aside to {previous}")
+    if not fs.rename(staged_path, table):
+        fs.rename(previous_path, table)
+        raise RuntimeError(f"could not move {staged} into place; {table_path} restored")
+    return previous

@@ -109,3 +109,24 @@ def test_top_rated_from_files_counts_out_of_range_stars(spark):
     got = [(r.business_id, r.avg_stars) for r in landing.top_rated_from_review_files(lines).collect()]
     # Short lines are skipped; the 6 on b4 counts as written; an empty user id is no reason to skip.
     assert got == [("b3", 4.5), ("b1", 3.75), ("b4", 3.5), ("b2", 3.0)]
+
+
+def test_upsert_job_replaces_the_table_and_keeps_the_old_one(spark, scratch_dir):
+    import os
+    import uuid
+
+    from ratingscope import jobs
+
+    root = os.path.join(scratch_dir, f"upsert-{uuid.uuid4().hex}")
+    table, lines_path = f"{root}/review", f"{root}/lines"
+    spark.createDataFrame([("r1", "u1", "b1", 1.0), ("r9", "u9", "b9", 3.0)],
+                          "review_id string, user_id string, business_id string, stars double"
+                          ).write.parquet(table)
+    landed(spark, REVIEW_ROWS).write.parquet(lines_path)
+    jobs.main(["review-upsert", table, lines_path, "replace", "--quarantine", f"{root}/q"])
+    merged = {r.review_id: r.stars for r in spark.read.parquet(table).collect()}
+    assert merged["r1"] == 4.0 and merged["r9"] == 3.0
+    previous = [p for p in os.listdir(root) if p.startswith("review.previous-")]
+    assert len(previous) == 1
+    assert spark.read.parquet(f"{root}/{previous[0]}").count() == 2
+    assert spark.read.parquet(f"{root}/q").count() == 5
