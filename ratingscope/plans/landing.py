@@ -221,12 +221,22 @@ def materialized_upsert(merged: DataFrame, path: str) -> DataFrame:
 
 
 def late_review_files(review_lines: DataFrame) -> DataFrame:
-    """Landed files whose UTC landing day is after the date in their name.
+    """Landed review files whose UTC landing day is after the date in their name."""
+    return late_landed_files(review_lines)
+
+
+def late_business_files(business_lines: DataFrame) -> DataFrame:
+    """Landed business files whose UTC landing day is after the date in their name."""
+    return late_landed_files(business_lines)
+
+
+def late_landed_files(lines: DataFrame) -> DataFrame:
+    """Landed files whose UTC landing day is after the ``dt=YYYY-MM-DD`` in their path.
 
     ``days_late`` is the landing day minus the file date; ``line_count`` the
     file's lines.  One row per late file.
     """
-    per_file = review_lines.groupBy("source_file").agg(
+    per_file = lines.groupBy("source_file").agg(
         F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("line_count")
     )
     dated = per_file.select(

@@ -209,6 +209,14 @@ def late_review_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.late_review_files(tables.review_lines(spark, tables_dir))
 
 
+def late_business_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.late_business_files(tables.business_lines(spark, tables_dir))
+
+
+def business_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.business_line_quarantine(tables.business_lines(spark, tables_dir))
+
+
 def redelivered_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.redelivered_review_lines(tables.review_lines(spark, tables_dir))
 
