@@ -20,7 +20,7 @@ from ratingscope.functions.text import (
 )
 from ratingscope.operators.aggregates import distinct_keys
 from ratingscope.operators.filters import filter_contains
-from ratingscope.operators.joins import join_broadcast_semi
+from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 from ratingscope.operators.ranking import sort_by_key
 from ratingscope.plans import reports
 from ratingscope.schemas import LANDED_COLUMNS
@@ -180,7 +180,9 @@ def review_upsert(review: DataFrame, review_lines: DataFrame) -> DataFrame:
     """
     valid = load_review_files(review_lines)
     newest = newest_per_key(valid, "review_id", ["user_id", "business_id", "stars"])
-    kept = review.join(newest.select("review_id"), "review_id", "left_anti")
+    # The landed ids are usually far fewer than the table's rows: broadcast
+    # them when they fit, so the review table is filtered in place, not shuffled.
+    kept = review.join(maybe_broadcast(newest.select("review_id")), "review_id", "left_anti")
     return kept.select("review_id", "user_id", "business_id", "stars").unionByName(newest)
 
 
@@ -192,7 +194,8 @@ def business_upsert(business: DataFrame, business_lines: DataFrame) -> DataFrame
     """
     valid = load_business_files(business_lines)
     newest = newest_per_key(valid, "business_id", ["full_address", "categories"])
-    kept = business.join(newest.select("business_id"), "business_id", "left_anti")
+    kept = business.join(maybe_broadcast(newest.select("business_id")), "business_id",
+                         "left_anti")
     return kept.select("business_id", "full_address", "categories").unionByName(newest)
 
 

@@ -149,3 +149,34 @@ def test_results_survive_repartitioning(spark, business):
     again = sorted(tuple(r) for r in
                    one_row_per_key(business.repartition(13, F.rand(1)), "business_id").collect())
     assert base == again
+
+
+def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark):
+    from itertools import combinations
+
+    from ratingscope.plans.pairs import co_reviewed_business_pairs
+
+    rng = random.Random(11)
+    businesses = [f"b{i:02d}" for i in range(40)]
+    rows = []
+    # One user reviews almost everything, a few review a lot, most review a little.
+    for user, reach in [("heavy", 38), ("mid1", 15), ("mid2", 12)] + [(f"u{i}", 3) for i in range(60)]:
+        for b in rng.sample(businesses, reach):
+            rows.append((f"r{len(rows)}", user, b, 4.0))
+    rows += rows[:25]  # repeated rows
+    rows.append(("rx", None, "b01", 5.0))
+    review = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, "
+                                         "stars double")
+    users_of = {}
+    for _, u, b, _ in rows:
+        if u is not None:
+            users_of.setdefault(b, set()).add(u)
+    for m in (1, 2, 3, 5):
+        expected = {}
+        for x, y in combinations(sorted(users_of), 2):
+            shared = len(users_of[x] & users_of[y])
+            if shared >= m:
+                expected[(x, y)] = shared
+        got = {(r.business_a, r.business_b): r.shared_users
+               for r in co_reviewed_business_pairs(review, m).collect()}
+        assert got == expected
