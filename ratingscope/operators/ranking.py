@@ -75,7 +75,7 @@ def rank_all(df: DataFrame, score: str, key: str, rank: str = "rank",
     located = sorted_rows.select(
         "*",
         F.shiftright(position, _ROW_BITS).alias("_part"),
-        F.bitwise_not(F.shiftleft(F.lit(-1).cast("long"), _ROW_BITS)).bitwiseAND(position).alias("_pos"),
+        position.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_pos"),
     )
     sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

@@ -25,7 +25,6 @@ from ratingscope.operators.ranking import sort_by_key
 from ratingscope.plans import reports
 from ratingscope.schemas import LANDED_COLUMNS
 from ratingscope.sources.delimited import parse_business, parse_review
-from ratingscope.sources.sinks import materialize
 
 # Reasons a review line is rejected, in the order they are checked.
 TOO_FEW_FIELDS = "too_few_fields"
@@ -218,11 +217,6 @@ def business_address_changes(business: DataFrame, business_lines: DataFrame) ->
     )
 
 
-def materialized_upsert(merged: DataFrame, path: str) -> DataFrame:
-    """Store a merged table as a new table version at ``path`` and read it back."""
-    return materialize(merged, path)
-
-
 def late_review_files(review_lines: DataFrame) -> DataFrame:
     """Landed review files whose UTC landing day is after the date in their name."""
     return late_landed_files(review_lines)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.operators.aggregates import average_by_key, count_by_key, one_row_per_key
+from ratingscope.operators.aggregates import average_by_key, count_by_key
 from ratingscope.operators.ranking import rank_all, top_k
 from ratingscope.plans.reports import business_averages
 
@@ -138,11 +138,6 @@ def member_review_summary(member: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
-def best_rows(business: DataFrame) -> DataFrame:
-    """One business row per id (the greatest ``(full_address, categories)``)."""
-    return one_row_per_key(business, "business_id", ["full_address", "categories"])
-
-
 def top_rated_after_merge(merged_review: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` businesses by mean stars over an already merged review table."""
     return top_k(business_averages(merged_review), "avg_stars", "business_id", k)
