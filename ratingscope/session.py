@@ -12,29 +12,38 @@ BROADCAST_MAX_ROWS_KEY = "ratingscope.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Settings the jobs are written for.  They apply only where the launcher has
+# not set a value, so cluster-specific choices always win.
+SESSION_DEFAULTS = {
+    # Adaptive execution: re-plan joins at run time, coalesce small shuffle
+    # partitions and split partitions that a hot key makes too large.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of a size that keeps a task's input well inside its memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Calendar days are UTC days.
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state in RocksDB, so per-business totals can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "ratingscope", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs are written for.
+    """The active session, or a new one, with :data:`SESSION_DEFAULTS` filled in.
 
-    Adaptive execution re-plans joins and coalesces partitions at run time and
-    splits skewed join partitions; the session time zone is UTC so that
-    calendar days are UTC days.  On a cluster, ``master`` stays ``None`` and the
-    launcher's settings apply.
+    On a cluster, ``master`` stays ``None`` and the launcher's settings apply.
     """
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-        .getOrCreate()
-    )
+    spark = builder.getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+    return spark
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:

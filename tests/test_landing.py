@@ -130,3 +130,37 @@ def test_upsert_job_replaces_the_table_and_keeps_the_old_one(spark, scratch_dir)
     assert len(previous) == 1
     assert spark.read.parquet(f"{root}/{previous[0]}").count() == 2
     assert spark.read.parquet(f"{root}/q").count() == 5
+
+
+def test_loader_jobs_split_lines_between_table_and_quarantine(spark, scratch_dir):
+    import os
+    import uuid
+
+    from ratingscope import jobs
+
+    root = os.path.join(scratch_dir, f"loader-{uuid.uuid4().hex}")
+    landed(spark, REVIEW_ROWS).write.parquet(f"{root}/lines")
+    jobs.main(["load-review-files", f"{root}/lines", f"{root}/typed", f"{root}/quarantine",
+               "--format", "parquet"])
+    typed = {r.line_id for r in spark.read.parquet(f"{root}/typed").collect()}
+    rejected = {r.line_id for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    assert typed == {1, 2, 7, 9, 10} and rejected == {3, 4, 5, 6, 8}
+
+
+def test_stream_load_job_drains_a_landing_folder(spark, scratch_dir):
+    import os
+    import uuid
+
+    from ratingscope import jobs
+
+    root = os.path.join(scratch_dir, f"stream-job-{uuid.uuid4().hex}")
+    rows = landed(spark, REVIEW_ROWS)
+    rows.where("line_id <= 5").write.parquet(f"{root}/landing", mode="append")
+    args = ["stream-review-load", f"{root}/landing", f"{root}/typed", f"{root}/quarantine",
+            f"{root}/checkpoint", "--once", "--max-files-per-trigger", "1"]
+    jobs.main(args)
+    rows.where("line_id > 5").write.parquet(f"{root}/landing", mode="append")
+    jobs.main(args)
+    typed = sorted(r.line_id for r in spark.read.parquet(f"{root}/typed").collect())
+    rejected = sorted(r.line_id for r in spark.read.parquet(f"{root}/quarantine").collect())
+    assert typed == [1, 2, 7, 9, 10] and rejected == [3, 4, 5, 6, 8]
