@@ -1,4 +1,7 @@
-"""Validation, quarantine and upserts of landed lines, on small invented rows."""
+"""Validation, quarantine and upserts of landed lines.
+
+All landed lines below are made up for the test, including the deliberately broken ones.
+"""
 
 from __future__ import annotations
 

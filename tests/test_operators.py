@@ -1,4 +1,7 @@
-"""Generic operators against brute-force Python versions on small invented rows."""
+"""Generic operators against brute-force Python versions.
+
+The rows are made up for the test.
+"""
 
 from __future__ import annotations
 

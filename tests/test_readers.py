@@ -1,4 +1,7 @@
-"""Delimited-text readers and writers: splitting rules, short lines, round trips."""
+"""Delimited-text readers and writers: splitting rules, short lines, round trips.
+
+The lines are made up for the test, including the malformed ones.
+"""
 
 from __future__ import annotations
 
