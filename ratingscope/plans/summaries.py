@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.operators.aggregates import average_by_key, count_by_key
+from ratingscope.operators.joins import maybe_broadcast
 from ratingscope.operators.ranking import rank_all, top_k
 from ratingscope.plans.reports import business_averages
 
@@ -138,6 +139,20 @@ def member_review_summary(member: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
+def top_rated_business_reviewers(review: DataFrame, member: DataFrame, k: int = 10) -> DataFrame:
+    """Review rows of the ``k`` best-rated businesses with the reviewer's profile name.
+
+    The ``k`` ranked ids are broadcast (k bounds them); profiles are broadcast
+    when their counted rows fit, otherwise the join shuffles on user_id and
+    adaptive execution splits the prolific users.
+    """
+    ranked = top_k(business_averages(review), "avg_stars", "business_id", k).select("business_id")
+    reviews = review.join(F.broadcast(ranked), "business_id", "left_semi")
+    profiles = member_profiles(member).select("user_id", "name")
+    joined = reviews.join(maybe_broadcast(profiles), "user_id", "left")
+    return joined.select("business_id", "user_id", "name", "stars")
+
+
 def top_rated_after_merge(merged_review: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` businesses by mean stars over an already merged review table."""
     return top_k(business_averages(merged_review), "avg_stars", "business_id", k)

@@ -339,12 +339,8 @@ def member_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_business_reviewers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    review = _review(spark, tables_dir)
-    ranked = reports.top_rated_businesses(review, k).select("business_id")
-    reviews = review.join(F.broadcast(ranked), "business_id", "left_semi")
-    profiles = summaries.member_profiles(tables.member(spark, tables_dir)).select("user_id", "name")
-    joined = reviews.join(profiles, "user_id", "left")
-    return joined.select("business_id", "user_id", "name", "stars")
+    return summaries.top_rated_business_reviewers(_review(spark, tables_dir),
+                                                  tables.member(spark, tables_dir), k)
 
 
 # --- data quality -------------------------------------------------------------------
