@@ -11,7 +11,6 @@ and return the written result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratingscope.operators.aggregates import distinct_keys, one_row_per_key
 from ratingscope.operators.filters import filter_contains, filter_min_fields, project_fields
