@@ -9,6 +9,15 @@
     python -m ratingscope.jobs review-upsert REVIEW LINES OUT|replace [--quarantine Q]
     python -m ratingscope.jobs business-upsert BUSINESS LINES OUT|replace [--quarantine Q]
     python -m ratingscope.jobs stream-review-load LANDING TYPED_OUT QUARANTINE_OUT CHECKPOINT
+    python -m ratingscope.jobs stream-quarantine LANDING OUT CHECKPOINT
+    python -m ratingscope.jobs stream-reviews-in-location LANDING BUSINESS OUT CHECKPOINT
+    python -m ratingscope.jobs stream-rating-summary LANDING OUT CHECKPOINT
+    python -m ratingscope.jobs stream-top-rated LANDING OUT CHECKPOINT [--k K]
+    python -m ratingscope.jobs stream-landed-per-day LANDING OUT CHECKPOINT
+
+Streaming jobs run until stopped, one batch per ``--every`` interval, or with
+``--once`` drain what has landed and stop; rerunning with the same checkpoint
+folder resumes where the last run stopped.
 
 Inputs are caret-delimited text files (a file or a folder of them) by
 default, or parquet tables with ``--format parquet``.  Outputs are text
@@ -146,13 +155,48 @@ def business_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream_review_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    trigger = streams.Trigger(available_now=args.once, processing_time=args.every)
-    lines = streams.landed_line_stream(spark, args.landing, args.max_files_per_trigger)
+    lines, trigger = _stream(spark, args)
     queries = streams.start_review_load(lines, args.typed, args.quarantine, args.checkpoint,
                                         trigger)
     streams.run_to_completion(queries)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace):
+    trigger = streams.Trigger(available_now=args.once, processing_time=args.every)
+    return streams.landed_line_stream(spark, args.landing, args.max_files_per_trigger), trigger
+
+
+def stream_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, trigger = _stream(spark, args)
+    streams.run_to_completion(streams.start_review_quarantine(lines, args.out, args.checkpoint,
+                                                              trigger))
+
+
+def stream_reviews_in_location(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, trigger = _stream(spark, args)
+    business = _business(spark, args.business, args.format)
+    streams.run_to_completion(streams.start_reviews_in_location(
+        lines, business, args.term, args.out, args.checkpoint, trigger))
+
+
+def stream_rating_summary(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, trigger = _stream(spark, args)
+    streams.run_to_completion(streams.start_business_rating_summary(
+        lines, args.out, args.checkpoint, trigger))
+
+
+def stream_top_rated(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, trigger = _stream(spark, args)
+    streams.run_to_completion(streams.start_top_rated(lines, args.out, args.checkpoint, args.k,
+                                                      trigger))
+
+
+def stream_landed_per_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines, trigger = _stream(spark, args)
+    streams.run_to_completion(streams.start_reviews_landed_per_day(lines, args.out,
+                                                                   args.checkpoint, trigger))
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m ratingscope.jobs", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -184,11 +228,24 @@ def parser() -> argparse.ArgumentParser:
     add("review-upsert", review_upsert, "review", "lines", "out").add_argument("--quarantine")
     add("business-upsert", business_upsert, "business", "lines", "out").add_argument(
         "--quarantine")
-    s = add("stream-review-load", stream_review_load, "landing", "typed", "quarantine",
-            "checkpoint")
-    s.add_argument("--once", action="store_true", help="drain what has landed, then stop")
-    s.add_argument("--every", default="1 minute", help="trigger interval when not --once")
-    s.add_argument("--max-files-per-trigger", type=int, default=None)
+    def stream_options(s):
+        s.add_argument("--once", action="store_true", help="drain what has landed, then stop")
+        s.add_argument("--every", default="1 minute", help="trigger interval when not --once")
+        s.add_argument("--max-files-per-trigger", type=int, default=None)
+        return s
+
+    stream_options(add("stream-review-load", stream_review_load, "landing", "typed",
+                       "quarantine", "checkpoint"))
+    stream_options(add("stream-quarantine", stream_quarantine, "landing", "out", "checkpoint"))
+    stream_options(add("stream-reviews-in-location", stream_reviews_in_location, "landing",
+                       "business", "out", "checkpoint")).add_argument(
+        "--term", default=reports.DEFAULT_REVIEW_LOCATION)
+    stream_options(add("stream-rating-summary", stream_rating_summary, "landing", "out",
+                       "checkpoint"))
+    stream_options(add("stream-top-rated", stream_top_rated, "landing", "out",
+                       "checkpoint")).add_argument("--k", type=int, default=10)
+    stream_options(add("stream-landed-per-day", stream_landed_per_day, "landing", "out",
+                       "checkpoint"))
     return p
 
 

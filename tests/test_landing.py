@@ -167,3 +167,23 @@ def test_stream_load_job_drains_a_landing_folder(spark, scratch_dir):
     typed = sorted(r.line_id for r in spark.read.parquet(f"{root}/typed").collect())
     rejected = sorted(r.line_id for r in spark.read.parquet(f"{root}/quarantine").collect())
     assert typed == [1, 2, 7, 9, 10] and rejected == [3, 4, 5, 6, 8]
+
+
+def test_stream_top_rated_job_resumes_from_its_checkpoint(spark, scratch_dir):
+    import os
+    import uuid
+
+    from ratingscope import jobs
+
+    root = os.path.join(scratch_dir, f"stream-top-{uuid.uuid4().hex}")
+    rows = landed(spark, REVIEW_ROWS)
+    args = ["stream-top-rated", f"{root}/landing", f"{root}/top", f"{root}/checkpoint", "--once",
+            "--k", "2"]
+    rows.where("line_id <= 5").write.parquet(f"{root}/landing", mode="append")
+    jobs.main(args)
+    first = [(r.business_id, r.avg_stars) for r in spark.read.parquet(f"{root}/top").collect()]
+    assert sorted(first) == [("b1", 4.5)]
+    rows.where("line_id > 5").write.parquet(f"{root}/landing", mode="append")
+    jobs.main(args)
+    final = sorted((r.business_id, r.avg_stars) for r in spark.read.parquet(f"{root}/top").collect())
+    assert final == [("b1", 3.75), ("b4", 1.0)]
