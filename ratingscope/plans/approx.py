@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.aggregates import count_by_key
-from ratingscope.operators.ranking import top_k
 from ratingscope.plans.location import location_reviews
 from ratingscope.plans.reports import business_averages
 
@@ -21,6 +19,17 @@ from ratingscope.plans.reports import business_averages
 PER_GROUP_LG_K = 12
 SINGLE_COUNT_LG_K = 14
 DEFAULT_QUANTILES = (0.25, 0.5, 0.9, 0.99)
+# Items a frequent-items sketch tracks.  Its count error is at most about
+# 3.5 / (the next power of two above items / 0.75) of the rows, about 0.02%.
+TRACKED_ITEMS = 10_000
+# Whole-table sketches are merged in two levels: each task's sketch goes to
+# one of this many groups, and only the group sketches meet in one task.
+MERGE_GROUPS = 256
+
+
+def _task_group() -> F.Column:
+    """The merge group of the current task's rows: one partial sketch per task."""
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
 
 
 def approx_distinct(column: str, lg_k: int) -> F.Column:
@@ -40,10 +49,14 @@ def approx_distinct_reviewers_in_location(review: DataFrame, business: DataFrame
                                           term: str = "Stanford",
                                           lg_k: int = SINGLE_COUNT_LG_K) -> DataFrame:
     """Estimated distinct users who reviewed a business qualifying for ``term``."""
-    reviews = location_reviews(review, business, term)
-    return reviews.agg(
-        F.coalesce(approx_distinct("user_id", lg_k), F.lit(0)).cast("long").alias("approx_users")
-    ).select(F.lit(term).alias("term"), "approx_users")
+    reviews = location_reviews(review, business, term).where(F.col("user_id").isNotNull())
+    sketches = reviews.groupBy(_task_group().alias("_group")).agg(
+        F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    merged = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch"))
+    return merged.select(
+        F.lit(term).alias("term"),
+        F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias("approx_users"),
+    )
 
 
 def approx_business_average_quantiles(review: DataFrame,
@@ -62,12 +75,22 @@ def approx_business_average_quantiles(review: DataFrame,
     ).select(F.array(*[F.lit(p) for p in probs])[F.col("_i")].alias("p"), "avg_stars")
 
 
-def approx_most_reviewed_businesses(review: DataFrame, k: int = 10) -> DataFrame:
-    """The most-reviewed businesses with their review counts, best first.
+def approx_most_reviewed_businesses(review: DataFrame, k: int = 10,
+                                    tracked_items: int = TRACKED_ITEMS) -> DataFrame:
+    """The most-reviewed businesses with estimated review counts, best first.
 
-    Counts are exact: one scan with map-side partial counting, then a bounded
-    top-``k`` merge, which meets any error bound at the cost of one counter
-    per business per map task.
+    One pass with a frequent-items sketch: each task summarises its rows in a
+    sketch of at most ``tracked_items`` items, sketches merge in two levels,
+    and the top ``k`` are read from the merged sketch.  Every business with at
+    least ``1 / k`` of the rows is found, and each count is off by at most
+    about 0.02% of the rows.  Nothing but sketches crosses the network.
     """
-    counts = count_by_key(review, "business_id", "est_count")
-    return top_k(counts, "est_count", "business_id", k)
+    ids = review.where(F.col("business_id").isNotNull()).select("business_id")
+    sketches = ids.groupBy(_task_group().alias("_group")).agg(
+        F.expr(f"approx_top_k_accumulate(business_id, {int(tracked_items)})").alias("_sketch"))
+    merged = sketches.agg(
+        F.expr(f"approx_top_k_combine(_sketch, {int(tracked_items)})").alias("_sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(_sketch, {int(k)})")).alias("_t"))
+    return top.select(F.col("_t.item").alias("business_id"),
+                      F.col("_t.count").cast("long").alias("est_count")).orderBy(
+        F.col("est_count").desc(), F.col("business_id"))
