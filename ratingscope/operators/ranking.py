@@ -35,12 +35,17 @@ def top_k(df: DataFrame, score: str, key: str, k: int = 10) -> DataFrame:
 def sort_by_key(df: DataFrame, key: str, others: Sequence[str] | None = None) -> DataFrame:
     """Order a whole result by key, then by the other columns, nulls first.
 
-    This is a global sort: rows are range-partitioned on all the sort columns,
-    so a key holding many rows still spreads over several partitions when its
-    rows differ in the other columns.
+    This is a global sort: rows are range-partitioned on the sort columns plus
+    a hidden seeded random tiebreaker, so even rows equal in every column (a
+    key with a huge share of identical rows) spread over many partitions
+    instead of filling one.  Rows equal in every column may come in any order.
     """
     others = [c for c in df.columns if c != key] if others is None else list(others)
-    return df.orderBy(F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others])
+    spread = df.withColumn("_spread", F.rand(seed=17))
+    ordered = spread.orderBy(
+        F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others], "_spread"
+    )
+    return ordered.drop("_spread")
 
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], score: str, key: str,

@@ -183,3 +183,19 @@ def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark):
         got = {(r.business_a, r.business_b): r.shared_users
                for r in co_reviewed_business_pairs(review, m).collect()}
         assert got == expected
+
+
+def test_sort_spreads_identical_rows_over_partitions(spark):
+    hot = spark.createDataFrame([("hot", 5.0)], "u string, s double").crossJoin(
+        spark.range(4000).select(F.lit(1).alias("_n"))).drop("_n")
+    rest = spark.createDataFrame([(f"u{i:03d}", 1.0) for i in range(100)], "u string, s double")
+    sorted_rows = sort_by_key(hot.unionByName(rest), "u")
+    # Keep the range partitions as they are; on this little data they would be coalesced.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = sorted_rows.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in sizes) < 4000
+    rows = [tuple(r) for r in sorted_rows.collect()]
+    assert rows == sorted(rows, key=lambda r: (r[0], r[1]))
