@@ -74,8 +74,9 @@ def rank_all(df: DataFrame, score: str, key: str, rank: str = "rank",
     """
     ensure_checkpoint_dir(df.sparkSession)
     order = rank_order(score, key)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the range partitions.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    sorted_rows = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     position = F.monotonically_increasing_id()
     located = sorted_rows.select(
         "*",

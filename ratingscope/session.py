@@ -68,7 +68,6 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if sc.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="ratingscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
         return root
     raise RuntimeError(
