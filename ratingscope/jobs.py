@@ -14,6 +14,10 @@
     python -m ratingscope.jobs stream-rating-summary LANDING OUT CHECKPOINT
     python -m ratingscope.jobs stream-top-rated LANDING OUT CHECKPOINT [--k K]
     python -m ratingscope.jobs stream-landed-per-day LANDING OUT CHECKPOINT
+    python -m ratingscope.jobs query NAME TABLES_DIR OUT
+
+``query`` runs any query of ``ratingscope.warehouse`` over a folder of parquet
+tables and stores the result as a parquet table.
 
 Streaming jobs run until stopped, one batch per ``--every`` interval, or with
 ``--once`` drain what has landed and stop; rerunning with the same checkpoint
@@ -197,6 +201,17 @@ def stream_landed_per_day(spark: SparkSession, args: argparse.Namespace) -> None
                                                                    args.checkpoint, trigger))
 
 
+def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run any query of :mod:`ratingscope.warehouse` and store its result as parquet."""
+    from ratingscope import warehouse
+
+    function = getattr(warehouse, args.name, None)
+    if function is None or args.name.startswith("_") or not callable(function):
+        raise SystemExit(f"unknown query {args.name!r}")
+    result = function(spark, args.tables_dir)
+    result.write.mode("errorifexists").parquet(args.out)
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m ratingscope.jobs", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -246,6 +261,7 @@ def parser() -> argparse.ArgumentParser:
                        "checkpoint")).add_argument("--k", type=int, default=10)
     stream_options(add("stream-landed-per-day", stream_landed_per_day, "landing", "out",
                        "checkpoint"))
+    add("query", run_query, "name", "tables_dir", "out")
     return p
 
 

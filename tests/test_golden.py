@@ -184,3 +184,11 @@ def test_empty_review_file_gives_empty_reports(spark, scratch_dir):
     jobs.main(["reviews-in-location", business, review, os.path.join(folder, "q4")])
     for name in ("q2", "q3", "q4"):
         assert read_output(os.path.join(folder, name)) == []
+
+
+def test_any_warehouse_query_runs_as_a_job(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, f"query-{uuid.uuid4().hex}")
+    jobs.main(["query", "top_rated_businesses", sf0001, out])
+    assert spark.read.parquet(out).count() == 10
+    with pytest.raises(SystemExit):
+        jobs.main(["query", "no_such_query", sf0001, out + "-x"])
