@@ -79,3 +79,23 @@ def top_rated_by_category(review: DataFrame, business: DataFrame, k: int = 3,
     members = business_categories(business, min_support).join(rated, "business_id", "inner")
     ranked = top_k_per_group(members, "category", "avg_stars", "business_id", k)
     return ranked.select("category", F.col("rank").cast("int"), "business_id", "avg_stars")
+
+
+def category_rating_summary(review: DataFrame, business: DataFrame,
+                            min_support: int = 3) -> DataFrame:
+    """Per category name: businesses, their review rows, rated rows and mean stars.
+
+    Reviews are reduced to one row per business before they meet the
+    categories, so a business with a huge share of the reviews arrives as one
+    row per category it lists.
+    """
+    per_business = review.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("stars").alias("_sum"),
+        F.count("stars").alias("_rated"))
+    joined = business_categories(business, min_support).join(per_business, "business_id", "left")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("business_count"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("review_count"),
+        F.coalesce(F.sum("_rated"), F.lit(0)).cast("long").alias("rated_count"),
+        (F.sum("_sum") / F.sum("_rated")).alias("avg_stars"),
+    )

@@ -508,6 +508,12 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return categories.category_counts(_business(spark, tables_dir))
 
 
+def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category name: businesses, reviews and mean stars."""
+    return categories.category_rating_summary(_review(spark, tables_dir),
+                                              _business(spark, tables_dir))
+
+
 def top_rated_by_category(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Ranks 1 to ``k`` by mean stars within each category."""
     return categories.top_rated_by_category(_review(spark, tables_dir),

@@ -199,3 +199,24 @@ def test_sort_spreads_identical_rows_over_partitions(spark):
     assert max(r["count"] for r in sizes) < 4000
     rows = [tuple(r) for r in sorted_rows.collect()]
     assert rows == sorted(rows, key=lambda r: (r[0], r[1]))
+
+
+def test_category_names_keep_commas_that_belong_to_one_name(spark):
+    from ratingscope.plans.categories import business_categories, category_rating_summary
+
+    lists = ["List(Wine, Beer & Cider, Tacos)", "List(Tacos, Wine, Beer & Cider)",
+             "List(Wine, Beer & Cider)", "List(Yoga, Tacos)", "List()", None]
+    rows = [(f"b{i}", "addr", lists[i % len(lists)]) for i in range(18)]
+    business = spark.createDataFrame(rows, "business_id string, full_address string, "
+                                           "categories string")
+    got = {(r.business_id, r.category) for r in business_categories(business).collect()}
+    names = {c for _, c in got}
+    assert names == {"Wine, Beer & Cider", "Tacos", "Yoga"}
+    assert ("b0", "Wine, Beer & Cider") in got and ("b0", "Tacos") in got
+    review = spark.createDataFrame([("r1", "u1", "b0", 4.0), ("r2", "u2", "b0", None)],
+                                   "review_id string, user_id string, business_id string, "
+                                   "stars double")
+    summary = {r.category: (r.business_count, r.review_count, r.rated_count, r.avg_stars)
+               for r in category_rating_summary(review, business).collect()}
+    assert summary["Yoga"] == (3, 0, 0, None)
+    assert summary["Wine, Beer & Cider"][1:] == (2, 1, 4.0)
