@@ -34,13 +34,24 @@ ORDERED = {
 FILE_BASED = {"scan_directory", "scan_key_value"}
 
 
+# Reference SQL for queries run with other than their default parameters.
+VARIANTS = {
+    "reviews_in_location_from_files_skipping_short_lines":
+        lambda spark, d: warehouse.reviews_in_location_from_files(spark, d, on_short="drop"),
+    "top_rated_details_from_files_skipping_short_lines":
+        lambda spark, d: warehouse.top_rated_details_from_files(spark, d, on_short="drop",
+                                                                on_missing="drop"),
+}
+ORDERED |= set(VARIANTS)
+
+
 def _names():
     return [n for n in sql.names() if n not in FILE_BASED]
 
 
 @pytest.mark.parametrize("name", _names())
 def test_matches_reference_sql(spark, sf001, name):
-    function = FUNCTIONS.get(name) or getattr(warehouse, name)
+    function = FUNCTIONS.get(name) or VARIANTS.get(name) or getattr(warehouse, name)
     result = function(spark, sf001)
     columns, expected = duckdb_rows(sf001, sql.reference_sql(name))
     assert result.columns == columns
