@@ -30,13 +30,17 @@ def join_broadcast_semi(facts: DataFrame, keys: DataFrame, key: str,
     """Fact rows whose key is in a key set; repeated keys never multiply rows.
 
     ``broadcast=None`` broadcasts the distinct keys when they fit the row
-    limit; ``True`` forces it and ``False`` forbids it.
+    limit; ``True`` forces it and ``False`` forbids it.  Without a broadcast
+    the join shuffles on the key with the keys as given (a semi-join needs no
+    distinct), which lets Spark derive a bounded runtime Bloom filter from
+    them and drop non-matching fact rows before the shuffle.
     """
-    key_set = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    if broadcast is None:
-        key_set = maybe_broadcast(key_set, max_rows)
-    elif broadcast:
-        key_set = F.broadcast(key_set)
+    present = keys.select(key).where(F.col(key).isNotNull())
+    distinct = present.distinct()
+    if broadcast or (broadcast is None and fits_broadcast(distinct, max_rows)):
+        key_set = F.broadcast(distinct)
+    else:
+        key_set = present
     return facts.join(key_set, on=key, how="left_semi").select(*facts.columns)
 
 

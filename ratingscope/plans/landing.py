@@ -18,7 +18,6 @@ from ratingscope.functions.text import (
     whole_star,
     with_fields,
 )
-from ratingscope.operators.aggregates import distinct_keys
 from ratingscope.operators.filters import filter_contains
 from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 from ratingscope.operators.ranking import sort_by_key
@@ -137,9 +136,9 @@ def reviews_in_location_from_files(business_lines: DataFrame, review_lines: Data
     than four fields fails the job unless ``on_short="drop"``.
     """
     business = parse_business(business_lines, on_short="error")
-    ids = distinct_keys(filter_contains(business, "full_address", term), "business_id")
+    matched_business = filter_contains(business, "full_address", term)
     review = parse_review(review_lines, typed=False, on_short=on_short)
-    matched = join_broadcast_semi(review, ids, "business_id")
+    matched = join_broadcast_semi(review, matched_business, "business_id")
     return sort_by_key(matched.select("user_id", "stars"), "user_id")
 
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from ratingscope.operators.filters import filter_contains_any_case, project_fields
 from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 from ratingscope.operators.ranking import top_k, top_k_per_group
-from ratingscope.plans.reports import business_averages, location_business_ids
+from ratingscope.plans.reports import (
+    business_averages,
+    location_business_ids,
+    location_business_rows,
+)
 from ratingscope.plans.summaries import member_profiles
 
 DEFAULT_TERMS = ("Palo Alto", "Stanford", "Seattle", "Las Vegas")
@@ -29,7 +33,7 @@ def businesses_in_location_any_case(business: DataFrame, term: str = "Palo Alto"
 
 def location_reviews(review: DataFrame, business: DataFrame, term: str) -> DataFrame:
     """Review rows of businesses qualifying for ``term``, repeats kept."""
-    return join_broadcast_semi(review, location_business_ids(business, term), "business_id")
+    return join_broadcast_semi(review, location_business_rows(business, term), "business_id")
 
 
 def distinct_reviewers_in_location(review: DataFrame, business: DataFrame,

@@ -32,6 +32,15 @@ def businesses_in_location(business: DataFrame, term: str = DEFAULT_LOCATION) ->
     return sort_by_key(project_fields(matched, ["business_id"], {"location": term}), "business_id")
 
 
+def location_business_rows(business: DataFrame, term: str) -> DataFrame:
+    """Business rows whose address contains ``term``, as the key side of a semi-join.
+
+    Left as rows, not distinct ids: the semi-join takes the distinct ids only
+    when it broadcasts them, and otherwise shuffles these rows as they are.
+    """
+    return filter_contains(business, "full_address", term).select("business_id")
+
+
 def location_business_ids(business: DataFrame, term: str) -> DataFrame:
     """Distinct ids of businesses with at least one row whose address contains ``term``."""
     return distinct_keys(filter_contains(business, "full_address", term), "business_id")
@@ -91,7 +100,7 @@ def reviews_in_location(review: DataFrame, business: DataFrame,
     Repeated business rows never multiply reviews; repeated reviews each
     appear.  Ordered by user_id then stars, nulls first.
     """
-    matched = join_broadcast_semi(review, location_business_ids(business, term), "business_id")
+    matched = join_broadcast_semi(review, location_business_rows(business, term), "business_id")
     return sort_by_key(matched.select("user_id", "stars"), "user_id")
 
 

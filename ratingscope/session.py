@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Scan splits of a size that keeps a task's input well inside its memory.
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Semi-joins too large to broadcast get a runtime Bloom filter (at most
+    # 8 MB) built from the key side, dropping non-matching rows before the
+    # shuffle; allow it for key sides up to this estimated size.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "10g",
     # Calendar days are UTC days.
     "spark.sql.session.timeZone": "UTC",
     # Streaming state in RocksDB, so per-business totals can outgrow memory.

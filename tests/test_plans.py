@@ -56,3 +56,28 @@ def test_doubling_business_doubles_location_rows_only(spark, sf001):
             == 2 * reports.businesses_in_location(business).count())
     assert (reports.reviews_in_location(review, doubled).count()
             == reports.reviews_in_location(review, business).count())
+
+
+def test_unbroadcast_semi_join_prefilters_with_a_bloom_filter(spark, sf001):
+    settings = {
+        "ratingscope.broadcast.maxRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # The sample tables are small; lower the scan size that makes a filter worthwhile.
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1k",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        df = warehouse.reviews_in_location(spark, sf001)
+        text = plan_text(df)
+        rows = df.count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin" in text and "might_contain" in text
+    assert rows == warehouse.reviews_in_location(spark, sf001).count()
