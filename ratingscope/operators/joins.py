@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.operators.aggregates import one_row_per_key
 from ratingscope.session import broadcast_max_rows
 
 
@@ -52,19 +53,26 @@ def join_anti(facts: DataFrame, keys: DataFrame, key: str, max_rows: int | None
 
 
 def join_one_per_key(left: DataFrame, right: DataFrame, key: str,
-                     on_missing: str = "error", broadcast_left: bool = False) -> DataFrame:
-    """Join two tables that each hold at most one row per key.
-
-    Right-only keys are dropped.  A left key with no right row fails the job
-    with an error naming it (``on_missing="error"``) or is left out
-    (``"drop"``).  With ``broadcast_left`` the right side is first cut down to
-    the left's keys by a broadcast semi-join, which keeps a small left side
-    from shuffling a large right side.
+                     on_missing: str = "error", broadcast_left: bool = False,
+                     collapse: bool = True) -> DataFrame:
+    """Equi-join giving at most one row per key.
+
+    With ``collapse`` each side is first reduced to one row per key, its
+    greatest row (see :func:`one_row_per_key`); pass ``False`` when both sides
+    already hold one row per key.  Right-only keys are dropped.  A left key
+    with no right row fails the job with an error naming it
+    (``on_missing="error"``) or is left out (``"drop"``).  With
+    ``broadcast_left`` the right side is first cut down to the left's keys by
+    a broadcast semi-join, which keeps a small left side from shuffling a
+    large right side.
     """
     if on_missing not in ("error", "drop"):
         raise ValueError(f"on_missing must be 'error' or 'drop', not {on_missing!r}")
     if broadcast_left:
         right = right.join(F.broadcast(left.select(key)), on=key, how="left_semi")
+    if collapse:
+        left = one_row_per_key(left.where(F.col(key).isNotNull()), key)
+        right = one_row_per_key(right.where(F.col(key).isNotNull()), key)
     if on_missing == "drop":
         return left.join(right, on=key, how="inner")
     marked = right.withColumn("_matched", F.lit(True))

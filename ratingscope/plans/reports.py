@@ -86,7 +86,8 @@ def top_rated_business_details(review: DataFrame, business: DataFrame, k: int =
         ranked = materialize(ranked, stage_path)
     candidates = business.join(F.broadcast(ranked.select("business_id")), "business_id", "left_semi")
     details = join_one_per_key(
-        ranked, F.broadcast(best_business_rows(candidates)), "business_id", on_missing
+        ranked, F.broadcast(best_business_rows(candidates)), "business_id", on_missing,
+        collapse=False,
     )
     return details.select("business_id", "full_address", "categories", "avg_stars").orderBy(
         "business_id"

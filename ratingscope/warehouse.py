@@ -135,8 +135,8 @@ def join_one_per_key_ratings(spark: SparkSession, tables_dir: str,
                              on_missing: str = "drop") -> DataFrame:
     """Per-business mean stars joined to one business row per id."""
     ratings = reports.business_averages(_review(spark, tables_dir))
-    best = reports.best_business_rows(_business(spark, tables_dir))
-    joined = join_one_per_key(ratings, best, "business_id", on_missing)
+    business = _business(spark, tables_dir).select("business_id", "full_address", "categories")
+    joined = join_one_per_key(ratings, business, "business_id", on_missing)
     return joined.select("business_id", "avg_stars", "full_address", "categories")
 
 

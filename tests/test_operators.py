@@ -95,6 +95,10 @@ def test_join_one_per_key_fails_naming_missing_key(spark):
     with pytest.raises(Exception, match="zz"):
         join_one_per_key(left, right, "k").collect()
     assert [tuple(r) for r in join_one_per_key(left, right, "k", "drop").collect()] == [("a", 1.0, "x")]
+    repeated = right.unionByName(right).unionByName(
+        spark.createDataFrame([("a", "w")], "k string, w string"))
+    assert [tuple(r) for r in join_one_per_key(left, repeated, "k", "drop").collect()] == [
+        ("a", 1.0, "x")]
 
 
 def test_top_k_cuts_inside_ties_by_key(spark):
