@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.text import CARET, TAB, field_or_empty, with_fields
-from ratingscope.schemas import BUSINESS_COLUMNS, REVIEW_COLUMNS
+from ratingscope.schemas import BUSINESS_COLUMNS, MEMBER_COLUMNS, REVIEW_COLUMNS
 
 ON_SHORT = ("error", "drop")
 
@@ -112,6 +112,22 @@ def parse_review(lines: DataFrame, *, line_col: str = "line", typed: bool = True
     return parsed
 
 
+def read_delimited(spark: SparkSession, path: str, columns: Sequence[str], sep: str = CARET,
+                   min_fields: int | None = None, on_short: str = "error") -> DataFrame:
+    """Read delimited text files (a file or a folder of them) into named text columns.
+
+    The shared reader behind :func:`read_business`, :func:`read_review` and
+    :func:`read_member`; ``min_fields`` defaults to the number of columns.
+    """
+    return parse_delimited(read_lines(spark, path), columns, sep=sep, min_fields=min_fields,
+                           on_short=on_short)
+
+
+def read_member(spark: SparkSession, path: str, on_short: str = "error") -> DataFrame:
+    """Read caret-delimited user files as ``user_id, name, url``."""
+    return read_delimited(spark, path, MEMBER_COLUMNS, min_fields=1, on_short=on_short)
+
+
 def read_business(spark: SparkSession, path: str, on_short: str = "error") -> DataFrame:
     """Read caret-delimited business files as a three-column table."""
     return parse_business(read_lines(spark, path), on_short=on_short)

@@ -135,3 +135,16 @@ def test_read_lines_gives_line_column(spark, scratch_dir):
     with open(os.path.join(folder, "f.txt"), "w", encoding="utf-8") as f:
         f.write("x\n\ny\n")
     assert [r.line for r in read_lines(spark, folder).collect()] == ["x", "", "y"]
+
+
+def test_member_and_generic_readers(spark, scratch_dir):
+    from ratingscope.sources.delimited import read_delimited, read_member
+
+    folder = os.path.join(scratch_dir, f"member-{uuid.uuid4().hex}")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "users.txt"), "w", encoding="utf-8") as f:
+        f.write("u1^Zoë K.^https://example.invalid/u1\nu2^^\nu3\n")
+    rows = [tuple(r) for r in read_member(spark, folder).orderBy("user_id").collect()]
+    assert rows == [("u1", "Zoë K.", "https://example.invalid/u1"), ("u2", "", ""), ("u3", "", "")]
+    tab = read_delimited(spark, folder, ["a", "b"], sep="\t", min_fields=1)
+    assert tab.count() == 3
