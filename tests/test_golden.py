@@ -192,3 +192,26 @@ def test_any_warehouse_query_runs_as_a_job(spark, sf0001, scratch_dir):
     assert spark.read.parquet(out).count() == 10
     with pytest.raises(SystemExit):
         jobs.main(["query", "no_such_query", sf0001, out + "-x"])
+
+
+def test_core_jobs_read_parquet_tables(spark, sf0001, scratch_dir):
+    from ratingscope import warehouse
+    from ratingscope.sources.sinks import key_value_lines
+    from ratingscope.plans import reports
+
+    folder = os.path.join(scratch_dir, f"parquet-jobs-{uuid.uuid4().hex}")
+    business = os.path.join(sf0001, "business.parquet")
+    review = os.path.join(sf0001, "review.parquet")
+    jobs.main(["businesses-in-location", business, f"{folder}/q1", "--format", "parquet"])
+    jobs.main(["top-rated-businesses", review, f"{folder}/q2", "--format", "parquet"])
+    jobs.main(["top-rated-business-details", review, business, f"{folder}/q3", "--format",
+               "parquet"])
+    expected_q1 = [r.line for r in key_value_lines(
+        warehouse.businesses_in_location(spark, sf0001), "business_id", "location").collect()]
+    expected_q2 = [r.line for r in key_value_lines(
+        warehouse.top_rated_businesses(spark, sf0001), "business_id", "avg_stars").collect()]
+    expected_q3 = [r.line for r in reports.format_report(
+        warehouse.top_rated_business_details(spark, sf0001)).collect()]
+    assert read_output(f"{folder}/q1") == expected_q1
+    assert read_output(f"{folder}/q2") == expected_q2
+    assert read_output(f"{folder}/q3") == expected_q3
