@@ -1,9 +1,11 @@
 """Joins whose strategy depends on a checked size.
 
-A join side is broadcast only after counting it against a row limit
-(``ratingscope.broadcast.maxRows``).  Above the limit the join shuffles both
+A join side is broadcast only after measuring it: its rows and the bytes of
+its values are counted in one aggregate job, run while the plan is built, and
+checked against ``ratingscope.broadcast.maxRows`` and
+``ratingscope.broadcast.maxBytes``.  Above either limit the join shuffles both
 sides on the key, and adaptive execution splits any partition a hot key makes
-too large.  The count is a small job of its own, run while the plan is built.
+too large.
 """
 
 from __future__ import annotations
@@ -12,13 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.operators.aggregates import one_row_per_key
-from ratingscope.session import broadcast_max_rows
+from ratingscope.session import broadcast_max_bytes, broadcast_max_rows
 
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (the session limit by default)."""
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+# Bytes counted per row on top of its values, for the hash table's own overhead.
+ROW_OVERHEAD_BYTES = 32
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df``: its row count and the bytes of its values.
+
+    Values are measured as text (``octet_length`` of the value cast to
+    string), plus a fixed overhead per row.  One aggregate job; only the two
+    totals reach the driver.
+    """
+    widths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    row_bytes = sum(widths[1:], widths[0]) + F.lit(ROW_OVERHEAD_BYTES) if widths else F.lit(0)
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    return int(totals["rows"]), int(totals["bytes"] or 0)
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None,
+                   max_bytes: int | None = None) -> bool:
+    """Whether ``df`` is within the broadcast row and byte limits (session limits by default)."""
+    spark = df.sparkSession
+    row_limit = broadcast_max_rows(spark) if max_rows is None else max_rows
+    byte_limit = broadcast_max_bytes(spark) if max_bytes is None else max_bytes
+    rows, size = measured_size(df)
+    return rows <= row_limit and size <= byte_limit
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:

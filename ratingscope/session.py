@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # Keys of this package's own session settings.
 BROADCAST_MAX_ROWS_KEY = "ratingscope.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES_KEY = "ratingscope.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 # Settings the jobs are written for.  They apply only where the launcher has
@@ -56,6 +58,12 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    """Most bytes of row data a join side may hold to be broadcast."""
+    value = spark.conf.get(BROADCAST_MAX_BYTES_KEY, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

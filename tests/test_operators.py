@@ -224,3 +224,14 @@ def test_category_names_keep_commas_that_belong_to_one_name(spark):
                for r in category_rating_summary(review, business).collect()}
     assert summary["Yoga"] == (3, 0, 0, None)
     assert summary["Wine, Beer & Cider"][1:] == (2, 1, 4.0)
+
+
+def test_broadcast_check_measures_rows_and_bytes(spark):
+    from ratingscope.operators.joins import fits_broadcast, measured_size
+
+    df = spark.createDataFrame([("abc", 1), ("de", None)], "s string, n int")
+    rows, size = measured_size(df)
+    assert rows == 2 and size == (3 + 1) + (2 + 0) + 2 * 32
+    assert fits_broadcast(df, max_rows=2, max_bytes=size)
+    assert not fits_broadcast(df, max_rows=1, max_bytes=size)
+    assert not fits_broadcast(df, max_rows=2, max_bytes=size - 1)
