@@ -64,6 +64,13 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Partitions enough to keep every task slot busy: the larger of the
+    shuffle partition setting and the cluster's default parallelism."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -158,7 +158,12 @@ def test_results_survive_repartitioning(spark, business):
     assert base == again
 
 
-def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark):
+# Settings that keep every join side from being broadcast, so joins shuffle.
+NO_BROADCAST = {"ratingscope.broadcast.maxRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark, settings):
     from itertools import combinations
 
     from ratingscope.plans.pairs import co_reviewed_business_pairs
@@ -178,15 +183,25 @@ def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark):
     for _, u, b, _ in rows:
         if u is not None:
             users_of.setdefault(b, set()).add(u)
-    for m in (1, 2, 3, 5):
-        expected = {}
-        for x, y in combinations(sorted(users_of), 2):
-            shared = len(users_of[x] & users_of[y])
-            if shared >= m:
-                expected[(x, y)] = shared
-        got = {(r.business_a, r.business_b): r.shared_users
-               for r in co_reviewed_business_pairs(review, m).collect()}
-        assert got == expected
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        for m in (1, 2, 3, 5):
+            expected = {}
+            for x, y in combinations(sorted(users_of), 2):
+                shared = len(users_of[x] & users_of[y])
+                if shared >= m:
+                    expected[(x, y)] = shared
+            got = {(r.business_a, r.business_b): r.shared_users
+                   for r in co_reviewed_business_pairs(review, m).collect()}
+            assert got == expected
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def test_sort_spreads_identical_rows_over_partitions(spark):
