@@ -6,6 +6,13 @@ checked against ``ratingscope.broadcast.maxRows`` and
 ``ratingscope.broadcast.maxBytes``.  Above either limit the join shuffles both
 sides on the key, and adaptive execution splits any partition a hot key makes
 too large.
+
+Measuring runs the side's plan once more, so it is used for sides that are
+cheap to compute: filtered dimension scans, landed lines, checkpointed
+tables.  A side that is itself an aggregate over the whole fact table is
+joined without a hint instead: adaptive execution sees its real size when
+its shuffle stage finishes and broadcasts it only if it is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold``, at no extra pass.
 """
 
 from __future__ import annotations

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.joins import maybe_broadcast
-
 # Damping: an offset counts as if it had this many extra ratings at the mean.
 USER_DAMPING = 5.0
 BUSINESS_DAMPING = 5.0
@@ -39,10 +37,12 @@ def review_star_prediction(review: DataFrame, user_damping: float = USER_DAMPING
     businesses = rated.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.sum("stars").alias("_b_sum"), F.count("stars").alias("_b_n")
     )
-    # Per-key totals go to the rows by broadcast when they fit; otherwise the
-    # joins shuffle and adaptive execution splits the hot users and businesses.
-    rows = review.join(maybe_broadcast(users), "user_id", "left").join(
-        maybe_broadcast(businesses), "business_id", "left")
+    # The per-key totals are aggregates over the whole table, so measuring
+    # them up front would cost a second pass.  The joins carry no hint:
+    # adaptive execution broadcasts a side once its shuffle stage shows it
+    # under the broadcast threshold, and otherwise keeps the shuffle and
+    # splits the hot users and businesses.
+    rows = review.join(users, "user_id", "left").join(businesses, "business_id", "left")
 
     own = F.coalesce(F.col("stars"), F.lit(0.0))
     own_n = F.when(F.col("stars").isNotNull(), 1).otherwise(0)
