@@ -196,6 +196,10 @@ def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark, settings):
             got = {(r.business_a, r.business_b): r.shared_users
                    for r in co_reviewed_business_pairs(review, m).collect()}
             assert got == expected
+            # Salting every user with more than four businesses changes nothing.
+            salted = {(r.business_a, r.business_b): r.shared_users
+                      for r in co_reviewed_business_pairs(review, m, 4).collect()}
+            assert salted == expected
     finally:
         for k, v in before.items():
             if v is None:
