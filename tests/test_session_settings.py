@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ratingscope import sql, warehouse
+from ratingscope.session import task_slots
 from tests.compare import assert_same_rows, duckdb_rows
 
 SETTINGS = {
@@ -26,9 +27,14 @@ def other_settings(spark):
 
 @pytest.mark.parametrize("name", ["late_review_files", "reviews_landed_per_day", "scan_review",
                                   "load_review_files", "review_line_quarantine", "ranked_businesses",
-                                  "top_rated_businesses"])
+                                  "top_rated_businesses", "co_reviewed_business_pairs"])
 def test_same_result_under_other_session_settings(other_settings, sf001, name):
     result = getattr(warehouse, name)(other_settings, sf001)
     columns, expected = duckdb_rows(sf001, sql.reference_sql(name))
     assert result.columns == columns
     assert_same_rows([tuple(r) for r in result.collect()], expected)
+
+
+def test_task_slots_keep_every_core_busy(other_settings):
+    cores = other_settings.sparkContext.defaultParallelism
+    assert task_slots(other_settings) == max(3, cores)
