@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from ratingscope.operators.filters import filter_contains_any_case, project_fields
 from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 from ratingscope.operators.ranking import top_k, top_k_per_group
-from ratingscope.plans.reports import (
-    business_averages,
-    location_business_ids,
-    location_business_rows,
-)
+from ratingscope.plans.reports import business_averages, location_business_rows
 from ratingscope.plans.summaries import member_profiles
 
 DEFAULT_TERMS = ("Palo Alto", "Stanford", "Seattle", "Las Vegas")
@@ -111,11 +107,14 @@ def location_rating_summary(review: DataFrame, business: DataFrame,
 
 def top_rated_in_location(review: DataFrame, business: DataFrame, term: str = "Palo Alto",
                           k: int = 10) -> DataFrame:
-    """Top ``k`` by mean stars among businesses qualifying for ``term``."""
-    rated = business_averages(review).where(F.col("avg_stars").isNotNull())
-    qualifying = rated.join(maybe_broadcast(location_business_ids(business, term)),
-                            "business_id", "left_semi")
-    return top_k(qualifying, "avg_stars", "business_id", k)
+    """Top ``k`` by mean stars among businesses qualifying for ``term``.
+
+    Reviews are cut to the qualifying businesses before they are averaged, so
+    only the location's reviews are aggregated; without a broadcast, the
+    semi-join's shuffle on business_id is the one the average needs anyway.
+    """
+    rated = business_averages(location_reviews(review, business, term))
+    return top_k(rated.where(F.col("avg_stars").isNotNull()), "avg_stars", "business_id", k)
 
 
 def multi_location_top_rated(review: DataFrame, business: DataFrame,
