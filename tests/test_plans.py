@@ -81,3 +81,17 @@ def test_unbroadcast_semi_join_prefilters_with_a_bloom_filter(spark, sf001):
                 spark.conf.set(k, v)
     assert "SortMergeJoin" in text and "might_contain" in text
     assert rows == warehouse.reviews_in_location(spark, sf001).count()
+
+
+def test_co_reviewed_pairs_join_candidates_once(spark, sf001):
+    text = plan_text(warehouse.co_reviewed_business_pairs(spark, sf001))
+    # The prefix self-join (on user and salt) runs once, and the final sum
+    # reuses the candidates' partitioning instead of shuffling again.
+    assert text.count("partial_count(1)") == 1
+    assert text.count("Exchange hashpartitioning(business_a") == 1
+
+
+def test_location_top_rated_filters_reviews_before_averaging(spark, sf001):
+    text = plan_text(warehouse.top_rated_in_location(spark, sf001))
+    semi = text.index("LeftSemi")
+    assert text.index("partial_avg") < semi  # the partial average sits above the semi-join
