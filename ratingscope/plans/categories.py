@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.operators.joins import maybe_broadcast
 from ratingscope.operators.ranking import top_k_per_group
 from ratingscope.plans.reports import best_business_rows, business_averages
 
@@ -51,7 +50,9 @@ def business_categories(business: DataFrame, min_support: int = 3) -> DataFrame:
     ).select(
         "business_id", "pos", "piece", F.get(F.col("_pieces"), F.col("pos") - 1).alias("prev")
     ).where(F.col("piece") != "")
-    glue = maybe_broadcast(glued_pieces(with_prev, min_support))
+    # The glue pairs aggregate the whole table; measuring them first would
+    # run that aggregation twice, so adaptive execution picks the join.
+    glue = glued_pieces(with_prev, min_support)
     marked = with_prev.join(glue, ["prev", "piece"], "left")
     starts = F.when(F.col("_glued").isNull(), 1).otherwise(0)
     window = Window.partitionBy("business_id").orderBy("pos")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions import address
-from ratingscope.operators.joins import maybe_broadcast
 from ratingscope.operators.ranking import top_k_per_group
 from ratingscope.plans.reports import business_averages, best_business_rows
 
@@ -111,7 +110,9 @@ def business_cities(business: DataFrame, min_businesses: int = 3) -> DataFrame:
             )
         ).alias("city_key"),
     )
-    known = maybe_broadcast(city_dictionary(business, min_businesses))
+    # The dictionary aggregates the whole table; measuring it first would run
+    # that aggregation twice, so adaptive execution picks the join.
+    known = city_dictionary(business, min_businesses)
     matched = endings.join(known, ["city_key", "state"], "inner")
     best = matched.groupBy("business_id", "state").agg(
         F.max_by("city_key", F.length("city_key")).alias("city_key")
