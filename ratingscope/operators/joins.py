@@ -7,12 +7,14 @@ checked against ``ratingscope.broadcast.maxRows`` and
 sides on the key, and adaptive execution splits any partition a hot key makes
 too large.
 
-Measuring runs the side's plan once more, so it is used for sides that are
-cheap to compute: filtered dimension scans, landed lines, checkpointed
-tables.  A side that is itself an aggregate over the whole fact table is
-joined without a hint instead: adaptive execution sees its real size when
-its shuffle stage finishes and broadcasts it only if it is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold``, at no extra pass.
+Measuring runs the side's plan once more, so it is used where that pass is
+cheap next to what it saves: a dimension, landed lines or a checkpointed
+table about to meet the review table, which a wrong guess would shuffle.  A
+side that is itself an aggregate over a whole table (per-user totals of the
+reviews, the category glue or city dictionary of the businesses) would cost
+as much to measure as to join, so it is joined without a hint: adaptive
+execution sees its real size when its shuffle stage finishes and broadcasts
+it only if it is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
