@@ -65,8 +65,11 @@ def broadcast_max_bytes(spark: SparkSession) -> int:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Partitions enough to keep every task slot busy: the larger of the
-    shuffle partition setting and the cluster's default parallelism."""
+    """Partitions enough to keep every task slot busy.
+
+    The larger of the shuffle partition setting and the cluster's default
+    parallelism (its total executor cores).
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
