@@ -69,3 +69,41 @@ def test_prediction_beats_global_mean_on_held_out_rows(spark, sf001):
         prediction.review_star_prediction(review, user_damping=1e12, business_damping=1e12)
     ).first().rmse
     assert model < baseline
+
+
+def test_predictions_match_a_brute_force_leave_one_out(spark):
+    # Made-up review rows: repeats, a row without stars, without a user and
+    # without a business.
+    rows = [
+        ("r1", "u1", "b1", 5.0), ("r2", "u1", "b2", 3.0), ("r3", "u2", "b1", 4.0),
+        ("r4", "u2", "b2", 1.0), ("r5", "u3", "b1", 2.0), ("r5", "u3", "b1", 2.0),
+        ("r6", "u3", "b3", None), ("r7", None, "b2", 5.0), ("r8", "u1", None, 4.0),
+        ("r9", "u4", "b4", 3.0),
+    ]
+    review = spark.createDataFrame(rows, "review_id string, user_id string, business_id string, "
+                                         "stars double")
+    damping = 5.0
+    rated = [r for r in rows if r[3] is not None]
+    total_sum, total_n = sum(r[3] for r in rated), len(rated)
+
+    def offset(key_index, key, own, own_n, mean):
+        same = [r[3] for r in rated if key is not None and r[key_index] == key]
+        n, s = len(same) - own_n, sum(same) - own
+        return (s - n * mean) / (n + damping) if n > 0 else 0.0
+
+    expected = []
+    for review_id, user, business, stars in rows:
+        own, own_n = (stars, 1) if stars is not None else (0.0, 0)
+        others = total_n - own_n
+        mean = (total_sum - own) / others if others > 0 else 3.0
+        raw = mean + offset(1, user, own, own_n, mean) + offset(2, business, own, own_n, mean)
+        expected.append((review_id, user, business, stars, min(max(raw, 1.0), 5.0)))
+    got = [tuple(r) for r in prediction.review_star_prediction(review, damping, damping).collect()]
+
+    def by_columns(row):
+        return tuple(str(v) for v in row[:4])
+
+    assert len(got) == len(expected)
+    for g, e in zip(sorted(got, key=by_columns), sorted(expected, key=by_columns)):
+        assert g[:4] == e[:4]
+        assert math.isclose(g[4], e[4], rel_tol=1e-12, abs_tol=1e-12)
