@@ -79,16 +79,18 @@ def location_rating_summary(review: DataFrame, business: DataFrame,
                             terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Per term: qualifying businesses, their review rows and mean stars.
 
-    Reviews are reduced to one row per business before they meet the terms,
-    so the hot businesses never skew the join.  Every term gets a row, also
-    when nothing matches.
+    Reviews are first cut to businesses matching any term, then reduced to
+    one row per business before they meet the terms, so only the locations'
+    reviews are aggregated and the hot businesses never skew the join.  Every
+    term gets a row, also when nothing matches.
     """
-    per_business = review.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+    pairs = term_business_ids(business, terms)
+    matching = join_broadcast_semi(review, pairs, "business_id")
+    per_business = matching.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("stars").alias("_sum"),
         F.count("stars").alias("_rated"),
     )
-    pairs = term_business_ids(business, terms)
     joined = pairs.join(per_business, "business_id", "left")
     per_term = joined.groupBy("term").agg(
         F.count(F.lit(1)).alias("business_count"),
@@ -119,8 +121,13 @@ def top_rated_in_location(review: DataFrame, business: DataFrame, term: str = "P
 
 def multi_location_top_rated(review: DataFrame, business: DataFrame,
                              terms: Sequence[str] = DEFAULT_TERMS, k: int = 3) -> DataFrame:
-    """For each term, ranks 1 to ``k`` of qualifying businesses by mean stars."""
-    rated = business_averages(review).where(F.col("avg_stars").isNotNull())
-    pairs = term_business_ids(business, terms).join(rated, "business_id", "inner")
+    """For each term, ranks 1 to ``k`` of qualifying businesses by mean stars.
+
+    Reviews are cut to businesses matching any term before they are averaged.
+    """
+    terms_of = term_business_ids(business, terms)
+    matching = join_broadcast_semi(review, terms_of, "business_id")
+    rated = business_averages(matching).where(F.col("avg_stars").isNotNull())
+    pairs = terms_of.join(rated, "business_id", "inner")
     ranked = top_k_per_group(pairs, "term", "avg_stars", "business_id", k)
     return ranked.select("term", F.col("rank").cast("int"), "business_id", "avg_stars")
