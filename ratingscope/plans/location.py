@@ -75,6 +75,24 @@ def term_business_ids(business: DataFrame, terms: Sequence[str]) -> DataFrame:
     )
 
 
+def _reviews_of(review: DataFrame, business: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Review rows of businesses whose address contains any of ``terms``.
+
+    A plain semi-join, with no measured size check.  The key side is a filter
+    over the business scan (pushed into parquet), so Catalyst broadcasts it
+    when the business side is estimated small, and otherwise the shuffled
+    join gets a runtime Bloom filter built from it, so only the matching
+    reviews are shuffled; adaptive execution can still switch to a broadcast
+    once the ids' real size is known.
+    """
+    address = F.col("full_address")
+    matches_any = F.lit(False)
+    for t in terms:
+        matches_any = matches_any | address.contains(t)
+    ids = business.where(matches_any).select("business_id")
+    return review.join(ids, "business_id", "left_semi")
+
+
 def location_rating_summary(review: DataFrame, business: DataFrame,
                             terms: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
     """Per term: qualifying businesses, their review rows and mean stars.
@@ -85,7 +103,7 @@ def location_rating_summary(review: DataFrame, business: DataFrame,
     term gets a row, also when nothing matches.
     """
     pairs = term_business_ids(business, terms)
-    matching = join_broadcast_semi(review, pairs, "business_id")
+    matching = _reviews_of(review, business, terms)
     per_business = matching.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum("stars").alias("_sum"),
@@ -126,8 +144,8 @@ def multi_location_top_rated(review: DataFrame, business: DataFrame,
     Reviews are cut to businesses matching any term before they are averaged.
     """
     terms_of = term_business_ids(business, terms)
-    matching = join_broadcast_semi(review, terms_of, "business_id")
-    rated = business_averages(matching).where(F.col("avg_stars").isNotNull())
+    rated = business_averages(_reviews_of(review, business, terms)).where(
+        F.col("avg_stars").isNotNull())
     pairs = terms_of.join(rated, "business_id", "inner")
     ranked = top_k_per_group(pairs, "term", "avg_stars", "business_id", k)
     return ranked.select("term", F.col("rank").cast("int"), "business_id", "avg_stars")

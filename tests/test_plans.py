@@ -95,3 +95,26 @@ def test_location_top_rated_filters_reviews_before_averaging(spark, sf001):
     text = plan_text(warehouse.top_rated_in_location(spark, sf001))
     semi = text.index("LeftSemi")
     assert text.index("partial_avg") < semi  # the partial average sits above the semi-join
+
+
+def test_multi_term_reports_prefilter_reviews_with_a_bloom_filter(spark, sf001):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # The sample tables are small; lower the scan size that makes a filter worthwhile.
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1k",
+        "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        summary = plan_text(warehouse.location_rating_summary(spark, sf001))
+        top = plan_text(warehouse.multi_location_top_rated(spark, sf001))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    for text in (summary, top):
+        assert "LeftSemi" in text and "might_contain" in text
