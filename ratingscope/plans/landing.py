@@ -19,7 +19,7 @@ from ratingscope.functions.text import (
     with_fields,
 )
 from ratingscope.operators.filters import filter_contains
-from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
+from ratingscope.operators.joins import fits_broadcast, join_broadcast_semi
 from ratingscope.operators.ranking import sort_by_key
 from ratingscope.plans import reports
 from ratingscope.schemas import LANDED_COLUMNS
@@ -169,6 +169,16 @@ def newest_per_key(rows: DataFrame, key: str, value_columns: list[str]) -> DataF
                                                        for c in value_columns])
 
 
+def _landed_ids(newest: DataFrame, valid: DataFrame, key: str) -> DataFrame:
+    """The distinct landed ids, broadcast when they fit.
+
+    The check measures the ids of the valid lines, one per line: an upper
+    bound on the distinct ids' rows and bytes that needs no aggregation.
+    """
+    ids = newest.select(key)
+    return F.broadcast(ids) if fits_broadcast(valid.select(key)) else ids
+
+
 def review_upsert(review: DataFrame, review_lines: DataFrame) -> DataFrame:
     """Review table after merging validated landed lines by review_id.
 
@@ -180,7 +190,7 @@ def review_upsert(review: DataFrame, review_lines: DataFrame) -> DataFrame:
     newest = newest_per_key(valid, "review_id", ["user_id", "business_id", "stars"])
     # The landed ids are usually far fewer than the table's rows: broadcast
     # them when they fit, so the review table is filtered in place, not shuffled.
-    kept = review.join(maybe_broadcast(newest.select("review_id")), "review_id", "left_anti")
+    kept = review.join(_landed_ids(newest, valid, "review_id"), "review_id", "left_anti")
     return kept.select("review_id", "user_id", "business_id", "stars").unionByName(newest)
 
 
@@ -192,8 +202,7 @@ def business_upsert(business: DataFrame, business_lines: DataFrame) -> DataFrame
     """
     valid = load_business_files(business_lines)
     newest = newest_per_key(valid, "business_id", ["full_address", "categories"])
-    kept = business.join(maybe_broadcast(newest.select("business_id")), "business_id",
-                         "left_anti")
+    kept = business.join(_landed_ids(newest, valid, "business_id"), "business_id", "left_anti")
     return kept.select("business_id", "full_address", "categories").unionByName(newest)
 
 
