@@ -53,6 +53,16 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None,
     return rows <= row_limit and size <= byte_limit
 
 
+def distinct_keys_fit(present: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the distinct values of the one-column ``present`` fit a broadcast.
+
+    The keys as given bound their distinct set in rows and bytes and are
+    measured without a shuffle; only when that bound is over the limit is
+    the distinct set itself measured.
+    """
+    return fits_broadcast(present, max_rows) or fits_broadcast(present.distinct(), max_rows)
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint if its row count is within the limit."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
@@ -70,7 +80,7 @@ def join_broadcast_semi(facts: DataFrame, keys: DataFrame, key: str,
     """
     present = keys.select(key).where(F.col(key).isNotNull())
     distinct = present.distinct()
-    if broadcast or (broadcast is None and fits_broadcast(distinct, max_rows)):
+    if broadcast or (broadcast is None and distinct_keys_fit(present, max_rows)):
         key_set = F.broadcast(distinct)
     else:
         key_set = present
@@ -79,7 +89,10 @@ def join_broadcast_semi(facts: DataFrame, keys: DataFrame, key: str,
 
 def join_anti(facts: DataFrame, keys: DataFrame, key: str, max_rows: int | None = None) -> DataFrame:
     """Fact rows whose non-null key equals no key of ``keys``."""
-    key_set = maybe_broadcast(keys.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
+    present = keys.select(key).where(F.col(key).isNotNull())
+    key_set = present.distinct()
+    if distinct_keys_fit(present, max_rows):
+        key_set = F.broadcast(key_set)
     kept = facts.where(F.col(key).isNotNull()).join(key_set, on=key, how="left_anti")
     return kept.select(*facts.columns)
 

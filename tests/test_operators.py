@@ -254,3 +254,14 @@ def test_broadcast_check_measures_rows_and_bytes(spark):
     assert fits_broadcast(df, max_rows=2, max_bytes=size)
     assert not fits_broadcast(df, max_rows=1, max_bytes=size)
     assert not fits_broadcast(df, max_rows=2, max_bytes=size - 1)
+
+
+def test_distinct_keys_fit_falls_back_to_the_distinct_set(spark):
+    from ratingscope.operators.joins import distinct_keys_fit
+
+    # Five copies of two keys: the keys as given exceed three rows, their
+    # distinct set does not.
+    keys = spark.createDataFrame([(k,) for k in ["a", "b"] * 5], "k string")
+    assert distinct_keys_fit(keys, max_rows=10)
+    assert distinct_keys_fit(keys, max_rows=3)
+    assert not distinct_keys_fit(keys, max_rows=1)
