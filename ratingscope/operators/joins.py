@@ -63,8 +63,16 @@ def distinct_keys_fit(present: DataFrame, max_rows: int | None = None) -> bool:
     return fits_broadcast(present, max_rows) or fits_broadcast(present.distinct(), max_rows)
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint if its row count is within the limit."""
+def maybe_broadcast(df: DataFrame, max_rows: int | None = None,
+                    bound: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint if it is within the row and byte limits.
+
+    ``bound``, when given, holds at least ``df``'s rows and bytes (the rows
+    ``df`` deduplicates, say) and is cheaper to measure; it is checked first,
+    and ``df`` itself only when the bound is over the limit.
+    """
+    if bound is not None and fits_broadcast(bound, max_rows):
+        return F.broadcast(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

@@ -57,7 +57,10 @@ def location_reviewers_with_profiles(review: DataFrame, business: DataFrame, mem
     """
     reviews = location_reviews(review, business, term)
     profiles = member_profiles(member).select("user_id", "name", "url")
-    joined = reviews.join(maybe_broadcast(profiles), "user_id", "left")
+    # The member rows as given bound the profiles and are measured without
+    # the deduplicating shuffle.
+    bound = member.select("user_id", "name", "url")
+    joined = reviews.join(maybe_broadcast(profiles, bound=bound), "user_id", "left")
     return joined.select("review_id", "user_id", "name", "url", "stars")
 
 

@@ -149,7 +149,10 @@ def top_rated_business_reviewers(review: DataFrame, member: DataFrame, k: int =
     ranked = top_k(business_averages(review), "avg_stars", "business_id", k).select("business_id")
     reviews = review.join(F.broadcast(ranked), "business_id", "left_semi")
     profiles = member_profiles(member).select("user_id", "name")
-    joined = reviews.join(maybe_broadcast(profiles), "user_id", "left")
+    # The member rows as given bound the profiles and are measured without
+    # the deduplicating shuffle.
+    bound = member.select("user_id", "name")
+    joined = reviews.join(maybe_broadcast(profiles, bound=bound), "user_id", "left")
     return joined.select("business_id", "user_id", "name", "stars")
 
 
