@@ -33,6 +33,9 @@ PASSES = 3
 #: Feature totals vary with a text's length, so each text's counts are scaled to this sum.
 FEATURE_SUM = 40.0
 
+#: The code of every pair of equal words, so that stuttering shows whatever the word.
+SAME_WORD_AGAIN = 0x5851F42D4C957F2D
+
 _WORD = re.compile(r"([^\W_]*)(.*)", re.DOTALL)
 
 
@@ -64,7 +67,9 @@ class FeatureWords(dict):
         terms, shapes = codes >> np.uint64(24), codes & np.uint64(0xFFFFFF)
         found = [mix(terms), mix(shapes + np.uint64(1 << 60))]
         if len(words) > 1:
-            found += [word_windows(terms, 2), word_windows(shapes, 2)]
+            pairs = word_windows(terms, 2)
+            pairs[terms[1:] == terms[:-1]] = SAME_WORD_AGAIN
+            found += [pairs, word_windows(shapes, 2)]
         return (np.concatenate(found) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 

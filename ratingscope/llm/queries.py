@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import exact_duplicates, languages, packing, quality
+from ratingscope.llm import exact_duplicates, languages, near_duplicates, packing, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.score(docs, quality.train_on_labels(docs, labels)).select(
         "doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
