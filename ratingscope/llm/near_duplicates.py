@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.llm.components import connected_components
@@ -137,45 +137,57 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _sketch_similarity(x: np.ndarray, y: np.ndarray) -> float:
-    """Jaccard similarity up to where both sketches reach; exact for whole sets."""
-    full = [len(s) >= SKETCH for s in (x, y)]
-    if any(full):
-        reach = min(s[-1] for s, is_full in zip((x, y), full, strict=True) if is_full)
-        x, y = x[x <= reach], y[y <= reach]
-    both = len(np.intersect1d(x, y))
-    return both / max(len(x) + len(y) - both, 1)
+class Sketches:
+    """The sketches of one bucket's members, compared one against all."""
+
+    def __init__(self, sketches: list[np.ndarray]) -> None:
+        self.sketches = sketches
+        self.flat = np.concatenate(sketches)
+        self.values, self.places = np.unique(self.flat, return_inverse=True)
+        self.starts = np.cumsum([0, *map(len, sketches[:-1])])
+        whole = np.iinfo(np.uint32).max
+        self.reach = np.array([s[-1] if len(s) == SKETCH else whole for s in sketches], dtype=np.uint32)
+
+    def similarity(self, i: int) -> np.ndarray:
+        """Jaccard similarities with member ``i``, up to where both sketches reach."""
+        mine = np.zeros(len(self.values), dtype=bool)
+        mine[np.searchsorted(self.values, self.sketches[i])] = True
+        both = np.add.reduceat(mine[self.places], self.starts, dtype=np.int64)
+        own = np.searchsorted(self.sketches[i], self.reach, side="right")
+        theirs = np.add.reduceat(self.flat <= self.reach[i], self.starts, dtype=np.int64)
+        return both / (own + theirs - both)
 
 
 def _compare_bucket(bucket: pa.Table) -> pa.Table:
     """Pairs of one bucket's tiles in different components that may be links.
 
-    A pair meets in several buckets; only the first of them, in key order, gives it.
+    Pairs whose signatures differ in too many symbols are passed over.  A pair may
+    meet in several buckets; only the first of them, by its tag, gives it.
     """
-    tag = (bucket["key"][0].as_py() >> 48) & 0xFF
-    ids, component = bucket["doc_id"].to_numpy(), bucket["component"].to_numpy()
-    part = bucket["part"].to_numpy()
+    chunk, out = divmod(bucket["key"][0].as_py() >> 48, CHUNK_SYMBOLS)
+    ids, component, part = (bucket[name].to_numpy() for name in ("doc_id", "component", "part"))
     symbols = np.frombuffer(b"".join(bucket["symbols"].to_pylist()), "<u2").reshape(-1, SYMBOLS)
-    sketches = [np.frombuffer(s, "<u4") for s in bucket["sketch"].to_pylist()]
+    sketches = Sketches([np.frombuffer(s, "<u4") for s in bucket["sketch"].to_pylist()])
     low, high = bucket["low"][0].as_py(), bucket["high"][0].as_py()
-    rows, columns = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    chunk, out = divmod(tag, CHUNK_SYMBOLS)
-    found = []
-    for i in rows.tolist():
-        others = columns[(component[columns] != component[i]) & ((columns > i) | (low != high))]
+    columns = np.flatnonzero(part == high)
+    left, right = [], []
+    for i in np.flatnonzero(part == low).tolist():
+        others = columns[component[columns] != component[i]]
+        if low == high:
+            others = others[others > i]
         same = symbols[others] == symbols[i]
-        others, same = others[same.sum(axis=1) >= SYMBOLS - MOST_DIFFERENT], same[same.sum(axis=1) >= SYMBOLS - MOST_DIFFERENT]
-        matches = same.reshape(-1, CHUNKS, CHUNK_SYMBOLS)
-        sums = matches.sum(axis=2)
-        first = (sums >= CHUNK_SYMBOLS - 1).argmax(axis=1) == chunk
-        whole = sums[:, chunk] == CHUNK_SYMBOLS
-        first &= np.where(whole, out == 0, ~matches[:, chunk, out])
-        for j in others[first].tolist():
-            if _sketch_similarity(sketches[i], sketches[j]) >= SIMILAR_PERCENT / 100 - SKETCH_MARGIN:
-                found.append((ids[i], ids[j]))
-    a, b = zip(*found, strict=True) if found else ((), ())
-    return pa.table({"doc_id": pa.array(a, pa.int64()), "other": pa.array(b, pa.int64())})
-
+        near = same.sum(axis=1) >= SYMBOLS - MOST_DIFFERENT
+        others, same = others[near], same[near].reshape(-1, CHUNKS, CHUNK_SYMBOLS)
+        agreed = same.sum(axis=2)
+        first = (agreed >= CHUNK_SYMBOLS - 1).argmax(axis=1) == chunk
+        first &= np.where(agreed[:, chunk] == CHUNK_SYMBOLS, out == 0, ~same[:, chunk, out])
+        if first.any():
+            others = others[first]
+            others = others[sketches.similarity(i)[others] >= SIMILAR_PERCENT / 100 - SKETCH_MARGIN]
+            left.append(np.full(len(others), ids[i]))
+            right.append(ids[others])
+    found = [np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right)]
+    return pa.table(found, names=["doc_id", "other"])
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -229,7 +241,7 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("key", "low", "high")
         .applyInArrow(_compare_bucket, "doc_id long, other long")
     )
-    links = links.union(_confirm(pairs.distinct(), sets))
+    links = links.union(_confirm(pairs, sets))
     joined = connected_components(links)
 
     heads = classes.select("set_code", F.col("doc_id").alias("head"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import exact_duplicates, languages, near_duplicates, packing, quality
+from ratingscope.llm import exact_duplicates, languages, near_duplicates, packing, passages, quality, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -56,3 +56,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.find_near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups among all embeddings of one label."""
+    return vectors.find_similar_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is removed from each document, and the digest of what remains."""
+    cut = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
