@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.llm import exact_duplicates, languages, near_duplicates, packing, passages, quality, vectors
+from ratingscope.llm import (
+    context_tree,
+    exact_duplicates,
+    languages,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +76,11 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is removed from each document, and the digest of what remains."""
     cut = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is, learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
+    scored = context_tree.score_texts(docs, _fold(10) != 0)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
