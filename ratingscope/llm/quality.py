@@ -10,7 +10,7 @@ features with the weights.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -150,12 +150,13 @@ def train(labelled: DataFrame) -> np.ndarray:
     return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """doc_id and the probability that each whole text is of good quality.
+def score(docs: DataFrame, weights: np.ndarray, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns in ``carry`` and the probability that each whole text is good.
 
-    Reads ``doc_id`` and ``text``; other columns are ignored.  A null text counts
-    as empty, and an empty one gets the score of the constant term alone.
+    A null text counts as empty, and an empty one gets the score of the constant
+    term alone.  ``score`` replaces any column of that name.
     """
+    carry = [name for name in carry if name != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,10 +167,11 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 for slots in map(words.features, texts)
             ]
             scores = _sigmoid(np.array(sums) + float(w[SLOTS]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+            carried = [batch[name] for name in carry]
+            yield pa.RecordBatch.from_arrays([*carried, pa.array(scores)], [*carry, "score"])
 
-    read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return read.mapInArrow(run, "doc_id long, score double")
+    schema = docs.select(*carry, F.lit(0.0).alias("score")).schema
+    return docs.select(*dict.fromkeys([*carry, "text"])).mapInArrow(run, schema)
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> np.ndarray:

@@ -14,7 +14,9 @@ from ratingscope.llm import (
     near_duplicates,
     packing,
     passages,
+    pieces,
     quality,
+    secrets,
     vectors,
 )
 
@@ -84,3 +86,16 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out")
     scored = context_tree.score_texts(docs, _fold(10) != 0)
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A sampled segmentation of every text, and the digest of the text it decodes to."""
+    model = _tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.sample_pieces(_table(spark, tables_dir, "documents"), model)
+    return pieces.join_pieces(encoded, model).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds a candidate for a credential, and how likely it is one."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "start", "length", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
