@@ -34,6 +34,12 @@ SHARPNESS = 2.0
 #: Words whose lattices a Python worker remembers.
 REMEMBERED_LATTICES = 200_000
 
+#: Characters in one lattice; longer words are cut there.
+LONGEST_WORD = 64
+
+#: About the inverse of a piece's usual weight for each of its characters.
+CHARACTER_SCALE = 30.0
+
 _SPACE = "▁"
 
 
@@ -43,7 +49,8 @@ class Pieces:
     def __init__(self, model: bytes, sharpness: float) -> None:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
-        self.weights: dict[str, tuple[int, float]] = {}
+        #: What pieces begin with has no id, so a search knows where to stop.
+        self.weights: dict[str, tuple[int | None, float]] = {}
         self.byte_ids = [0] * 256
         self.text = [b""] * size
         for k in range(size):
@@ -53,46 +60,50 @@ class Pieces:
                 self.byte_ids[value], self.text[k] = k, bytes([value])
             elif not (vocabulary.is_control(k) or vocabulary.is_unknown(k)):
                 rank = min(-vocabulary.get_score(k), size)
-                self.weights[piece] = k, (rank + 10.0) ** -sharpness
+                # A factor for each character changes no share, and keeps sums in range.
+                self.weights[piece] = k, (rank + 10.0) ** -sharpness * CHARACTER_SCALE ** len(piece)
                 self.text[k] = piece.replace(_SPACE, " ").encode()
-        self.longest = max(map(len, self.weights))
-        self.words: dict[str, Lattice] = {}
+        for piece in list(self.weights):
+            for end in range(1, len(piece)):
+                self.weights.setdefault(piece[:end], (None, 0.0))
+        self.words: dict[str, Lattice | LongWord] = {}
 
-    def lattice(self, word: str) -> Lattice:
+    def lattice(self, word: str) -> Lattice | LongWord:
+        """The lattice of a word with the space before it."""
         found = self.words.get(word)
         if found is None:
-            found = Lattice(word, self)
+            found = Lattice(_SPACE, word, self) if len(word) <= LONGEST_WORD else LongWord(word, self)
             if len(self.words) < REMEMBERED_LATTICES:
                 self.words[word] = found
         return found
 
 
 class Lattice:
-    """The ways to cut one word, with a space before it, into pieces."""
+    """The ways to cut a word, or a part of a long one, into pieces."""
 
     __slots__ = ("into", "starts", "paths")
 
-    def __init__(self, word: str, pieces: Pieces) -> None:
-        # A space mark that the text itself holds is spelled in bytes, to stay apart.
-        marked, weights = f"{_SPACE}{word.replace(_SPACE, chr(0))}", pieces.weights
+    def __init__(self, before: str, word: str, pieces: Pieces) -> None:
+        marked, weights = before + word, pieces.weights
+        if _SPACE in word:  # a space mark of the text itself is spelled in bytes, to stay apart
+            marked = before + word.replace(_SPACE, "\ufffe")
         size = len(marked)
         total = [1.0] + [0.0] * size
-        self.into: list[list[tuple[float, int, bytes]]] = [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            into, reached = self.into[end], 0.0
-            for start in range(max(0, end - pieces.longest), end):
-                if piece := weights.get(marked[start:end]):
-                    reached += total[start] * piece[1]
-                    into.append((reached, start, piece[0]))
-            if not into:
-                character = marked[end - 1] if marked[end - 1] != "\0" or "\0" in word else _SPACE
+        self.into: list[list[tuple[float, int, int | tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            here = total[start]
+            for end in range(start + 1, size + 1):
+                piece = weights.get(marked[start:end])
+                if piece is None:
+                    break
+                if piece[0] is not None:
+                    total[end] += here * piece[1]
+                    self.into[end].append((total[end], start, piece[0]))
+            if not self.into[start + 1]:
+                character = (before + word)[start]
                 spelled = tuple(pieces.byte_ids[b] for b in character.encode())
-                into.append((total[end - 1], end - 1, spelled))
-                reached = total[end - 1]
-            total[end] = reached
-            if reached < 1e-200:  # keep long words in range
-                total = [x * 1e200 for x in total]
-                self.into[end] = [(x * 1e200, start, piece) for x, start, piece in into]
+                total[start + 1] = here
+                self.into[start + 1].append((here, start, spelled))
         self.starts: list[float] = []
         self.paths: list[tuple[float, bytes]] = []
 
@@ -120,6 +131,20 @@ class Lattice:
         return path
 
 
+class LongWord:
+    """A word too long for one lattice, cut into parts that are drawn on their own."""
+
+    __slots__ = ("parts",)
+
+    def __init__(self, word: str, pieces: Pieces) -> None:
+        cuts = range(0, len(word), LONGEST_WORD)
+        self.parts = [Lattice("" if at else _SPACE, word[at : at + LONGEST_WORD], pieces) for at in cuts]
+
+    def draw(self, number: float) -> bytes:
+        numbers = np.random.default_rng(int(number * (1 << 53))).random(len(self.parts)).tolist()
+        return b"".join([part.draw(x) for part, x in zip(self.parts, numbers, strict=True)])
+
+
 @lru_cache(maxsize=1)
 def _pieces(model: bytes, sharpness: float) -> Pieces:
     """One vocabulary for all tasks that a Python worker runs."""
