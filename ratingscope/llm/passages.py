@@ -8,8 +8,10 @@ The first digit of a window is its least 32-byte gram, by hash.  Neighbouring
 windows share it, so a run of them is one row, some 35 times fewer than there are
 suffixes.  A first digit that occurs once is settled.  The second digit is the
 content of the whole run: equal runs hold equal windows, and all but the earliest
-are repeats.  Only where runs share a first digit and then differ, at the edges of
-a passage, are single windows sorted, by their full content.
+are repeats.  Where runs share a first digit and then differ, at the edges of a
+passage, a third digit tells whether they agree at all beyond the gram: of the other
+68 bytes of a common window, 34 or more lie on one side of it.  Only runs that agree
+there are sorted by single windows, by their full content.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm.stages import stage
@@ -39,6 +41,13 @@ _ROWS = "first long, rest long, doc long, start int, n int, kind int"
 #: What a row is: windows to sort, the same but repeating among themselves, repeats.
 _SORT, _LOOPS, _REPEAT = 0, 1, 2
 
+#: The lowest bits of ``kind`` say that; above them are short codes of the bytes
+#: around the gram, to the left and to the right.
+_KIND_BITS, _SIDE_BITS = 2, 14
+
+#: Least bytes of a window on one side or the other of its gram.
+SIDE = (WINDOW - GRAM + 1) // 2
+
 
 def grams(text: bytes) -> np.ndarray:
     """A 64-bit hash of each run of 32 bytes."""
@@ -83,6 +92,17 @@ def runs(text: bytes) -> tuple[np.ndarray, ...]:
         np.add.at(marks, np.maximum(places[1:][twice] - GRAMS + 1, 0), 1)
         np.add.at(marks, np.minimum(places[:-1][twice] + 1, len(least)), -1)
         kinds[np.add.reduceat(np.cumsum(marks)[:-1], starts) > 0] = _LOOPS
+
+
+    # Where the run's least gram is: the first such place in its last window.
+    at = np.searchsorted(places, starts + counts - 1)
+    while (wrong := codes[places[at]] != least[starts]).any():
+        at += wrong
+    middle = places[at]
+    for side, low in enumerate((middle - SIDE, middle)):
+        ends = [codes[np.clip(low + k, 0, len(codes) - 1)] for k in (0, SIDE)]
+        code = mix(ends[0] * _ODD + ends[1]) >> np.uint64(64 - _SIDE_BITS)
+        kinds |= code.astype(np.int32) << np.int32(_KIND_BITS + side * _SIDE_BITS)
     return least[starts], content, starts, counts, kinds
 
 
@@ -97,7 +117,7 @@ def _settle(first, rest, doc, start, n, kind) -> Iterator[pa.RecordBatch]:
     same = np.append(False, (first[1:] == first[:-1]) & (rest[1:] == rest[:-1]))
     heads = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
     itself = same & (doc == doc[heads]) & (start == start[heads])  # a row given twice
-    same &= kind != _LOOPS
+    same &= (kind & 3) != _LOOPS
     again, other = np.flatnonzero(same & ~itself), np.flatnonzero(~same)
     again = again[np.lexsort((start[again], doc[again]))]
     d, s, e = doc[again], start[again], start[again] + n[again]
@@ -190,19 +210,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     here = F.struct("doc", "start")
     alike = Window.partitionBy("first", "rest").orderBy("doc", "start")
     sorted_runs = texts.mapInArrow(_find_runs, _ROWS).withColumn("earliest", F.first(here).over(alike))
-    digit = Window.partitionBy("first")
-    sorted_runs = sorted_runs.withColumns(
-        {"differ": F.min("rest").over(digit) != F.max("rest").over(digit), "later": F.col("earliest") != here}
-    )
-    settled = stage(
-        sorted_runs.where((F.col("kind") != _SORT) | F.col("later") | F.col("differ")).select(
-            "doc",
-            "start",
-            "n",
-            ((F.col("kind") == _REPEAT) | (F.col("later") & (F.col("kind") == _SORT))).alias("repeat"),
-        ),
-        "repeated-runs",
+    kind = F.col("kind").bitwiseAND((1 << _KIND_BITS) - 1)
+    sides = [F.shiftright("kind", _KIND_BITS + k * _SIDE_BITS).bitwiseAND((1 << _SIDE_BITS) - 1) for k in (0, 1)]
+
+    def differ(*digits: str) -> Column:
+        alike = Window.partitionBy("first", *digits)
+        return F.min("rest").over(alike) != F.max("rest").over(alike)
+
+    sorted_runs = (
+        sorted_runs.withColumns({"differ": differ(), "later": F.col("earliest") != here})
+        .where((kind != _SORT) | F.col("later") | F.col("differ"))
+        .withColumns({"left": sides[0], "right": sides[1]})
+        .withColumns({"near_left": differ("left"), "near_right": differ("right")})
+        .withColumn("repeat", (kind == _REPEAT) | (F.col("later") & (kind == _SORT)))
     )
+    wanted = F.col("repeat") | (kind == _LOOPS) | F.col("near_left") | F.col("near_right")
+    settled = stage(sorted_runs.where(wanted).select("doc", "start", "n", "repeat"), "repeated-runs")
     span = F.struct("start", "n")
     asked = settled.where("not repeat").groupBy("doc").agg(F.collect_list(span).alias("asked"))
     windows = texts.join(asked, "doc").mapInArrow(_find_windows, _ROWS)
