@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.stages import stage
+from ratingscope.llm.stages import discard, stage
 
 
 def _point_down(edges: DataFrame) -> DataFrame:
@@ -40,4 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return edges.select("node", F.col("other").alias("component"))
-        edges, before = stage(_point_down(_pull_up(edges)), "links"), now
+        after = stage(_point_down(_pull_up(edges)), "links")
+        discard(edges)
+        edges, before = after, now

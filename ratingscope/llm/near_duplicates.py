@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.llm.components import connected_components
-from ratingscope.llm.stages import stage
+from ratingscope.llm.stages import discard, stage
 from ratingscope.llm.texts import WordCodes, lower_words, mix, text_blocks, word_windows
+from ratingscope.operators.joins import join_broadcast_semi
 
 SHINGLE_WORDS = 5
 
@@ -99,39 +100,41 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys.ravel())], ["doc_id", "key"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch, texts in text_blocks(batches):
         sets = [shingles(text, codes) for text in texts]
         yield pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
-                batch["symbols"],
-                pa.array([s.tobytes() for s in sets], pa.binary()),
+                pa.array([signature(s).tobytes() for s in sets], pa.binary()),
                 pa.array([(s[:SKETCH] >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary()),
             ],
-            ["doc_id", "symbols", "shingles", "sketch"],
+            ["doc_id", "symbols", "sketch"],
         )
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
-    for batch in batches:
-        linked = []
-        for a, b in zip(batch["shingles"].to_pylist(), batch["other_shingles"].to_pylist(), strict=True):
-            x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
+    codes = WordCodes()
+    for batch, texts in text_blocks(batches):
+        linked, last, y = [], None, np.empty(0)
+        for text, other in zip(texts, batch["other_text"].cast(pa.binary()).to_pylist(), strict=True):
+            if other != last:  # pairs of one document mostly come together
+                last, y = other, shingles(other, codes)
+            x = shingles(text, codes)
             both = len(np.intersect1d(x, y, assume_unique=True))
             linked.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
         yield batch.select(["doc_id", "other"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the pairs doc_id and other, those that are links, stored."""
-    one = sets.select("doc_id", "shingles")
-    two = sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("other_shingles"))
+    others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
     return stage(
-        pairs.join(one, "doc_id").join(two, "other")
-        .select("doc_id", "other", "shingles", "other_shingles")
+        pairs.join(texts, "doc_id")
+        .join(others, "other")
+        .select("doc_id", "other", "text", "other_text")
         .mapInArrow(_confirmed, "doc_id long, other long"),
         "near-duplicate-links",
     )
@@ -212,16 +215,12 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = stage(classes.select("doc_id", "symbols").mapInArrow(_keys, "doc_id long, key long"), "near-duplicate-index")
     buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("size")).where("size > 1")
     met = stage(keyed.join(buckets, "key"), "near-duplicate-buckets")
+    discard(keyed)
 
-    wanted = met.select("doc_id").distinct().join(classes.select("doc_id", "symbols"), "doc_id")
-    sets = stage(
-        docs.join(wanted, "doc_id").mapInArrow(
-            _sets, "doc_id long, symbols binary, shingles binary, sketch binary"
-        ),
-        "near-duplicate-sets",
-    )
+    # Texts go along, not sets: they are less than half as large when compressed.
+    texts = stage(join_broadcast_semi(docs, met.select("doc_id").distinct(), "doc_id"), "near-duplicate-texts")
     stars = met.where("doc_id != least").select("doc_id", F.col("least").alias("other")).distinct()
-    links = _confirm(stars, sets)
+    links = _confirm(stars, texts)
     joined = connected_components(links)
 
     placed = met.join(joined, met["doc_id"] == joined["node"], "left").select(
@@ -236,12 +235,15 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select("key", "doc_id", "component", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
     )
+    sketches = join_broadcast_semi(texts, tiles.select("doc_id").distinct(), "doc_id").mapInArrow(
+        _sketches, "doc_id long, symbols binary, sketch binary"
+    )
     pairs = (
-        tiles.join(sets.select("doc_id", "symbols", "sketch"), "doc_id")
+        tiles.join(sketches, "doc_id")
         .groupBy("key", "low", "high")
         .applyInArrow(_compare_bucket, "doc_id long, other long")
     )
-    links = links.union(_confirm(pairs, sets))
+    links = links.union(_confirm(pairs, texts))
     joined = connected_components(links)
 
     heads = classes.select("set_code", F.col("doc_id").alias("head"))
