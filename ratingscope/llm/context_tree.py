@@ -1,6 +1,6 @@
 """Text probabilities by context-tree weighting, learned from the whole corpus.
 
-A byte is eight binary decisions.  For each of them, every context of up to seven
+A byte is eight binary decisions.  For each of them, every context of up to five
 preceding bytes has a Krichevsky-Trofimov estimate, and a node of the tree mixes its
 own estimate with those of its longer contexts by how well each would have coded
 the training data, so all depths count.
@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.stages import stage
+from ratingscope.llm.stages import discard, stage
 from ratingscope.llm.texts import lower_words, text_blocks
 
 #: Preceding bytes in the longest context.
-DEPTH = 7
+DEPTH = 5
 
 #: Most languages with a tree of their own; all others share one more.
 LANGUAGES = 8
@@ -293,7 +293,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     grams = words.where("n > 0").mapInArrow(_count_grams, "tree int, depth int, gram long, n long")
     grams = grams.groupBy("tree", "depth", "gram").agg(F.sum("n").alias("n"))
-    kept = _most_frequent(stage(grams, "context-counts"), TREE_GRAMS).toArrow()
+    grams = stage(grams, "context-counts")
+    kept = _most_frequent(grams, TREE_GRAMS).toArrow()
+    discard(grams)
     trees, depths, codes, counts = (kept[name].to_numpy() for name in ("tree", "depth", "gram", "n"))
     model = ContextTrees(trees, depths, codes.view(np.uint64), counts, size)
     shared_model = spark.sparkContext.broadcast(model)
@@ -301,10 +303,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                logs = _lists(shared_model.value.log10(batch["word"].to_pylist()))
+                logs = _lists(shared_model.value.log10(batch["word"].to_pylist()).astype(np.float32))
                 yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], logs], ["word", "n", "logs"])
 
-    rated = stage(words.select("word", "n").mapInArrow(rate, "word binary, n long, logs array<double>"), "word-scores")
+    rated = stage(words.select("word", "n").mapInArrow(rate, "word binary, n long, logs array<float>"), "word-scores")
+    discard(words)
     frequent = _most_frequent(rated, FREQUENT_WORDS).toArrow().combine_chunks()
     shared_words = spark.sparkContext.broadcast(
         (
