@@ -100,6 +100,17 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys.ravel())], ["doc_id", "key"])
 
 
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose signatures differ in few enough symbols."""
+    for batch in batches:
+        x, y = (
+            np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, SYMBOLS)
+            for name in ("symbols", "other_symbols")
+        )
+        near = (x != y).sum(axis=1) <= MOST_DIFFERENT
+        yield batch.select(["doc_id", "other"]).filter(pa.array(near))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = WordCodes()
     for batch, texts in text_blocks(batches):
@@ -219,7 +230,15 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Texts go along, not sets: they are less than half as large when compressed.
     texts = stage(join_broadcast_semi(docs, met.select("doc_id").distinct(), "doc_id"), "near-duplicate-texts")
-    stars = met.where("doc_id != least").select("doc_id", F.col("least").alias("other")).distinct()
+    symbols = classes.select("doc_id", "symbols")
+    other_symbols = symbols.select(F.col("doc_id").alias("other"), F.col("symbols").alias("other_symbols"))
+    stars = (
+        met.where("doc_id != least").select("doc_id", F.col("least").alias("other")).distinct()
+        .join(symbols, "doc_id")
+        .join(other_symbols, "other")
+        .select("doc_id", "other", "symbols", "other_symbols")
+        .mapInArrow(_near, "doc_id long, other long")
+    )
     links = _confirm(stars, texts)
     joined = connected_components(links)
 

@@ -163,7 +163,8 @@ def _find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 continue
             codes = grams(text)
             first.append(window_codes(codes, wanted))
-            rest.append(window_codes(codes ^ _ODD, wanted))
+            # 32 more bits make a code of 96; whole second codes would double what is moved.
+            rest.append(window_codes(codes ^ _ODD, wanted) >> np.uint64(32))
             start.append(wanted)
             doc.append(np.full(len(wanted), d))
         if first:
