@@ -77,9 +77,8 @@ def whole_star(text: Column | str) -> Column:
     The text is trimmed of spaces; ``4`` and ``4.0`` both give 4.0 while
     ``4.5``, ``0``, ``6`` and non-numbers give null.
     """
-    number = F.trim(_as_column(text)).try_cast("double")
-    valid = number.isNotNull() & (number == F.floor(number)) & number.between(1.0, 5.0)
-    return F.when(valid, number)
+    trimmed = F.trim(_as_column(text))
+    return F.when(trimmed.rlike(r"\A0*[1-5](\.0+)?\z"), trimmed.try_cast("double"))
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -201,12 +201,27 @@ def stream_landed_per_day(spark: SparkSession, args: argparse.Namespace) -> None
                                                                    args.checkpoint, trigger))
 
 
+#: Queries that show an operator, whose functions are also named for their input.
+OPERATOR_QUERIES = {
+    "filter_contains": "filter_contains_address",
+    "filter_min_fields": "filter_min_fields_lines",
+    "project_fields": "project_review_fields",
+    "join_one_per_key": "join_one_per_key_ratings",
+    "join_broadcast_semi": "join_broadcast_semi_reviews",
+    "one_row_per_key": "one_row_per_key_business",
+    "distinct_keys": "distinct_keys_in_location",
+    "top_k": "top_k_highest_star",
+    "sort_by_key": "sort_reviews_by_user",
+    "union_tagged": "union_tagged_ratings",
+}
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run any query of :mod:`ratingscope.warehouse` and store its result as parquet."""
     from ratingscope import warehouse
 
-    function = getattr(warehouse, args.name, None)
-    if function is None or args.name.startswith("_") or not callable(function):
+    function = getattr(warehouse, OPERATOR_QUERIES.get(args.name, args.name), None)
+    if getattr(function, "__module__", None) != warehouse.__name__ or args.name.startswith("_"):
         raise SystemExit(f"unknown query {args.name!r}")
     result = function(spark, args.tables_dir)
     result.write.mode("errorifexists").parquet(args.out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.functions.text import split_fields
@@ -26,7 +26,12 @@ def filter_contains_any_case(df: DataFrame, column: str, term: str) -> DataFrame
     Both sides are lower-cased letter by letter; spaces and accents are left
     as they are, so a no-break space still does not match a space.
     """
-    return df.where(F.lower(F.col(column)).contains(F.lower(F.lit(term))))
+    return df.where(_simple_lower(F.col(column)).contains(_simple_lower(F.lit(term))))
+
+
+def _simple_lower(text: Column) -> Column:
+    """Each letter in lower case by itself; Spark alone maps these two by context."""
+    return F.lower(F.translate(text, "İΣ", "iσ"))
 
 
 def filter_min_fields(lines: DataFrame, n: int, line_col: str = "line", sep: str = "^") -> DataFrame:

@@ -32,20 +32,21 @@ def top_k(df: DataFrame, score: str, key: str, k: int = 10) -> DataFrame:
     return df.orderBy(*rank_order(score, key)).limit(k)
 
 
-def sort_by_key(df: DataFrame, key: str, others: Sequence[str] | None = None) -> DataFrame:
+def sort_by_key(df: DataFrame, key: str, others: Sequence[str] | None = None,
+                spread_by: str | None = None) -> DataFrame:
     """Order a whole result by key, then by the other columns, nulls first.
 
-    This is a global sort: rows are range-partitioned on the sort columns plus
-    a hidden seeded random tiebreaker, so even rows equal in every column (a
-    key with a huge share of identical rows) spread over many partitions
-    instead of filling one.  Rows equal in every column may come in any order.
+    This is a global sort: rows are range-partitioned on the sort columns.
+    ``spread_by`` names a column that tells rows apart and is left out of the
+    result.  Its hash comes last in the order, so that rows which end up equal
+    (a key with a huge share of them) spread over many partitions, and a repeated
+    task sends each row to the same one.
     """
-    others = [c for c in df.columns if c != key] if others is None else list(others)
-    spread = df.withColumn("_spread", F.rand(seed=17))
-    ordered = spread.orderBy(
-        F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others], "_spread"
-    )
-    return ordered.drop("_spread")
+    others = [c for c in df.columns if c not in (key, spread_by)] if others is None else list(others)
+    order = [F.col(key).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in others]]
+    if spread_by is None:
+        return df.orderBy(*order)
+    return df.orderBy(*order, F.xxhash64(spread_by)).drop(spread_by)
 
 
 def top_k_per_group(df: DataFrame, group: str | Sequence[str], score: str, key: str,

@@ -3,9 +3,11 @@
 Names are separated by ``", "`` but some names contain ``", "`` themselves
 (``Wine, Beer & Cider``), so splitting alone would break them apart.  The
 pieces of such a name always occur together, adjacent and in order, so the
-data tells them apart: two adjacent pieces are glued into one name when every
-occurrence of either is next to the other (and they are seen together at
-least ``min_support`` times).  All counting is done with grouped aggregates.
+data tells them apart: two adjacent pieces are glued into one name when they are
+together in at least ``TOGETHER_SHARE`` of the occurrences of either, counting
+``APART_PRIOR`` more in which they were apart.  A few businesses that list a piece
+alone thus change nothing for the others.  All counting is done with grouped
+aggregates.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from ratingscope.operators.ranking import top_k_per_group
 from ratingscope.plans.reports import best_business_rows, business_averages
 
 NAME_SEP = ", "
+TOGETHER_SHARE = 0.6
+APART_PRIOR = 2
 
 
 def category_pieces(categories: F.Column) -> F.Column:
@@ -25,8 +29,8 @@ def category_pieces(categories: F.Column) -> F.Column:
     return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, NAME_SEP))
 
 
-def glued_pieces(pieces: DataFrame, min_support: int = 3) -> DataFrame:
-    """Adjacent piece pairs ``(prev, piece)`` that always occur together."""
+def glued_pieces(pieces: DataFrame) -> DataFrame:
+    """Adjacent piece pairs ``(prev, piece)`` that mostly occur together."""
     single = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("_n"))
     pairs = pieces.where(F.col("prev").isNotNull()).groupBy("prev", "piece").agg(
         F.count(F.lit(1)).alias("_pair")
@@ -35,13 +39,12 @@ def glued_pieces(pieces: DataFrame, min_support: int = 3) -> DataFrame:
         pairs.join(single.withColumnRenamed("piece", "prev").withColumnRenamed("_n", "_n_prev"),
                    "prev")
         .join(single, "piece")
-        .where((F.col("_pair") == F.col("_n")) & (F.col("_pair") == F.col("_n_prev"))
-               & (F.col("_pair") >= min_support))
+        .where(F.col("_pair") >= TOGETHER_SHARE * (F.greatest("_n", "_n_prev") + APART_PRIOR))
     )
     return glue.select("prev", "piece", F.lit(True).alias("_glued"))
 
 
-def business_categories(business: DataFrame, min_support: int = 3) -> DataFrame:
+def business_categories(business: DataFrame) -> DataFrame:
     """Distinct ``(business_id, category)`` pairs, one business row per id."""
     rows = best_business_rows(business).where(F.col("categories").isNotNull())
     listed = rows.select("business_id", category_pieces(F.col("categories")).alias("_pieces"))
@@ -52,7 +55,7 @@ def business_categories(business: DataFrame, min_support: int = 3) -> DataFrame:
     ).where(F.col("piece") != "")
     # The glue pairs aggregate the whole table; measuring them first would
     # run that aggregation twice, so adaptive execution picks the join.
-    glue = glued_pieces(with_prev, min_support)
+    glue = glued_pieces(with_prev)
     marked = with_prev.join(glue, ["prev", "piece"], "left")
     starts = F.when(F.col("_glued").isNull(), 1).otherwise(0)
     window = Window.partitionBy("business_id").orderBy("pos")
@@ -66,24 +69,22 @@ def business_categories(business: DataFrame, min_support: int = 3) -> DataFrame:
     return names.select("business_id", "category").distinct()
 
 
-def category_counts(business: DataFrame, min_support: int = 3) -> DataFrame:
+def category_counts(business: DataFrame) -> DataFrame:
     """Businesses per category name."""
-    return business_categories(business, min_support).groupBy("category").agg(
+    return business_categories(business).groupBy("category").agg(
         F.count(F.lit(1)).alias("business_count")
     )
 
 
-def top_rated_by_category(review: DataFrame, business: DataFrame, k: int = 3,
-                          min_support: int = 3) -> DataFrame:
+def top_rated_by_category(review: DataFrame, business: DataFrame, k: int = 3) -> DataFrame:
     """Ranks 1 to ``k`` by mean stars within each category, ties by id."""
     rated = business_averages(review).where(F.col("avg_stars").isNotNull())
-    members = business_categories(business, min_support).join(rated, "business_id", "inner")
+    members = business_categories(business).join(rated, "business_id", "inner")
     ranked = top_k_per_group(members, "category", "avg_stars", "business_id", k)
     return ranked.select("category", F.col("rank").cast("int"), "business_id", "avg_stars")
 
 
-def category_rating_summary(review: DataFrame, business: DataFrame,
-                            min_support: int = 3) -> DataFrame:
+def category_rating_summary(review: DataFrame, business: DataFrame) -> DataFrame:
     """Per category name: businesses, their review rows, rated rows and mean stars.
 
     Reviews are reduced to one row per business before they meet the
@@ -93,7 +94,7 @@ def category_rating_summary(review: DataFrame, business: DataFrame,
     per_business = review.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("stars").alias("_sum"),
         F.count("stars").alias("_rated"))
-    joined = business_categories(business, min_support).join(per_business, "business_id", "left")
+    joined = business_categories(business).join(per_business, "business_id", "left")
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("business_count"),
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("review_count"),

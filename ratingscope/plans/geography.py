@@ -62,12 +62,8 @@ def _city_key(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[\s\u00a0]+", " "))
 
 
-# Longest city name looked for at the end of an address's head.
-MAX_CITY_LENGTH = 40
-
-
-def city_dictionary(business: DataFrame, min_businesses: int = 3) -> DataFrame:
-    """``city_key, state`` pairs read cleanly from at least ``min_businesses`` addresses.
+def city_dictionary(business: DataFrame) -> DataFrame:
+    """``city_key, state`` pairs read cleanly from at least one address.
 
     A clean read is one where the address shows the case change before the
     city; the dictionary then recognises the same city in addresses written
@@ -79,45 +75,40 @@ def city_dictionary(business: DataFrame, min_businesses: int = 3) -> DataFrame:
         _city_key(address.city("full_address")).alias("city_key"),
         address.state("full_address").alias("state"),
     ).where(F.col("city_key").isNotNull() & ~F.col("city_key").rlike(r"\d"))
-    return (
-        cities.groupBy("city_key", "state")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_businesses)
-        .select("city_key", "state")
-    )
+    return cities.select("city_key", "state").distinct()
 
 
-def business_cities(business: DataFrame, min_businesses: int = 3) -> DataFrame:
+def business_cities(business: DataFrame) -> DataFrame:
     """``business_id, city, state``: the longest known city ending the address head.
 
-    The head is the address before ``, ST code``.  Its endings up to
-    ``MAX_CITY_LENGTH`` characters are matched against the city dictionary
-    with an equi-join, so each address is compared with a bounded number of
-    candidates.
+    The head is the address before ``, ST code``.  All its endings are matched
+    against the city dictionary with an equi-join.  A business with a state whose
+    city is not recognised has a null city.
     """
     rows = best_business_rows(business).select(
         "business_id",
         address.state("full_address").alias("state"),
         _city_key(F.regexp_replace(F.rtrim("full_address"), address.POSTAL_TAIL, "")).alias("_head"),
     ).where(F.col("state").isNotNull())
-    endings = rows.select(
+    endings = rows.where(F.length("_head") > 0).select(
         "business_id",
         "state",
         F.explode(
             F.transform(
-                F.sequence(F.lit(1), F.least(F.length("_head"), F.lit(MAX_CITY_LENGTH))),
+                F.sequence(F.lit(1), F.length("_head")),
                 lambda n: F.substring(F.col("_head"), -n, n),
             )
         ).alias("city_key"),
     )
     # The dictionary aggregates the whole table; measuring it first would run
     # that aggregation twice, so adaptive execution picks the join.
-    known = city_dictionary(business, min_businesses)
+    known = city_dictionary(business)
     matched = endings.join(known, ["city_key", "state"], "inner")
     best = matched.groupBy("business_id", "state").agg(
         F.max_by("city_key", F.length("city_key")).alias("city_key")
     )
-    return best.select("business_id", F.initcap("city_key").alias("city"), "state")
+    named = best.select("business_id", F.initcap("city_key").alias("city"))
+    return rows.select("business_id", "state").join(named, "business_id", "left")
 
 
 def businesses_by_city(review: DataFrame, business: DataFrame) -> DataFrame:
@@ -125,7 +116,8 @@ def businesses_by_city(review: DataFrame, business: DataFrame) -> DataFrame:
 
     Cities are recognised with a dictionary read from the addresses
     themselves (see :func:`business_cities`) and shown in title case.
-    Businesses whose city cannot be recognised are left out.
+    Businesses whose city cannot be recognised are in a row with a null city, one
+    for each state, so the counts add up to those by state.
     """
     joined = business_cities(business).join(_per_business_reviews(review), "business_id", "left")
     return joined.groupBy("city", "state").agg(

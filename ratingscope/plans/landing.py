@@ -106,8 +106,9 @@ def business_line_quarantine(lines: DataFrame, line_col: str = "line") -> DataFr
     """Landed business lines with fewer than two fields or an empty id."""
     keep = _landed(["line_id", "source_file", "line_no"], lines.columns)
     parsed = with_fields(lines, F.col(line_col))
+    reason = F.when(F.size("_fields") < 2, F.lit(TOO_FEW_FIELDS)).otherwise(F.lit(MISSING_ID))
     return parsed.where(~business_line_valid(F.col("_fields"))).select(
-        *keep, F.col(line_col).alias("line"), F.lit("invalid_business_line").alias("reason")
+        *keep, F.col(line_col).alias("line"), reason.alias("reason")
     )
 
 
@@ -139,7 +140,7 @@ def reviews_in_location_from_files(business_lines: DataFrame, review_lines: Data
     matched_business = filter_contains(business, "full_address", term)
     review = parse_review(review_lines, typed=False, on_short=on_short)
     matched = join_broadcast_semi(review, matched_business, "business_id")
-    return sort_by_key(matched.select("user_id", "stars"), "user_id")
+    return sort_by_key(matched.select("user_id", "stars", "review_id"), "user_id", spread_by="review_id")
 
 
 def top_rated_details_from_files(review_lines: DataFrame, business_lines: DataFrame,

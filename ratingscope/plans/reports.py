@@ -102,7 +102,7 @@ def reviews_in_location(review: DataFrame, business: DataFrame,
     appear.  Ordered by user_id then stars, nulls first.
     """
     matched = join_broadcast_semi(review, location_business_rows(business, term), "business_id")
-    return sort_by_key(matched.select("user_id", "stars"), "user_id")
+    return sort_by_key(matched.select("user_id", "stars", "review_id"), "user_id", spread_by="review_id")
 
 
 def format_report(details: DataFrame, sep: str = "\t") -> DataFrame:

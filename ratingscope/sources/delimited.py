@@ -140,9 +140,22 @@ def read_review(spark: SparkSession, path: str, typed: bool = True,
 
 
 def parse_key_value(lines: DataFrame, key: str, value: str, value_type: str = "double",
-                    line_col: str = "line") -> DataFrame:
-    """Split ``key<TAB>value`` lines at their first tab and type the value."""
+                    line_col: str = "line", on_missing_tab: str = "error") -> DataFrame:
+    """Split ``key<TAB>value`` lines at their first tab and type the value.
+
+    A line without a tab fails the job with an error naming it
+    (``on_missing_tab="error"``) or is left out (``"drop"``).
+    """
+    if on_missing_tab not in ("error", "drop"):
+        raise ValueError(f"on_missing_tab must be 'error' or 'drop', not {on_missing_tab!r}")
     line = F.col(line_col)
+    if on_missing_tab == "error":
+        message = F.concat(F.lit("line has no tab: "), F.col(line_col))
+        line = F.when(F.instr(line, TAB) > 0, line).otherwise(F.raise_error(message))
+        return lines.select(
+            F.substring_index(line, TAB, 1).alias(key),
+            F.substring(line, F.instr(line, TAB) + 1, F.length(line)).cast(value_type).alias(value),
+        )
     return lines.select(
         F.substring_index(line, TAB, 1).alias(key),
         F.substring(line, F.instr(line, TAB) + 1, F.length(line)).cast(value_type).alias(value),

@@ -172,7 +172,8 @@ def top_k_highest_star(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def sort_reviews_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User and stars of every review, ordered by user then stars."""
-    return sort_by_key(_review(spark, tables_dir).select("user_id", "stars"), "user_id")
+    review = _review(spark, tables_dir).select("user_id", "stars", "review_id")
+    return sort_by_key(review, "user_id", spread_by="review_id")
 
 
 def union_tagged_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,3 +187,21 @@ def test_stream_top_rated_job_resumes_from_its_checkpoint(spark, scratch_dir):
     jobs.main(args)
     final = sorted((r.business_id, r.avg_stars) for r in spark.read.parquet(f"{root}/top").collect())
     assert final == [("b1", 3.75), ("b4", 1.0)]
+
+
+def test_stars_must_be_written_as_a_whole_number(spark):
+    from ratingscope.functions.text import whole_star
+
+    # Made-up star fields: forms that a number parser would take, but no star has.
+    fields = ["4", "4.0", " 4 ", "\t4", "4d", "4f", "0x1p2", "4.5", "0", "6", "", None]
+    rows = spark.createDataFrame([(i, f) for i, f in enumerate(fields)], "i int, stars string")
+    got = [r.s for r in rows.select("i", whole_star("stars").alias("s")).orderBy("i").collect()]
+    assert got == [4.0] * 3 + [None] * 9
+
+
+def test_letter_case_is_folded_letter_by_letter(spark):
+    from ratingscope.operators.filters import filter_contains_any_case
+
+    rows = spark.createDataFrame([("1 Kordon, İZMİR",), ("ΟΔΟΣ 3",), ("Oak",)], "a string")
+    assert filter_contains_any_case(rows, "a", "izmir").count() == 1
+    assert filter_contains_any_case(rows, "a", "οδοσ").count() == 1

@@ -210,9 +210,11 @@ def test_co_reviewed_pairs_match_brute_force_on_skewed_users(spark, settings):
 
 def test_sort_spreads_identical_rows_over_partitions(spark):
     hot = spark.createDataFrame([("hot", 5.0)], "u string, s double").crossJoin(
-        spark.range(4000).select(F.lit(1).alias("_n"))).drop("_n")
-    rest = spark.createDataFrame([(f"u{i:03d}", 1.0) for i in range(100)], "u string, s double")
-    sorted_rows = sort_by_key(hot.unionByName(rest), "u")
+        spark.range(4000))
+    rest = spark.createDataFrame([(f"u{i:03d}", 1.0, i) for i in range(100)],
+                                 "u string, s double, id long")
+    sorted_rows = sort_by_key(hot.unionByName(rest), "u", spread_by="id")
+    assert "rand(" not in sorted_rows._jdf.queryExecution().toString()
     # Keep the range partitions as they are; on this little data they would be coalesced.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

@@ -32,19 +32,47 @@ def test_cities_are_recognised_from_clean_reads_of_the_same_city(spark):
     assert got == {
         ("b1", "Palo Alto", "CA"), ("b2", "Palo Alto", "CA"), ("b3", "Palo Alto", "CA"),
         ("b4", "Palo Alto", "CA"), ("b5", "Palo Alto", "CA"), ("b6", "Palo Alto", "CA"),
+        ("b7", None, "TX"),
     }
 
 
-def test_a_city_needs_enough_clean_reads_to_be_known(spark):
-    # Made-up addresses: two clean reads are below the default of three.
+def test_every_business_with_a_state_counts_in_some_city_row(spark):
+    # Made-up addresses: one clean read is enough, however long the name, and a
+    # business without a recognised city stays in its state's row without one.
+    long_name = "Saint Somewhere By The Very Long River In The Hills"
     rows = [
         ("b1", "12 Oak StMenlo Park, CA 94025", "List()"),
-        ("b2", "3 Elm CtMenlo Park, CA 94025", "List()"),
-        ("b3", "8 PINE ST MENLO PARK, CA 94025", "List()"),
+        ("b2", "8 PINE ST MENLO PARK, CA 94025", "List()"),
+        ("b3", f"3 Elm Ct{long_name}, CA 94025", "List()"),
+        ("b4", "9 NOWHERE, CA 94025", "List()"),
     ]
     business = spark.createDataFrame(rows, "business_id string, full_address string, "
                                            "categories string")
-    assert geography.business_cities(business).count() == 0
-    got = {(r.business_id, r.city)
-           for r in geography.business_cities(business, min_businesses=2).collect()}
-    assert got == {("b1", "Menlo Park"), ("b2", "Menlo Park"), ("b3", "Menlo Park")}
+    got = {r.business_id: r.city for r in geography.business_cities(business).collect()}
+    assert got == {"b1": "Menlo Park", "b2": "Menlo Park", "b3": long_name, "b4": None}
+    review = spark.createDataFrame([("r1", "u1", "b4", 4.0), ("r2", "u2", "b1", 2.0)],
+                                   "review_id string, user_id string, business_id string, "
+                                   "stars double")
+    cities = geography.businesses_by_city(review, business).collect()
+    assert sum(r.business_count for r in cities) == 4 and sum(r.review_count for r in cities) == 2
+
+
+def test_city_counts_add_up_to_those_by_state(spark, sf001):
+    from ratingscope import warehouse
+
+    totals = [
+        tuple(query(spark, sf001).groupBy().sum("business_count", "review_count").first())
+        for query in (warehouse.businesses_by_city, warehouse.rating_by_state)
+    ]
+    assert totals[0] == totals[1]
+
+
+def test_one_business_listing_part_of_a_name_changes_no_other(spark):
+    from ratingscope.plans.categories import category_counts
+
+    # Made-up categories: one business lists "Wine" alone.
+    rows = [(f"b{i}", "a", "List(Wine, Beer & Cider)") for i in range(20)] + [("c", "a", "List(Wine)")]
+    business = spark.createDataFrame(rows, "business_id string, full_address string, "
+                                           "categories string")
+    got = {r.category: r.business_count for r in category_counts(business).collect()}
+    assert got == {"Wine, Beer & Cider": 20, "Wine": 1}
