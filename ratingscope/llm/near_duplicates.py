@@ -262,8 +262,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .groupBy("key", "low", "high")
         .applyInArrow(_compare_bucket, "doc_id long, other long")
     )
-    links = links.union(_confirm(pairs, texts))
-    joined = connected_components(links)
+    # Members already point at their component, so its own links need no second look.
+    joined = connected_components(joined.union(_confirm(pairs, texts)))
 
     heads = classes.select("set_code", F.col("doc_id").alias("head"))
     groups = heads.join(joined, heads["head"] == joined["node"], "left").select(
