@@ -12,12 +12,19 @@ Contexts begin with the word.  In a tree, a word then has the same probability
 wherever it stands, so the corpus is counted once into a vocabulary, and the trees
 are learned from that and applied to it.  Frequent words reach the documents by
 broadcast, in a table of bounded size, and all others by a join.
+
+The trees hold every context of the corpus, so they never lie in one place.  Contexts
+that end on the same two bytes form a branch of their own.  Branches are mixed apart
+from each other, then their sums decide the shares of the few shorter contexts, and
+with these the branches rate their bytes.  Words get the frequent ones of these rates
+by broadcast, too, and all others by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +40,16 @@ DEPTH = 5
 #: Most languages with a tree of their own; all others share one more.
 LANGUAGES = 8
 
-#: Most contexts with a next byte that the tree holds, the most frequent ones; rarer
-#: ones are left to the shorter contexts.  Bounds what reaches the driver and tasks.
-TREE_GRAMS = 1_000_000
+#: Bytes that all contexts of a branch end on.  Shorter contexts are few enough, at most
+#: 257, for the driver.
+BRANCH_DEPTH = 2
+
+#: Contexts with a next byte that one step of array work takes at once, and whatever
+#: belongs to the last branch among them.
+GRAMS_AT_ONCE = 100_000
 
-#: Most words that are broadcast; rarer ones are joined.
-FREQUENT_WORDS = 300_000
+#: Most words, and most contexts with a next byte, that are broadcast; rarer ones are joined.
+FREQUENT_WORDS, FREQUENT_GRAMS = 300_000, 500_000
 
 #: Added to every count in the word probabilities that serve as the base.
 BASE_COUNT = 0.1
@@ -49,6 +60,17 @@ END = b"\n"
 _COUNTED_AT = 1_000_000
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
+
+
+def _matrix(lists: pa.ChunkedArray, size: int) -> np.ndarray:
+    """Lists of ``size`` numbers as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(-1, size)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their counts in training texts; words of other texts count 0."""
     counts: dict[int, Counter[bytes]] = {}
@@ -68,7 +90,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, tree in zip(texts, batch["tree"].to_pylist(), strict=True):
             words = lower_words(text)
             if tree is None:
-                counts.setdefault(0, Counter()).update(dict.fromkeys(words, 0))
+                counts.setdefault(0, Counter()).update(dict.fromkeys([*words, END], 0))
             else:
                 found = counts.setdefault(tree, Counter())
                 found.update(words)
@@ -79,13 +101,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words with its context, and where each word starts.
+    """Each byte of the words with its context, and the place of its word.
 
     A space ends every word but the end of a text.  The byte is in the lowest eight
     bits, the one before it in the next; before a word there are only spaces.
     """
     flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint64)
-    starts = np.cumsum([0, *(len(word) + 1 for word in words[:-1])])
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     found, context = flat.copy(), flat
     space = np.uint64(32)
     inside = np.ones(len(flat), dtype=bool)
@@ -93,34 +115,19 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         context = np.append(space, context[:-1])
         inside &= context != space
         found |= np.where(inside, context, space) << np.uint64(8 * back)
-    return found, starts
+    real = found & np.uint64(0xFFFF) != np.uint64(END[0] << 8 | 32)
+    return found[real], np.repeat(np.arange(len(words)), sizes)[real]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each byte after each context, for every tree and depth."""
+    """How often each byte follows each longest context, in every tree."""
     for batch in batches:
-        for tree, each in enumerate(zip(*batch["counts"].to_pylist(), strict=True)):
-            n = np.array(each)
-            words = batch["word"].filter(pa.array(n > 0)).to_pylist()
-            if not words:
-                continue
-            grams, starts = word_grams(words)
-            counts = np.repeat(n[n > 0], np.diff(np.append(starts, len(grams))))
-            counts[starts[[word == END for word in words]] + 1] = 0
-            for depth in range(DEPTH, -1, -1):
-                grams = grams & np.uint64((1 << 8 * (depth + 1)) - 1)
-                order = np.argsort(grams, kind="stable")
-                grams, counts = grams[order], counts[order]
-                first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-                grams, counts = grams[first], np.add.reduceat(counts, first)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "tree": pa.array(np.full(len(grams), tree), pa.int32()),
-                        "depth": pa.array(np.full(len(grams), depth), pa.int32()),
-                        "gram": pa.array(grams.view(np.int64)),
-                        "n": pa.array(counts),
-                    }
-                )
+        if batch.num_rows:
+            grams, places = word_grams(batch["word"].to_pylist())
+            counts = batch["counts"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            grams, at, n = np.unique(grams, return_inverse=True, return_counts=True)
+            sums = _add_up_at(at, counts[places], len(grams)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n), _lists(sums)], ["gram", "n", "counts"])
 
 
 def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
@@ -137,110 +144,204 @@ def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = sum(np.log(x + k) for k in range(8))
+    shift = np.log(np.prod([x + k for k in range(8)], axis=0))
     y = x + 8
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of all decisions at a node."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-class ContextTree:
-    """For each depth and decision, the nodes and the mixed probability of a one."""
-
-    def __init__(self, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-        self.keys: list[list[np.ndarray]] = []
-        self.ones: list[list[np.ndarray]] = [[] for _ in range(DEPTH + 1)]
-        totals = []
-        for depth in range(DEPTH + 1):
-            own = depths == depth
-            order = np.argsort(grams[own])
-            sorted_grams, n = grams[own][order], counts[own][order].astype(np.float64)
-            keys, sums = [], []
-            for bit in range(8):
-                nodes = sorted_grams >> np.uint64(8 - bit)
-                first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])) if len(nodes) else np.empty(0, int)
-                one = n * ((sorted_grams >> np.uint64(7 - bit)) & np.uint64(1))
-                keys.append(nodes[first])
-                both = [np.add.reduceat(x, first) if len(first) else n for x in (n - one, one)]
-                sums.append(both)
-            self.keys.append(keys)
-            totals.append(sums)
-        for bit in range(8):
-            self._mix(bit, [sums[bit] for sums in totals])
-
-    def _parents(self, depth: int, bit: int) -> np.ndarray:
-        shorter = self.keys[depth][bit] & np.uint64((1 << 8 * (depth - 1) + bit) - 1)
-        return np.searchsorted(self.keys[depth - 1][bit], shorter)
-
-    def _mix(self, bit: int, counts: list[list[np.ndarray]]) -> None:
-        own = [_log_estimate(*c) for c in counts]
-        shares, weighted = [np.ones(len(x)) for x in own], own[DEPTH]
-        for depth in range(DEPTH - 1, -1, -1):
-            size = len(own[depth])
-            above = self._parents(depth + 1, bit)
-            rest = [
-                np.maximum(mine - np.bincount(above, theirs, size), 0.0)
-                for mine, theirs in zip(counts[depth], counts[depth + 1], strict=True)
-            ]
-            longer = np.bincount(above, weighted, size) + _log_estimate(*rest)
-            weighted = np.logaddexp(own[depth], longer) - np.log(2)
-            shares[depth] = np.exp(own[depth] - np.logaddexp(own[depth], longer))
-        left, mixed = np.ones(len(own[0])), np.zeros(len(own[0]))
-        for depth in range(DEPTH + 1):
-            if depth:
-                above = self._parents(depth, bit)
-                left, mixed = left[above], mixed[above]
-            one = (counts[depth][1] + 0.5) / (counts[depth][0] + counts[depth][1] + 1)
-            self.ones[depth].append(mixed + left * one)
-            mixed, left = mixed + left * shares[depth] * one, left * (1 - shares[depth])
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte, from the longest known context of each decision."""
-        logs = np.zeros(len(grams))
+    logs, seen = np.zeros(zeros.shape), zeros + ones > 0
+    a, b = zeros[seen], ones[seen]
+    logs[seen] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    return logs
+
+
+def _add_up_at(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows at each place."""
+    return np.stack([np.bincount(places, column, size) for column in rows.T], axis=1)
+
+
+class Level(NamedTuple):
+    """The nodes with contexts of one length, for one of a byte's eight decisions."""
+
+    above: np.ndarray  #: place of the node with the next shorter context
+    seen: np.ndarray  #: whether training texts have it, for each tree
+    one: np.ndarray  #: estimate that the decision is a one
+    share: np.ndarray  #: share of that estimate against those of longer contexts
+
+
+class Sums(NamedTuple):
+    """Nodes with how often their decision was a zero and a one, and what longer contexts
+    make of the training data (the log of its probability)."""
+
+    nodes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    longer: np.ndarray | None
+
+
+class State(NamedTuple):
+    """What the contexts down to a node leave to longer ones, have mixed, and say."""
+
+    left: np.ndarray
+    mixed: np.ndarray
+    best: np.ndarray
+
+
+def climb(bit: int, sums: Sums, longest: int, shortest: int) -> tuple[list[Level], Sums]:
+    """Weigh the nodes from the longest contexts to the shortest, and sum up for the next."""
+    levels = []
+    for depth in range(longest, shortest - 1, -1):
+        own = _log_estimate(sums.zeros, sums.ones)
+        both = own if sums.longer is None else np.logaddexp(own, sums.longer)
+        weighted = own if sums.longer is None else both - np.log(2)
+        shorter = sums.nodes & np.uint64((1 << 8 * (depth - 1) + bit) - 1 if depth else 0)
+        nodes, above = np.unique(shorter, return_inverse=True)
+        total = sums.zeros + sums.ones
+        levels.append(Level(above, total > 0, (sums.ones + 0.5) / (total + 1), np.exp(own - both)))
+        sums = Sums(nodes, *(_add_up_at(above, rows, len(nodes)) for rows in (sums.zeros, sums.ones, weighted)))
+    return levels, sums
+
+
+def descend(levels: list[Level], state: State) -> State:
+    """Mix the estimates from the shortest contexts to the longest that is known."""
+    for level in reversed(levels):
+        left, mixed, best = (rows[level.above] for rows in state)
+        best = np.where(level.seen, mixed + left * level.one, best)
+        state = State(left * (1 - level.share), mixed + left * level.share * level.one, best)
+    return state
+
+
+def _leaves(grams: np.ndarray, counts: np.ndarray, bit: int) -> tuple[Sums, np.ndarray, np.ndarray]:
+    """Nodes of the longest contexts, the place of each gram's node, and its decision."""
+    nodes, at = np.unique(grams >> np.uint64(8 - bit), return_inverse=True)
+    is_one = ((grams >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
+    zeros, ones = (_add_up_at(at, counts * side[:, None], len(nodes)) for side in (~is_one, is_one))
+    return Sums(nodes, zeros, ones, None), at, is_one
+
+
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Sorted batches, cut only where a branch ends, with their grams and counts."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+
+    def arrays(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        size = len(table["counts"][0])
+        return table, table["gram"].to_numpy().view(np.uint64), _matrix(table["counts"], size)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        rows += batch.num_rows
+        branches = batch["branch"].to_numpy()
+        if rows >= GRAMS_AT_ONCE and branches[0] != branches[-1]:
+            end = int(np.searchsorted(branches, branches[-1]))
+            yield arrays(pa.Table.from_batches([*held[:-1], batch.slice(0, end)]))
+            held = [batch.slice(end)]
+            rows = held[0].num_rows
+    if held:
+        yield arrays(pa.Table.from_batches(held))
+
+
+def _sum_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the branches add to the nodes with shorter contexts."""
+    for _, grams, counts in _whole_branches(batches):
         for bit in range(8):
-            one = np.full(len(grams), 0.5)
-            todo = np.arange(len(grams))
-            for depth in range(DEPTH, -1, -1):
-                keys = self.keys[depth][bit]
-                if not len(keys) or not len(todo):
-                    continue
-                nodes = (grams[todo] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit)
-                at = np.minimum(np.searchsorted(keys, nodes), len(keys) - 1)
-                found = keys[at] == nodes
-                one[todo[found]] = self.ones[depth][bit][at[found]]
-                todo = todo[~found]
-            is_one = ((grams >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            logs += np.log10(np.where(is_one, one, 1 - one))
-        return logs
-
-
-class ContextTrees:
-    """The trees of all languages, applied to words together."""
-
-    def __init__(self, trees: np.ndarray, depths: np.ndarray, grams: np.ndarray, counts: np.ndarray, size: int) -> None:
-        self.trees = [ContextTree(depths[trees == k], grams[trees == k], counts[trees == k]) for k in range(size)]
-        self.known = np.unique(grams[depths == DEPTH])
-        self.known_logs = self._walk(self.known)
-
-    def _walk(self, grams: np.ndarray) -> np.ndarray:
-        return np.stack([tree.log10(grams) for tree in self.trees], axis=1)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """For each word and tree, the log10 probability, the space after it included."""
-        grams, starts = word_grams(words)
-        distinct, places = np.unique(grams, return_inverse=True)
-        at = np.searchsorted(self.known, distinct)
-        known = at < len(self.known)
-        known[known] = self.known[at[known]] == distinct[known]
-        logs = np.empty((len(distinct), len(self.trees)))
-        logs[known] = self.known_logs[at[known]]
-        logs[~known] = self._walk(distinct[~known])
-        each = logs[places]
-        each[starts[[word == END for word in words]] + 1] = 0.0
-        return np.add.reduceat(each, starts)
+            _, sums = climb(bit, _leaves(grams, counts, bit)[0], DEPTH, BRANCH_DEPTH)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(len(sums.nodes), bit, dtype=np.int32)),
+                    pa.array(sums.nodes.view(np.int64)),
+                    _lists(np.concatenate((sums.zeros, sums.ones, sums.longer), axis=1)),
+                ],
+                ["bit", "node", "sums"],
+            )
+
+
+def mix_short_contexts(bit: int, sums: Sums) -> State:
+    """The state at each of the nodes that branches hang on."""
+    levels, root = climb(bit, sums, BRANCH_DEPTH - 1, 0)
+    shape = len(root.nodes), sums.zeros.shape[1]
+    return descend(levels, State(np.ones(shape), np.zeros(shape), np.full(shape, 0.5)))
+
+
+def rate_grams(grams: np.ndarray, counts: np.ndarray, short: list[tuple[np.ndarray, State]]) -> np.ndarray:
+    """Log10 probability of each byte after its context, in every tree."""
+    logs = np.zeros(counts.shape)
+    for bit, (nodes, states) in enumerate(short):
+        leaves, at, is_one = _leaves(grams, counts, bit)
+        levels, sums = climb(bit, leaves, DEPTH, BRANCH_DEPTH)
+        places = np.searchsorted(nodes, sums.nodes)
+        one = descend(levels, State(*(rows[places] for rows in states))).best[at]
+        logs += np.log10(np.where(is_one[:, None], one, 1 - one))
+    return logs
+
+
+def _rate_words(words: DataFrame, size: int) -> DataFrame:
+    """``words`` with ``logs``, for each tree the log10 probability, the space after it included."""
+    added = [F.sum(F.col("counts")[k]) for k in range(size)]
+    grams = words.mapInArrow(_count_grams, "gram long, n long, counts array<long>")
+    grams = stage(grams.groupBy("gram").agg(F.sum("n").alias("n"), F.array(*added).alias("counts")), "context-counts")
+    branch = F.shiftright("gram", 8).bitwiseAND((1 << 8 * BRANCH_DEPTH) - 1).cast("int")
+    branches = grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
+
+    summed = branches.mapInArrow(_sum_branches, "bit int, node long, sums array<double>")
+    added = [F.sum(F.col("sums")[k]) for k in range(3 * size)]
+    # At most 256 contexts with 255 nodes each, whatever the corpus.
+    top = summed.groupBy("bit", "node").agg(F.array(*added).alias("sums")).orderBy("bit", "node").toArrow()
+    bits, nodes = (top[name].to_numpy() for name in ("bit", "node"))
+    parts = np.split(_matrix(top["sums"], 3 * size), 3, axis=1)
+    short = []
+    for bit in range(8):
+        own = bits == bit
+        sums = Sums(nodes[own].view(np.uint64), *(part[own] for part in parts))
+        short.append((sums.nodes, mix_short_contexts(bit, sums)))
+    spark = words.sparkSession
+    shared = spark.sparkContext.broadcast(short)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, codes, counts in _whole_branches(batches):
+            logs = _lists(rate_grams(codes, counts, shared.value).astype(np.float32))
+            columns = [table[name].combine_chunks() for name in ("gram", "n")]
+            yield pa.RecordBatch.from_arrays([*columns, logs], ["gram", "n", "logs"])
+
+    rated = stage(branches.mapInArrow(rate, "gram long, n long, logs array<float>"), "context-scores")
+    discard(grams)
+    frequent = _most_frequent(rated, FREQUENT_GRAMS).orderBy("gram").toArrow()
+    known_logs = _matrix(frequent["logs"], size)
+    shared_grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.vstack((known_logs, np.zeros(size)))))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = shared_grams.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            grams, places = word_grams(batch["word"].to_pylist())
+            grams = grams.view(np.int64)
+            at = np.searchsorted(known, grams)
+            rare = np.append(known, -1)[at] != grams
+            at[rare] = len(known)
+            sums = np.add.reduceat(logs[at], np.searchsorted(places, np.arange(batch.num_rows)))
+            ends = np.cumsum([0, *np.bincount(places[rare], minlength=batch.num_rows)])
+            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare]))
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], _lists(sums), left], ["word", "n", "sums", "rare"])
+
+    summed = words.select("word", "n").mapInArrow(add_up, "word binary, n long, sums array<double>, rare array<long>")
+    summed = stage(summed, "word-sums")
+    more = (
+        summed.where("size(rare) > 0")
+        .select("word", "n", "sums", F.explode("rare").alias("gram"))
+        .join(rated.drop("n"), "gram")
+        .groupBy("word", "n", "sums")
+        .agg(F.array(*(F.col("sums")[k] + F.sum(F.col("logs")[k]) for k in range(size))).alias("logs"))
+    )
+    whole = summed.where("size(rare) = 0").select("word", "n", F.col("sums").alias("logs"))
+    scored = stage(whole.union(more.select("word", "n", "logs")), "word-scores")
+    discard(rated)
+    discard(summed)
+    return scored
 
 
 class FrequentWords(dict):
@@ -250,12 +351,6 @@ class FrequentWords(dict):
         return -1
 
 
-def _lists(rows: np.ndarray) -> pa.Array:
-    """The rows of a matrix as lists."""
-    offsets = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()))
-
-
 def _mixed(logs: Column) -> Column:
     """Log10 of the sum of the probabilities whose log10 are given."""
     most = F.array_max(logs)
@@ -291,29 +386,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     ends = words.where(F.col("word") == F.lit(END)).first()
     texts_by_tree = np.array(ends.counts if ends else [0] * size)
 
-    grams = words.where("n > 0").mapInArrow(_count_grams, "tree int, depth int, gram long, n long")
-    grams = grams.groupBy("tree", "depth", "gram").agg(F.sum("n").alias("n"))
-    grams = stage(grams, "context-counts")
-    kept = _most_frequent(grams, TREE_GRAMS).toArrow()
-    discard(grams)
-    trees, depths, codes, counts = (kept[name].to_numpy() for name in ("tree", "depth", "gram", "n"))
-    model = ContextTrees(trees, depths, codes.view(np.uint64), counts, size)
-    shared_model = spark.sparkContext.broadcast(model)
-
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                logs = _lists(shared_model.value.log10(batch["word"].to_pylist()).astype(np.float32))
-                yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], logs], ["word", "n", "logs"])
-
-    rated = stage(words.select("word", "n").mapInArrow(rate, "word binary, n long, logs array<float>"), "word-scores")
+    rated = _rate_words(words, size)
     discard(words)
+    end = rated.where(F.col("word") == F.lit(END)).first()
+    end_logs = np.array(end.logs if end else [0.0] * size)
     frequent = _most_frequent(rated, FREQUENT_WORDS).toArrow().combine_chunks()
     shared_words = spark.sparkContext.broadcast(
         (
             frequent["word"].to_pylist(),
             frequent["n"].to_numpy(),
-            np.array(frequent["logs"].to_pylist(), dtype=np.float64).reshape(-1, size),
+            _matrix(frequent["logs"], size),
         )
     )
 
@@ -357,7 +439,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     )
     whole = sums.join(rare, "row", "left").fillna(0, ["rare_known", "rare_base"])
     shares = (texts_by_tree + 1) / (texts_by_tree.sum() + size)
-    fixed = F.array(*(F.lit(float(x)) for x in np.log10(shares) + model.log10([END])[0]))
+    fixed = F.array(*(F.lit(float(x)) for x in np.log10(shares) + end_logs))
     no_logs = F.array(*(F.lit(0.0) for _ in range(size)))
     both = F.zip_with("logs", F.coalesce("rare_logs", no_logs), lambda x, y: x + y)
     n_tokens, end_count = F.col("words") + 1, int(texts_by_tree.sum())
