@@ -8,16 +8,13 @@ the training data, so all depths count.
 Each of the main languages has a tree of its own, and a text has the mixed
 probability of them all, so its language is learned from its words, not given.
 
-Contexts begin with the word.  In a tree, a word then has the same probability
-wherever it stands, so the corpus is counted once into a vocabulary, and the trees
-are learned from that and applied to it.  Frequent words reach the documents by
-broadcast, in a table of bounded size, and all others by a join.
+Contexts run on across words, so the order of words counts, too.
 
 The trees hold every context of the corpus, so they never lie in one place.  Contexts
 that end on the same two bytes form a branch of their own.  Branches are mixed apart
 from each other, then their sums decide the shares of the few shorter contexts, and
-with these the branches rate their bytes.  Words get the frequent ones of these rates
-by broadcast, too, and all others by a join.
+with these the branches rate their bytes.  Texts get the frequent ones of these rates
+by broadcast, in a table of bounded size, and all others by a join.
 """
 
 from __future__ import annotations
@@ -54,9 +51,12 @@ FREQUENT_WORDS, FREQUENT_GRAMS = 300_000, 500_000
 #: Added to every count in the word probabilities that serve as the base.
 BASE_COUNT = 0.1
 
-#: Stands for the end of a text among the words.
+#: Stands for the end of a text, after its last word.
 END = b"\n"
 
+#: Text whose contexts are counted at once, before they are sent on.
+COUNTED_BYTES = 16 << 20
+
 _COUNTED_AT = 1_000_000
 
 
@@ -72,62 +72,56 @@ def _matrix(lists: pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their counts in training texts; words of other texts count 0."""
-    counts: dict[int, Counter[bytes]] = {}
+    """Words with their counts."""
+    found: Counter[bytes] = Counter()
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        for tree, found in counts.items():
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "word": pa.array(list(found), pa.binary()),
-                    "tree": pa.array(np.full(len(found), tree), pa.int32()),
-                    "n": pa.array(list(found.values()), pa.int64()),
-                }
-            )
-        counts.clear()
+    def flush() -> pa.RecordBatch:
+        columns = [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
+        found.clear()
+        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
-    for batch, texts in text_blocks(batches):
-        for text, tree in zip(texts, batch["tree"].to_pylist(), strict=True):
-            words = lower_words(text)
-            if tree is None:
-                counts.setdefault(0, Counter()).update(dict.fromkeys([*words, END], 0))
-            else:
-                found = counts.setdefault(tree, Counter())
-                found.update(words)
-                found[END] += 1
-        if sum(map(len, counts.values())) > _COUNTED_AT:
-            yield from flush()
-    yield from flush()
-
-
-def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the words with its context, and the place of its word.
-
-    A space ends every word but the end of a text.  The byte is in the lowest eight
-    bits, the one before it in the next; before a word there are only spaces.
+    for _, texts in text_blocks(batches):
+        for text in texts:
+            found.update(lower_words(text))
+        if len(found) > _COUNTED_AT:
+            yield flush()
+    yield flush()
+
+
+def text_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts, given as words, with its context, and where each text begins.
+
+    A space ends every word, and ``END`` the text.  The byte is in the lowest eight
+    bits, the one before it in the next; before a text there are only spaces.
     """
-    flat = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    found, context = flat.copy(), flat
-    space = np.uint64(32)
-    inside = np.ones(len(flat), dtype=bool)
+    before = b" " * DEPTH
+    padded = [before + b" ".join([*words, END]) for words in texts]
+    flat = np.frombuffer(b"".join(padded), dtype=np.uint8).astype(np.uint64)
+    found = flat.copy()
     for back in range(1, DEPTH + 1):
-        context = np.append(space, context[:-1])
-        inside &= context != space
-        found |= np.where(inside, context, space) << np.uint64(8 * back)
-    real = found & np.uint64(0xFFFF) != np.uint64(END[0] << 8 | 32)
-    return found[real], np.repeat(np.arange(len(words)), sizes)[real]
+        found[back:] |= flat[:-back] << np.uint64(8 * back)
+    starts = np.cumsum([0, *map(len, padded[:-1])])
+    inside = np.ones(len(flat), dtype=bool)
+    inside[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+    return found[inside], starts - DEPTH * np.arange(len(texts))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each byte follows each longest context, in every tree."""
-    for batch in batches:
-        if batch.num_rows:
-            grams, places = word_grams(batch["word"].to_pylist())
-            counts = batch["counts"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            grams, at, n = np.unique(grams, return_inverse=True, return_counts=True)
-            sums = _add_up_at(at, counts[places], len(grams)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n), _lists(sums)], ["gram", "n", "counts"])
+    """How often each byte follows each longest context in training texts, for every tree.
+
+    Those of other texts count 0.
+    """
+    for batch, texts in text_blocks(batches, most=COUNTED_BYTES):
+        by_tree: dict[int | None, list[list[bytes]]] = {}
+        for text, tree in zip(texts, batch["tree"].to_pylist(), strict=True):
+            by_tree.setdefault(tree, []).append(lower_words(text))
+        for tree, members in by_tree.items():
+            grams, n = np.unique(text_grams(members)[0], return_counts=True)
+            trees = np.full(len(grams), tree or 0, dtype=np.int32)
+            n = n if tree is not None else np.zeros_like(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams.view(np.int64)), pa.array(trees), pa.array(n)], ["gram", "tree", "n"]
+            )
 
 
 def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
@@ -279,11 +273,11 @@ def rate_grams(grams: np.ndarray, counts: np.ndarray, short: list[tuple[np.ndarr
     return logs
 
 
-def _rate_words(words: DataFrame, size: int) -> DataFrame:
-    """``words`` with ``logs``, for each tree the log10 probability, the space after it included."""
-    added = [F.sum(F.col("counts")[k]) for k in range(size)]
-    grams = words.mapInArrow(_count_grams, "gram long, n long, counts array<long>")
-    grams = stage(grams.groupBy("gram").agg(F.sum("n").alias("n"), F.array(*added).alias("counts")), "context-counts")
+def _rate_contexts(texts: DataFrame, size: int) -> DataFrame:
+    """Every byte with its context in ``texts``, and ``logs``, for each tree its log10 probability."""
+    counted = texts.select("text", "tree").mapInArrow(_count_grams, "gram long, tree int, n long")
+    by_tree = F.array(*(F.sum(F.when(F.col("tree") == k, F.col("n")).otherwise(0)) for k in range(size)))
+    grams = stage(counted.groupBy("gram").agg(F.sum("n").alias("n"), by_tree.alias("counts")), "context-counts")
     branch = F.shiftright("gram", 8).bitwiseAND((1 << 8 * BRANCH_DEPTH) - 1).cast("int")
     branches = grams.withColumn("branch", branch).repartition("branch").sortWithinPartitions("branch")
 
@@ -298,8 +292,7 @@ def _rate_words(words: DataFrame, size: int) -> DataFrame:
         own = bits == bit
         sums = Sums(nodes[own].view(np.uint64), *(part[own] for part in parts))
         short.append((sums.nodes, mix_short_contexts(bit, sums)))
-    spark = words.sparkSession
-    shared = spark.sparkContext.broadcast(short)
+    shared = texts.sparkSession.sparkContext.broadcast(short)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, codes, counts in _whole_branches(batches):
@@ -309,39 +302,7 @@ def _rate_words(words: DataFrame, size: int) -> DataFrame:
 
     rated = stage(branches.mapInArrow(rate, "gram long, n long, logs array<float>"), "context-scores")
     discard(grams)
-    frequent = _most_frequent(rated, FREQUENT_GRAMS).orderBy("gram").toArrow()
-    known_logs = _matrix(frequent["logs"], size)
-    shared_grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.vstack((known_logs, np.zeros(size)))))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs = shared_grams.value
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            grams, places = word_grams(batch["word"].to_pylist())
-            grams = grams.view(np.int64)
-            at = np.searchsorted(known, grams)
-            rare = np.append(known, -1)[at] != grams
-            at[rare] = len(known)
-            sums = np.add.reduceat(logs[at], np.searchsorted(places, np.arange(batch.num_rows)))
-            ends = np.cumsum([0, *np.bincount(places[rare], minlength=batch.num_rows)])
-            left = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare]))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], _lists(sums), left], ["word", "n", "sums", "rare"])
-
-    summed = words.select("word", "n").mapInArrow(add_up, "word binary, n long, sums array<double>, rare array<long>")
-    summed = stage(summed, "word-sums")
-    more = (
-        summed.where("size(rare) > 0")
-        .select("word", "n", "sums", F.explode("rare").alias("gram"))
-        .join(rated.drop("n"), "gram")
-        .groupBy("word", "n", "sums")
-        .agg(F.array(*(F.col("sums")[k] + F.sum(F.col("logs")[k]) for k in range(size))).alias("logs"))
-    )
-    whole = summed.where("size(rare) = 0").select("word", "n", F.col("sums").alias("logs"))
-    scored = stage(whole.union(more.select("word", "n", "logs")), "word-scores")
-    discard(rated)
-    discard(summed)
-    return scored
+    return rated
 
 
 class FrequentWords(dict):
@@ -377,77 +338,93 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         tree = F.when(F.col("lang") == lang, k).otherwise(tree)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.when(learn, tree).alias("tree"))
 
-    counted = texts.select("text", "tree").mapInArrow(_count_words, "word binary, tree int, n long")
-    by_tree = F.array(*(F.sum(F.when(F.col("tree") == k, F.col("n")).otherwise(0)) for k in range(size)))
-    words = stage(counted.groupBy("word").agg(F.sum("n").alias("n"), by_tree.alias("counts")), "word-counts")
-    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    tokens = totals.tokens or 0
-    base = float(np.log10(tokens + BASE_COUNT * (totals.distinct + 1)))
-    ends = words.where(F.col("word") == F.lit(END)).first()
-    texts_by_tree = np.array(ends.counts if ends else [0] * size)
-
-    rated = _rate_words(words, size)
-    discard(words)
-    end = rated.where(F.col("word") == F.lit(END)).first()
-    end_logs = np.array(end.logs if end else [0.0] * size)
-    frequent = _most_frequent(rated, FREQUENT_WORDS).toArrow().combine_chunks()
-    shared_words = spark.sparkContext.broadcast(
-        (
-            frequent["word"].to_pylist(),
-            frequent["n"].to_numpy(),
-            _matrix(frequent["logs"], size),
-        )
-    )
+    learned_texts = texts.where("tree is not null")
+    texts_by_tree = np.zeros(size)
+    for row in learned_texts.groupBy("tree").count().collect():
+        texts_by_tree[row.tree] = row["count"]
+    ends = int(texts_by_tree.sum())
+
+    counted = learned_texts.select("text").mapInArrow(_count_words, "word binary, n long")
+    words = stage(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
+    tokens = (totals.tokens or 0) + ends
+    base = float(np.log10(tokens + BASE_COUNT * (totals.distinct + (ends > 0) + 1)))
+    frequent = _most_frequent(words, FREQUENT_WORDS).toArrow()
+    shared_words = spark.sparkContext.broadcast((frequent["word"].to_pylist(), frequent["n"].to_numpy()))
+
+    rated = _rate_contexts(texts, size)
+    frequent = _most_frequent(rated, FREQUENT_GRAMS).orderBy("gram").toArrow()
+    known_logs = np.vstack((_matrix(frequent["logs"], size), np.zeros(size)))
+    shared_grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.ascontiguousarray(known_logs.T)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, counts, logs = shared_words.value
+        known_words, counts = shared_words.value
         places = FrequentWords(zip(known_words, range(len(known_words)), strict=True))
         bases = np.append(np.log10(counts + BASE_COUNT), 0.0)
-        logs = np.vstack((logs, np.zeros(size)))
+        known_grams, logs = shared_grams.value
         for batch, texts in text_blocks(batches):
-            rows = []
-            for text in texts:
-                words = lower_words(text)
+            rows, split = [], list(map(lower_words, texts))
+            for words in split:
                 at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
                 rare = np.flatnonzero(at < 0).tolist()
-                rows.append((len(words), len(words) - len(rare), bases[at].sum(), logs[at].sum(axis=0), [words[k] for k in rare]))
-            n_words, known, base_sums, log_sums, rare = zip(*rows, strict=True)
+                rows.append((len(words), len(words) - len(rare), bases[at].sum(), [words[k] for k in rare]))
+            n_words, known, base_sums, rare_words = zip(*rows, strict=True)
+
+            grams, starts = text_grams(split)
+            grams = grams.view(np.int64)
+            at = np.searchsorted(known_grams, grams)
+            rare = np.append(known_grams, -1)[at] != grams
+            at[rare] = len(known_grams)
+            sums = np.stack([np.add.reduceat(tree[at], starts) for tree in logs], axis=1)
+            rare = np.flatnonzero(rare)
+            ends = np.searchsorted(rare, np.append(starts, len(grams)))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch["doc_id"],
                     "words": pa.array(n_words),
                     "known": pa.array(known),
                     "base": pa.array(base_sums),
-                    "logs": _lists(np.array(log_sums)),
-                    "rare": pa.array(rare, pa.list_(pa.binary())),
+                    "logs": _lists(sums),
+                    "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
+                    "rare_grams": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare])),
                 }
             )
 
     sums = texts.select("doc_id", "text").mapInArrow(
-        add_up, "doc_id long, words long, known long, base double, logs array<double>, rare array<binary>"
+        add_up,
+        "doc_id long, words long, known long, base double, logs array<double>, "
+        "rare_words array<binary>, rare_grams array<long>",
     )
     sums = stage(sums.withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (
-        sums.select("row", F.explode("rare").alias("word"))
-        .join(rated, "word")
+    count = F.coalesce("n", F.lit(0))
+    more_words = (
+        sums.select("row", F.explode("rare_words").alias("word"))
+        .join(words, "word", "left")
         .groupBy("row")
-        .agg(
-            F.count_if(F.col("n") > 0).alias("rare_known"),
-            F.sum(F.log10(F.col("n") + BASE_COUNT)).alias("rare_base"),
-            F.array(*(F.sum(F.col("logs")[k]) for k in range(size))).alias("rare_logs"),
-        )
+        .agg(F.count("n").alias("more_known"), F.sum(F.log10(count + BASE_COUNT)).alias("more_base"))
+    )
+    more_grams = (
+        sums.select("row", F.explode("rare_grams").alias("gram"))
+        .join(rated, "gram")
+        .groupBy("row")
+        .agg(F.array(*(F.sum(F.col("logs")[k]) for k in range(size))).alias("more_logs"))
+    )
+    whole = (
+        sums.drop("rare_words", "rare_grams")
+        .join(more_words, "row", "left")
+        .join(more_grams, "row", "left")
+        .fillna(0, ["more_known", "more_base"])
     )
-    whole = sums.join(rare, "row", "left").fillna(0, ["rare_known", "rare_base"])
-    shares = (texts_by_tree + 1) / (texts_by_tree.sum() + size)
-    fixed = F.array(*(F.lit(float(x)) for x in np.log10(shares) + end_logs))
+    shares = (texts_by_tree + 1) / (ends + size)
+    fixed = F.array(*(F.lit(float(x)) for x in np.log10(shares)))
     no_logs = F.array(*(F.lit(0.0) for _ in range(size)))
-    both = F.zip_with("logs", F.coalesce("rare_logs", no_logs), lambda x, y: x + y)
-    n_tokens, end_count = F.col("words") + 1, int(texts_by_tree.sum())
+    both = F.zip_with("logs", F.coalesce("more_logs", no_logs), lambda x, y: x + y)
+    n_tokens = F.col("words") + 1
     return whole.select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        (F.col("known") + F.col("rare_known") + int(end_count > 0)).alias("n_known"),
+        (F.col("known") + F.col("more_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_base") + float(np.log10(end_count + BASE_COUNT)) - n_tokens * base).alias("base_score"),
+        (F.col("base") + F.col("more_base") + float(np.log10(ends + BASE_COUNT)) - n_tokens * base).alias("base_score"),
         _mixed(F.zip_with(both, fixed, lambda x, y: x + y)).alias("score"),
     )
