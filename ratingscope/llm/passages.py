@@ -4,9 +4,10 @@ Every 100-byte window that also starts earlier is found, and what such windows
 cover is removed.  Sorting all suffixes to that depth would move every byte a
 hundred times, so the digits of the radix sort are taken where they tell most.
 
-The first digit of a window is its least 32-byte gram, by hash.  Neighbouring
-windows share it, so a run of them is one row, some 35 times fewer than there are
-suffixes.  A first digit that occurs once is settled.  The second digit is the
+The first digit of a window is its least 32-byte gram, by hash, and the leftmost if
+that is there twice.  Neighbouring windows share its place, so a run of them is one
+row, some 35 times fewer than there are suffixes.  Equal windows have it at the same
+distance from their start, so those of one run all differ.  A first digit that occurs once is settled.  The second digit is the
 content of the whole run: equal runs hold equal windows, and all but the earliest
 are repeats.  Where runs share a first digit and then differ, at the edges of a
 passage, a third digit tells whether they agree at all beyond the gram: of the other
@@ -38,12 +39,12 @@ NO_ID = -(1 << 63)
 _ODD = np.uint64(0xD6E8FEB86659FD93)
 _ROWS = "first long, rest long, doc long, start int, n int, kind int"
 
-#: What a row is: windows to sort, the same but repeating among themselves, repeats.
-_SORT, _LOOPS, _REPEAT = 0, 1, 2
+#: What a row is: windows to sort, or repeats.
+_SORT, _REPEAT = 0, 1
 
-#: The lowest bits of ``kind`` say that; above them are short codes of the bytes
+#: The lowest bit of ``kind`` says that; above them are short codes of the bytes
 #: around the gram, to the left and to the right.
-_KIND_BITS, _SIDE_BITS = 2, 14
+_KIND_BITS, _SIDE_BITS = 1, 14
 
 #: Least bytes of a window on one side or the other of its gram.
 SIDE = (WINDOW - GRAM + 1) // 2
@@ -77,28 +78,21 @@ def runs(text: bytes) -> tuple[np.ndarray, ...]:
     """First digit, content, first window, number of windows and kind of each run."""
     codes = grams(text)
     least = _slide(codes, GRAMS, np.minimum)
-    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    # The leftmost least gram is another one if a lesser one comes in, or if it drops out itself.
+    leaves = codes[: len(least) - 1] == least[:-1]
+    starts = np.flatnonzero(np.append(True, leaves | (least[1:] != least[:-1])))
     counts = np.diff(np.append(starts, len(least)))
     ends = window_codes(codes, np.append(starts, starts + counts - 1))
     content = mix(ends[: len(starts)] * _ODD + ends[len(starts) :]) + counts.astype(np.uint64)
 
-    # Windows of one run can only be equal if its least gram is there twice.
-    kinds = np.zeros(len(starts), dtype=np.int32)
+    # Where the run's least gram is: the first such place in its last window.
     edge = np.zeros(GRAMS - 1, dtype=np.uint64)
     places = np.flatnonzero(codes == _slide(np.concatenate((edge, least, edge)), GRAMS, np.maximum))
-    twice = (codes[places[1:]] == codes[places[:-1]]) & (np.diff(places) < GRAMS)
-    if twice.any():
-        marks = np.zeros(len(least) + 1, dtype=np.int64)
-        np.add.at(marks, np.maximum(places[1:][twice] - GRAMS + 1, 0), 1)
-        np.add.at(marks, np.minimum(places[:-1][twice] + 1, len(least)), -1)
-        kinds[np.add.reduceat(np.cumsum(marks)[:-1], starts) > 0] = _LOOPS
-
-
-    # Where the run's least gram is: the first such place in its last window.
     at = np.searchsorted(places, starts + counts - 1)
     while (wrong := codes[places[at]] != least[starts]).any():
         at += wrong
     middle = places[at]
+    kinds = np.full(len(starts), _SORT, dtype=np.int32)
     for side, low in enumerate((middle - SIDE, middle)):
         ends = [codes[np.clip(low + k, 0, len(codes) - 1)] for k in (0, SIDE)]
         code = mix(ends[0] * _ODD + ends[1]) >> np.uint64(64 - _SIDE_BITS)
@@ -117,7 +111,6 @@ def _settle(first, rest, doc, start, n, kind) -> Iterator[pa.RecordBatch]:
     same = np.append(False, (first[1:] == first[:-1]) & (rest[1:] == rest[:-1]))
     heads = np.maximum.accumulate(np.where(same, 0, np.arange(len(same))))
     itself = same & (doc == doc[heads]) & (start == start[heads])  # a row given twice
-    same &= (kind & 3) != _LOOPS
     again, other = np.flatnonzero(same & ~itself), np.flatnonzero(~same)
     again = again[np.lexsort((start[again], doc[again]))]
     d, s, e = doc[again], start[again], start[again] + n[again]
@@ -220,12 +213,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     sorted_runs = (
         sorted_runs.withColumns({"differ": differ(), "later": F.col("earliest") != here})
-        .where((kind != _SORT) | F.col("later") | F.col("differ"))
+        .where((kind == _REPEAT) | F.col("later") | F.col("differ"))
         .withColumns({"left": sides[0], "right": sides[1]})
         .withColumns({"near_left": differ("left"), "near_right": differ("right")})
-        .withColumn("repeat", (kind == _REPEAT) | (F.col("later") & (kind == _SORT)))
+        .withColumn("repeat", (kind == _REPEAT) | F.col("later"))
     )
-    wanted = F.col("repeat") | (kind == _LOOPS) | F.col("near_left") | F.col("near_right")
+    wanted = F.col("repeat") | F.col("near_left") | F.col("near_right")
     settled = stage(sorted_runs.where(wanted).select("doc", "start", "n", "repeat"), "repeated-runs")
     span = F.struct("start", "n")
     asked = settled.where("not repeat").groupBy("doc").agg(F.collect_list(span).alias("asked"))
