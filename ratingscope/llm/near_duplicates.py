@@ -35,8 +35,9 @@ SIMILAR_PERCENT = 75
 
 CHUNKS, CHUNK_SYMBOLS = 8, 4
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-#: Two signatures with at most this many different symbols always meet.
-MOST_DIFFERENT = 2 * CHUNKS - 1
+#: Pairs that met are compared further up to this many different symbols.  Of those with
+#: a similarity of 0.75, about one in 700,000 has more.
+MOST_COMPARED = 20
 
 #: Smallest hashes of a set that are compared before its full set is; 256 estimate a
 #: similarity of 0.75 with a standard error of 0.027, and smaller sets exactly.
@@ -107,7 +108,7 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, SYMBOLS)
             for name in ("symbols", "other_symbols")
         )
-        near = (x != y).sum(axis=1) <= MOST_DIFFERENT
+        near = (x != y).sum(axis=1) <= MOST_COMPARED
         yield batch.select(["doc_id", "other"]).filter(pa.array(near))
 
 
@@ -190,7 +191,7 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
         if low == high:
             others = others[others > i]
         same = symbols[others] == symbols[i]
-        near = same.sum(axis=1) >= SYMBOLS - MOST_DIFFERENT
+        near = same.sum(axis=1) >= SYMBOLS - MOST_COMPARED
         others, same = others[near], same[near].reshape(-1, CHUNKS, CHUNK_SYMBOLS)
         agreed = same.sum(axis=2)
         first = (agreed >= CHUNK_SYMBOLS - 1).argmax(axis=1) == chunk
