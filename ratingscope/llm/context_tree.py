@@ -1,6 +1,6 @@
 """Text probabilities by context-tree weighting, learned from the whole corpus.
 
-A byte is eight binary decisions.  For each of them, every context of up to five
+A byte is eight binary decisions.  For each of them, every context of up to seven
 preceding bytes has a Krichevsky-Trofimov estimate, and a node of the tree mixes its
 own estimate with those of its longer contexts by how well each would have coded
 the training data, so all depths count.
@@ -29,10 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.llm.stages import discard, stage
-from ratingscope.llm.texts import lower_words, text_blocks
+from ratingscope.llm.texts import lower_words, mix, text_blocks
 
 #: Preceding bytes in the longest context.
-DEPTH = 5
+DEPTH = 7
 
 #: Most languages with a tree of their own; all others share one more.
 LANGUAGES = 8
@@ -46,7 +46,7 @@ BRANCH_DEPTH = 2
 GRAMS_AT_ONCE = 100_000
 
 #: Most words, and most contexts with a next byte, that are broadcast; rarer ones are joined.
-FREQUENT_WORDS, FREQUENT_GRAMS = 300_000, 500_000
+FREQUENT_WORDS, FREQUENT_GRAMS = 300_000, 1_000_000
 
 #: Added to every count in the word probabilities that serve as the base.
 BASE_COUNT = 0.1
@@ -58,6 +58,7 @@ END = b"\n"
 COUNTED_BYTES = 16 << 20
 
 _COUNTED_AT = 1_000_000
+_SLOT_BITS = 23
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -305,6 +306,27 @@ def _rate_contexts(texts: DataFrame, size: int) -> DataFrame:
     return rated
 
 
+class FrequentGrams:
+    """Places of the frequent grams, given from the rarest; any other is at ``len(grams)``.
+
+    Where two fall on one slot, the more frequent one has it, and the other counts as rare.
+    """
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = np.append(grams, np.uint64(0))
+        self.slots = np.full(1 << _SLOT_BITS, len(grams), dtype=np.int32)
+        self.slots[self._slot(grams)] = np.arange(len(grams), dtype=np.int32)
+
+    @staticmethod
+    def _slot(grams: np.ndarray) -> np.ndarray:
+        return mix(grams) >> np.uint64(64 - _SLOT_BITS)
+
+    def places(self, grams: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(grams)]
+        at[self.grams[at] != grams] = len(self.grams) - 1
+        return at
+
+
 class FrequentWords(dict):
     """Places of the frequent words; any other word is at -1."""
 
@@ -353,15 +375,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     shared_words = spark.sparkContext.broadcast((frequent["word"].to_pylist(), frequent["n"].to_numpy()))
 
     rated = _rate_contexts(texts, size)
-    frequent = _most_frequent(rated, FREQUENT_GRAMS).orderBy("gram").toArrow()
-    known_logs = np.vstack((_matrix(frequent["logs"], size), np.zeros(size)))
-    shared_grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy(), np.ascontiguousarray(known_logs.T)))
+    frequent = _most_frequent(rated, FREQUENT_GRAMS).orderBy("n", "gram").toArrow()
+    known_logs = frequent["logs"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+    known_logs = np.append(known_logs.T, np.zeros((size, 1), dtype=np.float32), axis=1)
+    shared_grams = spark.sparkContext.broadcast((frequent["gram"].to_numpy().view(np.uint64), known_logs))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, counts = shared_words.value
         places = FrequentWords(zip(known_words, range(len(known_words)), strict=True))
         bases = np.append(np.log10(counts + BASE_COUNT), 0.0)
         known_grams, logs = shared_grams.value
+        frequent = FrequentGrams(known_grams)
         for batch, texts in text_blocks(batches):
             rows, split = [], list(map(lower_words, texts))
             for words in split:
@@ -371,12 +395,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             n_words, known, base_sums, rare_words = zip(*rows, strict=True)
 
             grams, starts = text_grams(split)
-            grams = grams.view(np.int64)
-            at = np.searchsorted(known_grams, grams)
-            rare = np.append(known_grams, -1)[at] != grams
-            at[rare] = len(known_grams)
-            sums = np.stack([np.add.reduceat(tree[at], starts) for tree in logs], axis=1)
-            rare = np.flatnonzero(rare)
+            at = frequent.places(grams)
+            sums = np.stack([np.add.reduceat(tree[at], starts, dtype=np.float64) for tree in logs], axis=1)
+            rare = np.flatnonzero(at == len(known_grams))
             ends = np.searchsorted(rare, np.append(starts, len(grams)))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -386,7 +407,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
                     "base": pa.array(base_sums),
                     "logs": _lists(sums),
                     "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
-                    "rare_grams": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare])),
+                    "rare_grams": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams[rare].view(np.int64))),
                 }
             )
 
