@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.llm import (
+    benchmark_passages,
     context_tree,
     exact_duplicates,
     languages,
@@ -17,6 +18,8 @@ from ratingscope.llm import (
     pieces,
     quality,
     secrets,
+    spelling,
+    token_alignment,
     vectors,
 )
 
@@ -99,3 +102,33 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds a candidate for a credential, and how likely it is one."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "start", "length", F.sha2("value", 256).alias("value_sha256"), "score", "is_secret")
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and of which items."""
+    docs, items = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = benchmark_passages.find_benchmark_passages(docs, items)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document."""
+    docs = _table(spark, tables_dir, "documents")
+    files = _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    counts = token_alignment.count_links(docs, *files)
+    aligned = token_alignment.align_texts(docs, *files, counts)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return token_alignment.add_rare_links(aligned, counts)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repeated long word of the documents with its usual form."""
+    return spelling.group_spelling_variants(spelling.count_words(_table(spark, tables_dir, "documents")))
