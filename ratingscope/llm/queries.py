@@ -121,12 +121,11 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two vocabularies lie over each other in every document."""
     docs = _table(spark, tables_dir, "documents")
-    files = _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
-    counts = token_alignment.count_links(docs, *files)
-    aligned = token_alignment.align_texts(docs, *files, counts)
+    aligned = token_alignment.align_texts(
+        docs, _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    )
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
-    return token_alignment.add_rare_links(aligned, counts)
+    return token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
 
 
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,10 @@ from ratingscope.llm.stages import stage
 from ratingscope.llm.texts import text_blocks
 
 #: Links of the words that a Python worker remembers before it starts anew.
-REMEMBERED_LINKS = 3_000_000
+REMEMBERED_LINKS = 2_000_000
 
-#: Different links that a task counts before it passes them on.
-HELD_LINKS = 1_000_000
+#: Text that is aligned at once.
+BLOCK_BYTES = 1 << 20
 
 #: Most linked ids whose counts are broadcast; the counts of all others are joined.
 BROADCAST_LINKS = 1_000_000
@@ -101,94 +102,118 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Words(dict):
-    """The place of each known word in the arrays that hold its alignment."""
+    """The place of each known word in the arrays that hold its alignment.
+
+    A key without a space is a word from between two spaces.  If it begins or ends with
+    other white space, the vocabularies may cut elsewhere, and its place is -1.  A key
+    that starts with a space is a stretch of text that both are known to cut off.
+    """
 
     def __init__(self, vocabularies: Vocabularies) -> None:
         super().__init__()
         self.vocabularies = vocabularies
+        self.texts_by_end = [[f"{k}{end}" for end in ",|;" for k in range(len(ids))]
+                             for ids in (vocabularies.a_bytes, vocabularies.b_bytes)]
         self.forget()
 
     def forget(self) -> None:
         """Start anew, so that memory stays bounded; frequent words come back soon."""
         self.clear()
         self.new: list[str] = []
-        self.groups: list[str | None] = []
+        self.groups: list[str] = []
         #: For each word: A tokens, B tokens, groups and links.
         self.sizes = np.zeros((0, 4), dtype=np.int64)
-        self.links = np.zeros(0, dtype=np.int64)
         self.starts = np.zeros(0, dtype=np.int64)
+        #: The number of each link of each word, and the links by their numbers.
+        self.links = np.zeros(0, dtype=np.int64)
+        self.numbers: dict[int, int] = {}
 
     def __missing__(self, word: str) -> int:
-        place = self[word] = len(self)
-        self.new.append(word)
+        stretch = word[:1] == " "
+        if not stretch and (not word or word[0].isspace() or word[-1].isspace()):
+            place = -1
+        else:
+            place = len(self.groups) + len(self.new)
+            self.new.append(word if stretch else " " + word)
+        self[word] = place
         return place
 
+    def places(self, text: str) -> list[int]:
+        """The places of all words of a text, which :meth:`align_new` fills if they are new."""
+        places = list(map(self.__getitem__, text.split(" ")))
+        if -1 in places:
+            places = [self[" " + stretch] for stretch in _BETWEEN_WORDS.split(text)]
+        return places
+
     def align_new(self) -> None:
         """Align all words met since the last call, as one long row of bytes."""
         if not self.new:
             return
         known, size = self.vocabularies, len(self.new)
-        a = [x.ids for x in known.a.encode_batch([" " + w for w in self.new], add_special_tokens=False)]
-        b = known.b.encode(self.new, num_threads=1)
-        for k, word in enumerate(self.new):
-            wanted = b" " + word.encode()
-            if b"".join([known.a_bytes[x] for x in a[k]]) != wanted or b"".join([known.b_bytes[x] for x in b[k]]) != wanted:
-                a[k], b[k] = [], []
+        a = [x.ids for x in known.a.encode_batch_fast(self.new, add_special_tokens=False)]
+        b = known.b.encode([word[1:] for word in self.new], num_threads=1)
+        whole = "".join(self.new).encode()
+        if any(
+            b"".join(map(spelling.__getitem__, chain.from_iterable(ids))) != whole
+            for ids, spelling in ((a, known.a_bytes), (b, known.b_bytes))
+        ):
+            for k, word in enumerate(self.new):
+                spelled = {b"".join([known.a_bytes[x] for x in a[k]]), b"".join([known.b_bytes[x] for x in b[k]])}
+                if spelled != {word.encode()}:
+                    a[k], b[k] = [], []
         self.new = []
-        n_a, n_b = (np.array([len(ids) for ids in side], dtype=np.int64) for side in (a, b))
-        a_ids, b_ids = (np.array([x for ids in side for x in ids], dtype=np.int64) for side in (a, b))
-        n_groups = n_links = np.zeros(size, dtype=np.int64)
-        links, texts = np.zeros(0, dtype=np.int64), []
-        if len(a_ids):
-            a_groups, b_groups, a_places, b_places = coalesce(
-                np.cumsum(known.a_sizes[a_ids]), np.cumsum(known.b_sizes[b_ids])
-            )
-            links = (a_ids[a_places] << 32) | b_ids[b_places]
-            a_word, b_word = np.repeat(np.arange(size), n_a), np.repeat(np.arange(size), n_b)
-            n_links = np.bincount(a_word[a_places], minlength=size)
-            first_of_group = np.flatnonzero(np.diff(a_groups, prepend=-1))
-            n_groups = np.bincount(a_word[first_of_group], minlength=size)
-            b_first = np.flatnonzero(np.diff(b_groups, prepend=-1)).tolist()
-            a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-            a_cuts, b_cuts = [*first_of_group.tolist(), len(a_text)], [*b_first, len(b_text)]
-            texts = [
-                f"{','.join(a_text[a_cuts[k] : a_cuts[k + 1]])}|{','.join(b_text[b_cuts[k] : b_cuts[k + 1]])}"
-                for k in range(len(first_of_group))
-            ]
-        cuts = np.append(0, np.cumsum(n_groups)).tolist()
-        self.groups += [";".join(texts[i:j]) if j > i else None for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+        n_a, n_b = (np.fromiter(map(len, side), np.int64, size) for side in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(side), np.int64) for side in (a, b))
+        a_groups, b_groups, a_places, b_places = coalesce(
+            np.cumsum(known.a_sizes[a_ids]), np.cumsum(known.b_sizes[b_ids])
+        )
+        a_word = np.repeat(np.arange(size), n_a)
+        n_links = np.bincount(a_word[a_places], minlength=size)
+        n_groups = np.bincount(a_word[np.flatnonzero(np.diff(a_groups, prepend=-1))], minlength=size)
+
+        # All ids in the order they are written in, each with the mark that follows it.
+        order = np.lexsort((np.repeat([0, 1], [len(a_ids), len(b_ids)]), np.concatenate([a_groups, b_groups])))
+        a_end = np.diff(a_groups, append=-1) != 0
+        b_end = 2 * (np.diff(b_groups, append=-1) != 0)
+        written = [self.texts_by_end[0][k] for k in (a_ids + a_end * len(known.a_bytes)).tolist()]
+        written += [self.texts_by_end[1][k] for k in (b_ids + b_end * len(known.b_bytes)).tolist()]
+        written = [written[k] for k in order.tolist()]
+        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        self.groups += ["".join(written[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
+        links, which = np.unique((a_ids[a_places] << 32) | b_ids[b_places], return_inverse=True)
+        numbers = [self.numbers.setdefault(link, len(self.numbers)) for link in links.tolist()]
         self.starts = np.append(self.starts, len(self.links) + np.cumsum(n_links) - n_links)
-        self.links = np.append(self.links, links)
+        self.links = np.append(self.links, np.array(numbers, dtype=np.int64)[which])
         self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links], axis=1)])
 
 
 class Block:
-    """The alignments of a few texts: their words one after the other, and whose they are."""
+    """The alignments of a few texts: sizes, groups and links."""
 
     def __init__(self, words: Words, texts: list[bytes | None]) -> None:
-        if len(words.links) > REMEMBERED_LINKS:
-            words.forget()
-        rows = [list(map(words.__getitem__, _BETWEEN_WORDS.split(t.decode()))) if t else [] for t in texts]
+        rows = [words.places(text.decode()) if text else [] for text in texts]
         words.align_new()
-        self.groups: list[str] = []
-        for k, row in enumerate(rows):
-            groups = [words.groups[place] for place in row]
-            if None in groups:  # the vocabularies do not spell this text as it is
-                rows[k] = groups = []
-            self.groups.append(";".join(groups))
-        lengths = np.array([len(row) for row in rows], dtype=np.int64)
-        places = np.array([place for row in rows for place in row], dtype=np.int64)
+        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+        places = np.fromiter(chain.from_iterable(rows), np.int64, lengths.sum())
+        ends = np.cumsum(lengths)
+        misspelled = np.append(0, np.cumsum(words.sizes[places, 0] == 0))
+        for k in np.flatnonzero(misspelled[ends] > misspelled[ends - lengths]).tolist():
+            rows[k] = []
+        if misspelled[-1]:
+            lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+            places = np.fromiter(chain.from_iterable(rows), np.int64, lengths.sum())
+            ends = np.cumsum(lengths)
+        self.groups = ["".join([words.groups[place] for place in row])[:-1] for row in rows]
         sums = np.zeros((len(places) + 1, 4), dtype=np.int64)
         np.cumsum(words.sizes[places], axis=0, out=sums[1:])
-        ends = np.cumsum(lengths)
         #: For each text: A tokens, B tokens, groups and links.
         self.sizes = sums[ends] - sums[ends - lengths]
         links = words.links[_ranges(words.starts[places], words.sizes[places, 3])]
-        #: The different links of all texts, and for each text and link how often they go together.
-        self.links, which = np.unique(links, return_inverse=True)
         texts_of_links = np.repeat(np.arange(len(rows)), self.sizes[:, 3])
-        both, self.times = np.unique(texts_of_links * max(len(self.links), 1) + which, return_counts=True)
-        self.text, self.link = np.divmod(both, max(len(self.links), 1))
+        #: Each text's different links by their numbers, and how often the text has them.
+        both, self.times = np.unique(texts_of_links << 40 | links, return_counts=True)
+        self.text, self.link = both >> 40, both & ((1 << 40) - 1)
 
 
 @lru_cache(maxsize=1)
@@ -197,139 +222,88 @@ def _vocabularies(byte_level: str, pieces: bytes) -> Vocabularies:
     return Vocabularies(byte_level, pieces)
 
 
-def _read(byte_level_file: str, pieces_file: str) -> tuple[str, bytes]:
-    with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
-        return a.read(), b.read()
-
-
-def _added_up(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The different links in order, each with the sum of its counts."""
-    unique, which = np.unique(np.concatenate(links), return_inverse=True)
-    total = np.zeros(len(unique), dtype=np.int64)
-    np.add.at(total, which, np.concatenate(counts))
-    return unique, total
-
-
-def count_links(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
-    """In how many texts each pair of ids is linked: link, n_texts and is_best.
-
-    ``link`` holds the id of the byte-level vocabulary in its upper 32 bits and that of
-    the piece vocabulary in the lower ones.  ``is_best`` marks the links with the highest
-    count of their byte-level id, ties included.  Reads ``text``; a repeated row counts
-    again.
-    """
-    files = _read(byte_level_file, pieces_file)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _vocabularies(*files).words
-        links, counts, held = [], [], 0
-        for _, texts in text_blocks(batches):
-            block = Block(words, texts)
-            links.append(block.links)
-            counts.append(np.bincount(block.link, minlength=len(block.links)))
-            held += len(block.links)
-            if held > HELD_LINKS:
-                link, count = _added_up(links, counts)
-                links, counts, held = [link], [count], len(link)
-                if held > HELD_LINKS // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(count)], ["link", "n_texts"])
-                    links, counts, held = [], [], 0
-        if links:
-            link, count = _added_up(links, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(count)], ["link", "n_texts"])
-
-    found = docs.select("text").mapInArrow(run, "link long, n_texts long")
-    counts = stage(found.groupBy("link").agg(F.sum("n_texts").alias("n_texts")), "link-counts")
-    a_id = F.shiftright("link", 32)
-    # One row for each id of the vocabulary at most.
-    best = counts.groupBy(a_id.alias("a_id")).agg(F.max("n_texts").alias("most"))
-    return counts.join(F.broadcast(best), a_id == F.col("a_id")).select(
-        "link", "n_texts", (F.col("n_texts") == F.col("most")).alias("is_best")
-    )
-
-
-def _most_frequent(counts: DataFrame, most: int) -> pa.Table:
-    """All links from some count on, ``most`` at the utmost, in order of the link."""
-    step = F.floor(F.log2("n_texts") * 8)
-    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
-    total, least = 0, None
-    for row in steps:
-        total += row["count"]
-        if total > most:
-            break
-        least = row["step"]
-    kept = counts.where(step >= least) if least is not None else counts.limit(0)
-    return kept.toArrow().sort_by("link")
-
-
-def align_texts(
-    docs: DataFrame, byte_level_file: str, pieces_file: str, counts: DataFrame, most: int = BROADCAST_LINKS
-) -> DataFrame:
-    """The token groups of every whole text, and how common its links are.
+def align_texts(docs: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
+    """The token groups of every whole text, and its links.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  The byte-level vocabulary
     reads the text after a space, as the other one does by itself.  Returns one row per
     row: doc_id, n_a and n_b (tokens of either), n_groups, n_links, ``groups`` as
-    ``a1,a2|b1;a3|b2,b3``, n_best (links marked as best in ``counts``) and count_sum (over
-    all links).  Texts that are null, empty, or that either vocabulary spells otherwise
-    have no tokens.
-
-    The ``most`` most frequent links are counted here.  All others are left in
-    ``rare_links`` for :func:`add_rare_links`, so drop first what is not needed.
+    ``a1,a2|b1;a3|b2,b3``, and ``links``, each different link with how often the text has
+    it.  A link holds the id of the byte-level vocabulary in its upper 32 bits and that of
+    the other in the lower ones.  Texts that are null, empty, or that either vocabulary
+    spells otherwise have no tokens.
     """
-    files = _read(byte_level_file, pieces_file)
-    table = _most_frequent(counts, most)
-    columns = [table.column(k).to_numpy() for k in ("link", "n_texts", "is_best")]
-    shared = docs.sparkSession.sparkContext.broadcast(columns)
+    with open(byte_level_file, encoding="utf-8") as a, open(pieces_file, "rb") as b:
+        files = a.read(), b.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _vocabularies(*files).words
-        known, n_texts, is_best = shared.value
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, most=BLOCK_BYTES):
+            if len(words.links) > REMEMBERED_LINKS:
+                words.forget()
             block = Block(words, texts)
-            place = np.searchsorted(known, block.links)
-            found = place < len(known)
-            found[found] = known[place[found]] == block.links[found]
-            count, best = (np.zeros(len(found), dtype=np.int64) for _ in range(2))
-            count[found], best[found] = n_texts[place[found]], is_best[place[found]]
+            links = np.fromiter(words.numbers, np.int64, len(words.numbers))[block.link]
+            items = pa.StructArray.from_arrays([pa.array(links), pa.array(block.times)], ["link", "times"])
             ends = np.searchsorted(block.text, np.arange(len(texts) + 1))
-            sums = [
-                np.diff(np.append(0, np.cumsum(values[block.link] * block.times))[ends]) for values in (best, count)
-            ]
-            rare = ~found[block.link]
-            offsets = np.append(0, np.cumsum(rare))[ends]
-            items = pa.StructArray.from_arrays(
-                [pa.array(block.links[block.link[rare]]), pa.array(block.times[rare])], ["link", "times"]
-            )
             columns = {
                 "doc_id": batch["doc_id"],
                 **{name: pa.array(block.sizes[:, k]) for k, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))},
                 "groups": pa.array(block.groups, pa.string()),
-                "n_best": pa.array(sums[0]),
-                "count_sum": pa.array(sums[1]),
-                "rare_links": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items),
+                "links": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), items),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run,
-        "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long,"
-        " count_sum long, rare_links array<struct<link: long, times: long>>",
+        "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string,"
+        " links array<struct<link: long, times: long>>",
+    )
+
+
+def _count_links(links: DataFrame) -> DataFrame:
+    """In how many texts each link occurs, and whether its byte-level id has none more common."""
+    counts = stage(links.groupBy("link").agg(F.count("*").alias("n_texts")), "link-counts")
+    a_id = F.shiftright("link", 32)
+    # One row for each id of the vocabulary at most.
+    best = counts.groupBy(a_id.alias("a_id")).agg(F.max("n_texts").alias("most"))
+    return counts.join(F.broadcast(best), a_id == F.col("a_id")).select(
+        "link", "n_texts", (F.col("n_texts") == F.col("most")).cast("long").alias("is_best")
     )
 
 
-def add_rare_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with the links in ``rare_links`` counted too; keeps all other columns."""
+def _least_broadcast_count(counts: DataFrame, most: int) -> int:
+    """The least count from which on there are ``most`` links at the utmost."""
+    step = F.floor(F.log2("n_texts") * 8).alias("step")
+    total, least = 0, None
+    for row in counts.groupBy(step).agg(F.count("*").alias("links"), F.min("n_texts").alias("least")).sort(
+        F.desc("step")
+    ).collect():
+        total += row["links"]
+        if total > most:
+            break
+        least = row["least"]
+    return (1 << 62) if least is None else least
+
+
+def rate_links(aligned: DataFrame, most: int = BROADCAST_LINKS) -> DataFrame:
+    """``aligned`` with n_best and count_sum in place of ``links``.
+
+    A link counts as often as it has texts in the whole table.  ``count_sum`` adds that up
+    over all links of a text; ``n_best`` is how many of them are the most common one of
+    their byte-level id, ties included.  Other columns stay; the table is stored on the
+    way, so drop first what is not needed.  The counts of the ``most`` most frequent links
+    are broadcast, those of all others joined.
+    """
     rows = stage(aligned.withColumn("row_code", F.monotonically_increasing_id()), "aligned")
-    rare = rows.select("row_code", F.inline("rare_links")).join(counts, "link")
-    rare = rare.groupBy("row_code").agg(
-        F.sum(F.col("is_best").cast("long") * F.col("times")).alias("more_best"),
-        F.sum(F.col("n_texts") * F.col("times")).alias("more_count"),
+    links = rows.select("row_code", F.inline("links"))
+    counts = _count_links(links)
+    least = _least_broadcast_count(counts, most)
+    frequent, rare = F.broadcast(counts.where(F.col("n_texts") >= least)), counts.where(F.col("n_texts") < least)
+    rated = links.join(frequent, "link")
+    if not rare.isEmpty():
+        rated = rated.unionByName(links.join(frequent, "link", "left_anti").join(rare, "link"))
+    sums = rated.groupBy("row_code").agg(
+        F.sum(F.col("is_best") * F.col("times")).alias("n_best"),
+        F.sum(F.col("n_texts") * F.col("times")).alias("count_sum"),
     )
-    whole = rows.drop("rare_links").join(rare, "row_code", "left")
-    return whole.withColumns(
-        {
-            "n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)),
-            "count_sum": F.col("count_sum") + F.coalesce("more_count", F.lit(0)),
-        }
-    ).drop("row_code", "more_best", "more_count")
+    return rows.drop("links").join(sums, "row_code", "left").drop("row_code").fillna(0, ["n_best", "count_sum"])

@@ -160,30 +160,29 @@ def _alignment(texts):
 
 @pytest.mark.parametrize("most", [10_000, 40, 0])
 def test_alignment_equals_a_comparison_of_all_tokens(spark, benchmark, most):
-    """Also where only some links are counted by broadcast, or none."""
+    """Also where the counts of only some links are broadcast, or of none."""
     texts = ODD_TEXTS + [t for t in benchmark[0] if t is None or len(t) < 400]
-    docs, files = _docs(spark, texts).repartition(3), [_tokenizer(name) for name in FILES]
-    counts = token_alignment.count_links(docs, *files)
-    aligned = token_alignment.align_texts(docs, *files, counts, most)
-    rows = {r.doc_id: r for r in token_alignment.add_rare_links(aligned, counts).collect()}
+    aligned = token_alignment.align_texts(_docs(spark, texts).repartition(3), *map(_tokenizer, FILES))
+    rows = {r.doc_id: r for r in token_alignment.rate_links(aligned, most).collect()}
     columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
     for k, wanted in enumerate(_alignment(texts)):
         assert tuple(rows[k][c] for c in columns) == wanted, texts[k]
 
 
 def test_alignment_of_an_empty_table(spark):
-    docs, files = _docs(spark, []), [_tokenizer(name) for name in FILES]
-    counts = token_alignment.count_links(docs, *files)
-    assert token_alignment.add_rare_links(token_alignment.align_texts(docs, *files, counts), counts).count() == 0
+    aligned = token_alignment.align_texts(_docs(spark, []), *map(_tokenizer, FILES))
+    assert token_alignment.rate_links(aligned).count() == 0
 
 
-def test_forgotten_words_are_aligned_again(monkeypatch):
+def test_forgotten_words_are_aligned_again(benchmark):
+    texts = [text for text in benchmark[0] if text]
     with open(_tokenizer(FILES[1]), "rb") as pieces, open(_tokenizer(FILES[0]), encoding="utf-8") as byte_level:
         words = token_alignment.Vocabularies(byte_level.read(), pieces.read()).words
-    first = token_alignment.Block(words, [b"some words here", b"words"])
-    monkeypatch.setattr(token_alignment, "REMEMBERED_LINKS", 0)
-    again = token_alignment.Block(words, [b"some words here", b"words"])
-    assert first.groups == again.groups and (first.sizes == again.sizes).all() and len(words) == 3
+    whole = token_alignment.Block(words, [text.encode() for text in texts])
+    for k, text in enumerate(texts):
+        words.forget()
+        part = token_alignment.Block(words, [text.encode()])
+        assert part.groups == [whole.groups[k]] and (part.sizes[0] == whole.sizes[k]).all()
 
 
 # Spelling variants.
