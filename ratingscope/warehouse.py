@@ -18,9 +18,11 @@ from ratingscope.operators.joins import join_broadcast_semi, join_one_per_key
 from ratingscope.operators.ranking import sort_by_key, top_k
 from ratingscope.operators.sets import union_tagged
 from ratingscope.plans import (
+    adjusted,
     approx,
     categories,
     geography,
+    history,
     landing,
     location,
     pairs,
@@ -275,6 +277,16 @@ def top_rated_after_merge(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return summaries.top_rated_after_merge(merged, k)
 
 
+def business_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews and mean stars of each business as known at each month's end."""
+    return history.business_rating_history(_review(spark, tables_dir), tables.review_lines(spark, tables_dir))
+
+
+def business_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each business's address and categories, and when it held."""
+    return history.business_version_history(_business(spark, tables_dir), tables.business_lines(spark, tables_dir))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -554,3 +566,8 @@ def co_reviewed_business_pairs(spark: SparkSession, tables_dir: str,
 def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review row with stars predicted from the other ratings."""
     return prediction.review_star_prediction(_review(spark, tables_dir))
+
+
+def adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stars of each business, plain and freed from its reviewers' leniency."""
+    return adjusted.adjusted_business_ratings(_review(spark, tables_dir))
