@@ -6,9 +6,10 @@ restarted at any point without losing or repeating a line:
 
 * row outputs (typed reviews, quarantine, reviews at a location) use the file
   sink, whose commit log makes each batch appear exactly once;
-* rolling summaries keep their totals in the state store and republish the
-  whole current result after each batch, replacing the previous one, so a
-  replayed batch rewrites the same result.
+* rolling summaries keep their totals in the state store and publish the whole
+  current result after each batch as a new version of a
+  :class:`~ratingscope.sources.published.PublishedTable`, so readers always find
+  a whole one and a replayed batch changes nothing.
 
 Validation is the same as the batch loader's (:mod:`ratingscope.plans.landing`).
 """
@@ -27,6 +28,7 @@ from ratingscope.operators.ranking import top_k
 from ratingscope.plans.landing import load_review_files, review_line_checks, review_line_quarantine
 from ratingscope.plans.reports import location_business_ids
 from ratingscope.schemas import LANDED_LINE
+from ratingscope.sources.published import PublishedTable
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -65,7 +67,8 @@ class Trigger:
         return writer.trigger(processingTime=self.processing_time or "1 minute")
 
 
-def _append_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+def append_files(df: DataFrame, path: str, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    """Append the rows of a stream to a parquet table, each exactly once."""
     writer = df.writeStream.format("parquet").outputMode("append").option(
         "checkpointLocation", checkpoint
     )
@@ -81,8 +84,8 @@ def start_review_load(lines: DataFrame, typed_path: str, quarantine_path: str,
     """
     trigger = trigger or Trigger()
     return [
-        _append_files(load_review_files(lines), typed_path, f"{checkpoint_root}/typed", trigger),
-        _append_files(review_line_quarantine(lines).select("line_id", "source_file", "line_no",
+        append_files(load_review_files(lines), typed_path, f"{checkpoint_root}/typed", trigger),
+        append_files(review_line_quarantine(lines).select("line_id", "source_file", "line_no",
                                                            "line", "reason"),
                       quarantine_path, f"{checkpoint_root}/quarantine", trigger),
     ]
@@ -92,7 +95,7 @@ def start_review_quarantine(lines: DataFrame, quarantine_path: str, checkpoint:
                             trigger: Trigger | None = None) -> StreamingQuery:
     """Append invalid lines with the first reason they fail to a quarantine table."""
     rejected = review_line_quarantine(lines).select("line_id", "line", "reason")
-    return _append_files(rejected, quarantine_path, checkpoint, trigger or Trigger())
+    return append_files(rejected, quarantine_path, checkpoint, trigger or Trigger())
 
 
 def start_reviews_in_location(lines: DataFrame, business: DataFrame, term: str, path: str,
@@ -107,14 +110,16 @@ def start_reviews_in_location(lines: DataFrame, business: DataFrame, term: str,
     matched = valid.join(ids, "business_id", "left_semi").select(
         "line_id", "user_id", "stars", "landed_at"
     )
-    return _append_files(matched, path, checkpoint, trigger or Trigger())
+    return append_files(matched, path, checkpoint, trigger or Trigger())
 
 
 def _publish(result_path: str, shape):
-    """A batch function that overwrites ``result_path`` with ``shape(batch)``."""
+    """A batch function that publishes ``shape(batch)`` at ``result_path``."""
+    tables: dict[str, PublishedTable] = {}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        shape(batch).write.mode("overwrite").parquet(result_path)
+        table = tables.setdefault(result_path, PublishedTable(batch.sparkSession, result_path))
+        table.replace(shape(batch))
 
     return publish
 

@@ -21,6 +21,7 @@ from ratingscope.plans import (
     adjusted,
     approx,
     categories,
+    current,
     geography,
     history,
     landing,
@@ -34,6 +35,7 @@ from ratingscope.plans import (
 from ratingscope.session import run_folder
 from ratingscope.sources import tables
 from ratingscope.sources.delimited import parse_business, parse_review, read_lines
+from ratingscope.sources.published import PublishedTable
 from ratingscope.sources.sinks import materialize, write_key_value
 from ratingscope.streaming import landing as streams
 
@@ -287,6 +289,16 @@ def business_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.business_version_history(_business(spark, tables_dir), tables.business_lines(spark, tables_dir))
 
 
+def publish_current_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge both landing feeds, publish the reviews with all details, and read them back."""
+    folder = run_folder(spark, "current-reviews")
+    current.publish_current_reviews(
+        _review(spark, tables_dir), _business(spark, tables_dir), tables.member(spark, tables_dir),
+        tables.review_lines(spark, tables_dir), tables.business_lines(spark, tables_dir), folder,
+    )
+    return PublishedTable(spark, f"{folder}/reviews").read()
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +340,7 @@ def streaming_business_rating_summary(spark: SparkSession, tables_dir: str) -> D
     query = streams.start_business_rating_summary(_lines_stream(spark, tables_dir),
                                                   f"{root}/summary", f"{root}/_checkpoint")
     streams.run_to_completion(query)
-    return spark.read.parquet(f"{root}/summary")
+    return PublishedTable(spark, f"{root}/summary").read()
 
 
 def streaming_top_rated(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -337,7 +349,7 @@ def streaming_top_rated(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     query = streams.start_top_rated(_lines_stream(spark, tables_dir), f"{root}/top",
                                     f"{root}/_checkpoint", k)
     streams.run_to_completion(query)
-    return top_k(spark.read.parquet(f"{root}/top"), "avg_stars", "business_id", k)
+    return top_k(PublishedTable(spark, f"{root}/top").read(), "avg_stars", "business_id", k)
 
 
 def reviews_landed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,7 +358,7 @@ def reviews_landed_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streams.start_reviews_landed_per_day(_lines_stream(spark, tables_dir),
                                                  f"{root}/days", f"{root}/_checkpoint")
     streams.run_to_completion(query)
-    return spark.read.parquet(f"{root}/days")
+    return PublishedTable(spark, f"{root}/days").read()
 
 
 # --- summaries and rankings -------------------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ratingscope.plans import landing
 from ratingscope.plans.reports import location_business_ids
 from ratingscope.sources import tables
+from ratingscope.sources.published import PublishedTable
 from ratingscope.streaming import landing as streams
 from tests.compare import assert_same_rows
 
@@ -87,12 +88,12 @@ def test_stream_jobs_resume_without_loss_or_repeats(spark, sf001, landing_setup)
 
     summary = valid.groupBy("business_id").agg(F.count(F.lit(1)).alias("line_count"),
                                                F.avg("stars").alias("avg_stars"))
-    assert_same_rows(rows(spark.read.parquet(f"{out}/summary")), rows(summary))
+    assert_same_rows(rows(PublishedTable(spark, f"{out}/summary").read()), rows(summary))
     top = summary.orderBy(F.desc("avg_stars"), "business_id").limit(10).select("business_id",
                                                                                 "avg_stars")
-    published = spark.read.parquet(f"{out}/top").orderBy(F.desc("avg_stars"), "business_id")
+    published = PublishedTable(spark, f"{out}/top").read().orderBy(F.desc("avg_stars"), "business_id")
     assert rows(published) == rows(top)
-    assert_same_rows(rows(spark.read.parquet(f"{out}/days")),
+    assert_same_rows(rows(PublishedTable(spark, f"{out}/days").read()),
                      rows(landing.reviews_landed_per_day(lines)))
     expected_loc = valid.join(location_business_ids(business, "Stanford"), "business_id",
                               "left_semi").select("line_id", "user_id", "stars", "landed_at")
