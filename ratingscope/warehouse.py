@@ -29,6 +29,7 @@ from ratingscope.plans import (
     pairs,
     prediction,
     quality,
+    recommendations,
     reports,
     summaries,
 )
@@ -583,3 +584,8 @@ def review_star_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def adjusted_business_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean stars of each business, plain and freed from its reviewers' leniency."""
     return adjusted.adjusted_business_ratings(_review(spark, tables_dir))
+
+
+def business_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` unreviewed businesses that each reviewer would probably rate highest."""
+    return recommendations.business_recommendations(_review(spark, tables_dir), _business(spark, tables_dir), k)
