@@ -6,18 +6,17 @@ pieces sums the weight of all ways to reach each position.  A backward pass then
 draws the pieces from the end, each with its share of that sum, so a segmentation
 comes up in proportion to its weight.
 
-One number between 0 and 1 decides a word: each draw uses its part of the number's
-range and leaves the rest to the next.  A drawn segmentation therefore belongs to an
-interval, and a repeated word only looks up which known interval its number is in.
-The numbers come from a generator seeded with the row's id.
+Both passes go over all words of some texts at once.  Words lie side by side, the
+longest first, so that all characters at one place of their words are neighbours, and a
+step of either pass is array work.  Every draw has its own random number, which follows
+from the row's id, the word's place in the text and the place in the word.
 """
 
 from __future__ import annotations
 
-from array import array
-from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +25,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.texts import text_blocks
+from ratingscope.llm.texts import mix, text_blocks
 
 #: Lower values weigh pieces more alike and so give more varied segmentations.
 SHARPNESS = 2.0
 
-#: Words whose lattices a Python worker remembers.
-REMEMBERED_LATTICES = 200_000
+#: Text whose words are segmented at once.
+BLOCK_BYTES = 1 << 18
 
-#: Characters in one lattice; longer words are cut there.
-LONGEST_WORD = 64
+_SPACE = "▁"
+_ODD = 0x9E3779B97F4A7C15
 
-#: About the inverse of a piece's usual weight for each of its characters.
-CHARACTER_SCALE = 30.0
+#: What stands for a space mark in the text itself, which must stay apart from the spaces.
+_OWN_MARK = 0x110000
 
-_SPACE = "▁"
+
+def piece_weight(rank: float, sharpness: float = SHARPNESS) -> float:
+    """The logarithm of a piece's weight, by its place in the vocabulary's merges."""
+    return -sharpness * float(np.log(rank + 10.0))
 
 
 class Pieces:
@@ -49,100 +51,171 @@ class Pieces:
     def __init__(self, model: bytes, sharpness: float) -> None:
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
-        #: What pieces begin with has no id, so a search knows where to stop.
-        self.weights: dict[str, tuple[int | None, float]] = {}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, dtype=np.int32)
         self.text = [b""] * size
+        found: dict[str, tuple[int, float]] = {}
         for k in range(size):
             piece = vocabulary.id_to_piece(k)
             if vocabulary.is_byte(k):
                 value = int(piece[3:5], 16)
                 self.byte_ids[value], self.text[k] = k, bytes([value])
             elif not (vocabulary.is_control(k) or vocabulary.is_unknown(k)):
-                rank = min(-vocabulary.get_score(k), size)
-                # A factor for each character changes no share, and keeps sums in range.
-                self.weights[piece] = k, (rank + 10.0) ** -sharpness * CHARACTER_SCALE ** len(piece)
+                found[piece] = k, piece_weight(min(-vocabulary.get_score(k), size), sharpness)
                 self.text[k] = piece.replace(_SPACE, " ").encode()
-        for piece in list(self.weights):
-            for end in range(1, len(piece)):
-                self.weights.setdefault(piece[:end], (None, 0.0))
-        self.words: dict[str, Lattice | LongWord] = {}
-
-    def lattice(self, word: str) -> Lattice | LongWord:
-        """The lattice of a word with the space before it."""
-        found = self.words.get(word)
-        if found is None:
-            found = Lattice(_SPACE, word, self) if len(word) <= LONGEST_WORD else LongWord(word, self)
-            if len(self.words) < REMEMBERED_LATTICES:
-                self.words[word] = found
+        #: The weight of a character that is spelled in bytes.
+        self.spelled = piece_weight(size, sharpness)
+        self.longest = max(map(len, found), default=1)
+
+        # All beginnings of pieces, so a search knows where to stop, in an open hash table.
+        beginnings = list(dict.fromkeys(piece[:end] for piece in found for end in range(1, len(piece) + 1)))
+        self.ids = np.array([found.get(x, (-1, 0.0))[0] for x in beginnings], dtype=np.int32)
+        self.weights = np.array([found.get(x, (-1, 0.0))[1] for x in beginnings])
+        self.codes = np.array([self._code(x) for x in beginnings], dtype=np.uint64)
+        self._shift = np.uint64(64 - (4 * len(beginnings)).bit_length())
+        self._table = np.full(1 << (64 - int(self._shift)), -1, dtype=np.int32)
+        for k, slot in enumerate(self._slots(self.codes).tolist()):
+            while self._table[slot] >= 0:
+                slot = (slot + 1) % len(self._table)
+            self._table[slot] = k
+
+    @staticmethod
+    def _code(text: str) -> int:
+        code = 0
+        for k, character in enumerate(text):
+            code += (ord(character) + 1) * pow(_ODD, k + 1, 1 << 64)
+        return code % (1 << 64)
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return ((codes ^ (codes >> np.uint64(29))) * np.uint64(_ODD) >> self._shift).astype(np.int64)
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """The beginning of a piece that each code stands for, or -1."""
+        slots = self._slots(codes)
+        found = self._table[slots]
+        open_ = np.flatnonzero((found >= 0) & (self.codes[found] != codes))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) % len(self._table)
+            found[open_] = self._table[slots[open_]]
+            open_ = open_[(found[open_] >= 0) & (self.codes[found[open_]] != codes[open_])]
         return found
 
 
-class Lattice:
-    """The ways to cut a word, or a part of a long one, into pieces."""
-
-    __slots__ = ("into", "starts", "paths")
-
-    def __init__(self, before: str, word: str, pieces: Pieces) -> None:
-        marked, weights = before + word, pieces.weights
-        if _SPACE in word:  # a space mark of the text itself is spelled in bytes, to stay apart
-            marked = before + word.replace(_SPACE, "\ufffe")
-        size = len(marked)
-        total = [1.0] + [0.0] * size
-        self.into: list[list[tuple[float, int, int | tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            here = total[start]
-            for end in range(start + 1, size + 1):
-                piece = weights.get(marked[start:end])
-                if piece is None:
-                    break
-                if piece[0] is not None:
-                    total[end] += here * piece[1]
-                    self.into[end].append((total[end], start, piece[0]))
-            if not self.into[start + 1]:
-                character = (before + word)[start]
-                spelled = tuple(pieces.byte_ids[b] for b in character.encode())
-                total[start + 1] = here
-                self.into[start + 1].append((here, start, spelled))
-        self.starts: list[float] = []
-        self.paths: list[tuple[float, bytes]] = []
-
-    def draw(self, number: float) -> bytes:
-        """Ids of the segmentation whose interval holds ``number``."""
-        at = bisect_right(self.starts, number) - 1
-        if at >= 0 and number < self.paths[at][0]:
-            return self.paths[at][1]
-        low, width, end, ids = 0.0, 1.0, len(self.into) - 1, []
-        while end:
-            into = self.into[end]
-            total, before = into[-1][0], 0.0
-            target = (number - low) / width * total
-            for reached, start, piece in into:
-                if target < reached or reached == total:
-                    break
-                before = reached
-            low, width = low + width * before / total, width * (reached - before) / total
-            ids.extend(reversed(piece) if isinstance(piece, tuple) else (piece,))
-            end = start
-        path = array("i", reversed(ids)).tobytes()
-        if low <= number < low + width and len(self.starts) < 64:
-            self.starts.insert(at + 1, low)
-            self.paths.insert(at + 1, (low + width, path))
-        return path
-
-
-class LongWord:
-    """A word too long for one lattice, cut into parts that are drawn on their own."""
-
-    __slots__ = ("parts",)
-
-    def __init__(self, word: str, pieces: Pieces) -> None:
-        cuts = range(0, len(word), LONGEST_WORD)
-        self.parts = [Lattice("" if at else _SPACE, word[at : at + LONGEST_WORD], pieces) for at in cuts]
-
-    def draw(self, number: float) -> bytes:
-        numbers = np.random.default_rng(int(number * (1 << 53))).random(len(self.parts)).tolist()
-        return b"".join([part.draw(x) for part, x in zip(self.parts, numbers, strict=True)])
+class Lattices:
+    """The ways to cut each of some words, with the space before it, into pieces."""
+
+    def __init__(self, words: list[str], pieces: Pieces) -> None:
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        order = np.argsort(-sizes, kind="stable")
+        #: Each word's place beside the others, and the characters of each.
+        self.ranks = np.empty(len(words), dtype=np.int64)
+        self.ranks[order] = np.arange(len(words))
+        self.sizes = sizes[order]
+        # How many words have a character at each place, and where the first of them lies.
+        counts = np.cumsum(np.bincount(sizes)[::-1])[::-1][1:]
+        self.columns = np.cumsum(counts) - counts
+
+        text = "".join([_SPACE + words[k] for k in order.tolist()])
+        letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        rank = np.repeat(np.arange(len(words)), self.sizes)
+        at = np.arange(len(letters)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        letters[(letters == ord(_SPACE)) & (at > 0)] = _OWN_MARK
+        where = self.columns[at] + rank
+        characters = np.empty(len(letters), dtype=np.uint64)
+        characters[where] = letters + np.uint64(1)  # from 1 on, so each of them changes a code
+
+        #: By the last character of a piece and its length: its weight, later its share, and its id.
+        self.shares = np.full((len(letters), pieces.longest), -np.inf, dtype=np.float32)
+        self.ids = np.zeros((len(letters), pieces.longest), dtype=np.int32)
+        self._find_pieces(pieces, characters, at, rank)
+        alone = np.flatnonzero(np.isneginf(self.shares[:, 0]))
+        self.shares[alone, 0] = pieces.spelled
+        self.ids[alone, 0] = -characters[alone].astype(np.int64)
+        self._sum_forward(counts)
+
+    def _find_pieces(self, pieces: Pieces, characters: np.ndarray, at: np.ndarray, rank: np.ndarray) -> None:
+        codes, power = np.zeros(len(at), dtype=np.uint64), 1
+        for length in range(pieces.longest):
+            inside = at + length < self.sizes[rank]
+            at, rank, codes = at[inside], rank[inside], codes[inside]
+            end = self.columns[at + length] + rank
+            power = power * _ODD % (1 << 64)
+            codes = codes + characters[end] * np.uint64(power)
+            found = pieces.find(codes)
+            is_piece = found >= 0
+            is_piece[is_piece] = pieces.ids[found[is_piece]] >= 0
+            self.shares[end[is_piece], length] = pieces.weights[found[is_piece]]
+            self.ids[end[is_piece], length] = pieces.ids[found[is_piece]]
+            at, rank, codes = at[found >= 0], rank[found >= 0], codes[found >= 0]
+
+    def _sum_forward(self, counts: np.ndarray) -> None:
+        """Turn weights into running shares of all ways to reach the end of each character."""
+        total = np.zeros(len(self.shares))
+        for at, (start, count) in enumerate(zip(self.columns.tolist(), counts.tolist(), strict=True)):
+            longest = min(at + 1, self.shares.shape[1])
+            ways = self.shares[start : start + count, :longest].astype(np.float64)
+            for length in range(1, min(at, longest) + 1):
+                before = self.columns[at - length]
+                ways[:, length - 1] += total[before : before + count]
+            most = ways.max(axis=1)
+            sums = np.cumsum(np.exp(ways - most[:, None]), axis=1)
+            total[start : start + count] = most + np.log(sums[:, -1])
+            self.shares[start : start + count, :longest] = sums / sums[:, -1:]
+            self.shares[start : start + count, longest:] = 1.0
+
+    def draw(self, words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a segmentation of each word, one after the other, and how many each has.
+
+        An id below 0 is a character to be spelled in bytes: -1 for U+0000, and so on.
+        """
+        rank = self.ranks[words]
+        end, open_ = self.sizes[rank] - 1, np.arange(len(words))
+        sizes, steps = np.zeros(len(words), dtype=np.int64), []
+        while len(open_):
+            position = self.columns[end] + rank
+            number = mix(seeds[open_] + end.astype(np.uint64) * np.uint64(_ODD)) >> np.uint64(40)
+            # Both sides have 24 bits, so a number never reaches the last share.
+            drawn = (number.astype(np.float32) / np.float32(1 << 24))[:, None] < self.shares[position]
+            length = drawn.argmax(axis=1)
+            steps.append((open_, self.ids[position, length]))
+            sizes[open_] += 1
+            end = end - length - 1
+            left = end >= 0
+            end, rank, open_ = end[left], rank[left], open_[left]
+        ids, ends = np.empty(sizes.sum(), dtype=np.int32), np.cumsum(sizes)
+        for step, (places, drawn) in enumerate(steps):
+            ids[ends[places] - 1 - step] = drawn
+        return ids, sizes
+
+
+def _spell(ids: np.ndarray, owners: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with characters in place of pieces spelled in bytes, and whose each id is."""
+    spelled = ids < 0
+    if not spelled.any():
+        return ids, owners
+    characters = [_SPACE.encode() if k == -_OWN_MARK - 1 else chr(-k - 1).encode() for k in ids[spelled].tolist()]
+    sizes = np.ones(len(ids), dtype=np.int64)
+    sizes[spelled] = list(map(len, characters))
+    whole = np.repeat(ids, sizes)
+    whole[np.repeat(spelled, sizes)] = pieces.byte_ids[np.frombuffer(b"".join(characters), dtype=np.uint8)]
+    return whole, np.repeat(owners, sizes)
+
+
+def _segment(texts: list[bytes | None], seeds: list[int], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, one after the other, and how many each has."""
+    places: dict[str, int] = {}
+    rows = []
+    for text in texts:
+        words = [] if text is None else text.decode("utf-8", "replace").split(" ")
+        rows.append([places.setdefault(word, len(places)) for word in words])
+    counts = np.fromiter(map(len, rows), np.int64, len(rows))
+    if not places:
+        return np.zeros(0, dtype=np.int32), counts
+    words = np.fromiter(chain.from_iterable(rows), np.int64, counts.sum())
+    in_text = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+    seeds = mix(np.repeat(np.array(seeds, dtype=np.uint64), counts) + mix(in_text.astype(np.uint64)))
+    ids, sizes = Lattices(list(places), pieces).draw(words, seeds)
+    ids, owners = _spell(ids, np.repeat(np.repeat(np.arange(len(rows)), counts), sizes), pieces)
+    return ids, np.bincount(owners, minlength=len(rows))
 
 
 @lru_cache(maxsize=1)
@@ -160,29 +233,22 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 0, sharpness: fl
     """doc_id and ``ids``, a sampled segmentation of every whole text.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  The same id, text and
-    ``seed`` always give the same ids, wherever the row is.  Characters outside the
-    vocabulary are spelled in bytes.  A null text has null ids, an empty one the
-    space that every text starts with.  ``model_file`` is read on the driver.
+    ``seed`` always give the same ids, wherever the row is, so repeated rows get the
+    same.  Characters outside the vocabulary are spelled in bytes.  A null text has null
+    ids, an empty one the space that every text starts with.  ``model_file`` is read on
+    the driver.
     """
     model = _read(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _pieces(model, sharpness).lattice
-        for batch, texts in text_blocks(batches):
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                if text is None:
-                    rows.append(None)
-                    continue
-                words = text.decode("utf-8", "replace").split(" ")
-                random = np.random.default_rng(xxhash.xxh3_64_intdigest(f"{seed} {doc}"))
-                numbers = random.random(len(words)).tolist()
-                rows.append(b"".join([lattice(w).draw(x) for w, x in zip(words, numbers, strict=True)]))
-            sizes = np.cumsum([0, *(len(row or b"") // 4 for row in rows)])
-            flat = pa.array(np.frombuffer(b"".join(row or b"" for row in rows), dtype=np.int32))
-            missing = pa.array([row is None for row in rows])
-            ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), flat, mask=missing)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
+        pieces = _pieces(model, sharpness)
+        for batch, texts in text_blocks(batches, most=BLOCK_BYTES):
+            seeds = [xxhash.xxh3_64_intdigest(f"{seed} {doc}") for doc in batch["doc_id"].to_pylist()]
+            ids, sizes = _segment(texts, seeds, pieces)
+            missing = pa.array([text is None for text in texts])
+            offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+            rows = pa.ListArray.from_arrays(offsets, pa.array(ids), mask=missing)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], rows], ["doc_id", "ids"])
 
     read = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return read.mapInArrow(run, "doc_id long, ids array<int>")
