@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ from ratingscope.llm.texts import mix, text_blocks
 SHARPNESS = 2.0
 
 #: Text whose words are segmented at once.
-BLOCK_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 19
 
 _SPACE = "▁"
 _ODD = 0x9E3779B97F4A7C15
@@ -200,13 +201,21 @@ def _spell(ids: np.ndarray, owners: np.ndarray, pieces: Pieces) -> tuple[np.ndar
     return whole, np.repeat(owners, sizes)
 
 
+class _Places(dict):
+    """Different words, numbered as they come."""
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        return place
+
+
 def _segment(texts: list[bytes | None], seeds: list[int], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after the other, and how many each has."""
-    places: dict[str, int] = {}
-    rows = []
-    for text in texts:
-        words = [] if text is None else text.decode("utf-8", "replace").split(" ")
-        rows.append([places.setdefault(word, len(places)) for word in words])
+    places = _Places()
+    rows = [
+        [] if text is None else list(map(places.__getitem__, text.decode("utf-8", "replace").split(" ")))
+        for text in texts
+    ]
     counts = np.fromiter(map(len, rows), np.int64, len(rows))
     if not places:
         return np.zeros(0, dtype=np.int32), counts
@@ -264,13 +273,14 @@ def join_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     kept = encoded.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = _pieces(model, SHARPNESS).text
+        spelled = pa.array(_pieces(model, SHARPNESS).text, pa.binary())
         for batch in batches:
-            rows = [
-                None if not row.is_valid else b"".join(map(text.__getitem__, row.values.to_pylist()))[1:]
-                for row in batch["ids"]
-            ]
-            texts = pa.array(rows, pa.binary()).cast(pa.string())
+            ids = batch["ids"]
+            ends = np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy(zero_copy_only=False))
+            parts = pa.ListArray.from_arrays(
+                pa.array(np.append(0, ends), pa.int32()), spelled.take(ids.flatten()), mask=ids.is_null()
+            )
+            texts = pc.utf8_slice_codeunits(pc.binary_join(parts, b"").cast(pa.string()), 1)
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
 
     schema = kept.withColumn("text", F.lit(None).cast("string")).schema
