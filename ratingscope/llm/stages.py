@@ -31,3 +31,10 @@ def discard(stored: DataFrame) -> None:
     spark = stored.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(stored))
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def free_name(name: str, taken: list[str]) -> str:
+    """``name``, with as many underscores after it as keep it apart from the ``taken`` columns."""
+    while name.lower() in {other.lower() for other in taken}:
+        name += "_"
+    return name
