@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingscope.llm import exact_duplicates, near_duplicates, packing, quality, secrets
-from ratingscope.llm.stages import stage
+from ratingscope.llm.stages import free_name, stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,13 +24,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with equal texts, and one row of repeated rows."""
+    code, place = free_name("row_code", docs.columns), free_name("row_place", docs.columns)
     found = exact_duplicates.find_exact_duplicates(docs)
-    kept = found.where("kept").select(F.xxhash64("doc_id", "text_sha256").alias("row_code"))
+    kept = found.where("kept").select(F.xxhash64("doc_id", "text_sha256").alias(code))
     digest = F.sha2(exact_duplicates.normalised(F.col("text")), 256)
-    coded = docs.withColumn("row_code", F.xxhash64(F.col("doc_id").cast("long"), digest))
-    order = Window.partitionBy("row_code").orderBy(F.length("text").desc())
-    rows = coded.join(kept, "row_code", "left_semi").withColumn("row_place", F.row_number().over(order))
-    return rows.where("row_place = 1").select(*docs.columns)
+    coded = docs.withColumn(code, F.xxhash64(F.col("doc_id").cast("long"), digest))
+    order = Window.partitionBy(code).orderBy(F.length("text").desc())
+    rows = coded.join(kept, code, "left_semi").withColumn(place, F.row_number().over(order))
+    return rows.where(F.col(place) == 1).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
