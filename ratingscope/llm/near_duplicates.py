@@ -10,8 +10,8 @@ meets in an index keyed by a chunk with one symbol left out.
 Documents that meet are not paired with each other, as a group of copies would
 give a square of pairs.  Equal sets count as one.  Each is compared with the
 smallest of its bucket, which joins up most groups.  Only what still lies in
-different components of one bucket is then compared pair by pair, on sketches
-inside the tasks.  Every link is confirmed on the full sets.
+different components of one bucket is then compared pair by pair, by signature.
+Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratingscope.llm.components import connected_components
 from ratingscope.llm.stages import discard, stage
 from ratingscope.llm.texts import WordCodes, lower_words, mix, text_blocks, word_windows
-from ratingscope.operators.joins import join_broadcast_semi
+from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 
 SHINGLE_WORDS = 5
 
@@ -39,11 +39,6 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: a similarity of 0.75, about one in 700,000 has more.
 MOST_COMPARED = 20
 
-#: Smallest hashes of a set that are compared before its full set is; 256 estimate a
-#: similarity of 0.75 with a standard error of 0.027, and smaller sets exactly.
-SKETCH = 256
-SKETCH_MARGIN = 0.1
-
 #: Members of a bucket that one task compares with each other at once.
 TILE = 1000
 
@@ -112,20 +107,6 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "other"]).filter(pa.array(near))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
-    for batch, texts in text_blocks(batches):
-        sets = [shingles(text, codes) for text in texts]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                pa.array([(s[:SKETCH] >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary()),
-            ],
-            ["doc_id", "symbols", "sketch"],
-        )
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
     codes = WordCodes()
@@ -152,27 +133,6 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-class Sketches:
-    """The sketches of one bucket's members, compared one against all."""
-
-    def __init__(self, sketches: list[np.ndarray]) -> None:
-        self.sketches = sketches
-        self.flat = np.concatenate(sketches)
-        self.values, self.places = np.unique(self.flat, return_inverse=True)
-        self.starts = np.cumsum([0, *map(len, sketches[:-1])])
-        whole = np.iinfo(np.uint32).max
-        self.reach = np.array([s[-1] if len(s) == SKETCH else whole for s in sketches], dtype=np.uint32)
-
-    def similarity(self, i: int) -> np.ndarray:
-        """Jaccard similarities with member ``i``, up to where both sketches reach."""
-        mine = np.zeros(len(self.values), dtype=bool)
-        mine[np.searchsorted(self.values, self.sketches[i])] = True
-        both = np.add.reduceat(mine[self.places], self.starts, dtype=np.int64)
-        own = np.searchsorted(self.sketches[i], self.reach, side="right")
-        theirs = np.add.reduceat(self.flat <= self.reach[i], self.starts, dtype=np.int64)
-        return both / (own + theirs - both)
-
-
 def _compare_bucket(bucket: pa.Table) -> pa.Table:
     """Pairs of one bucket's tiles in different components that may be links.
 
@@ -182,7 +142,6 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
     chunk, out = divmod(bucket["key"][0].as_py() >> 48, CHUNK_SYMBOLS)
     ids, component, part = (bucket[name].to_numpy() for name in ("doc_id", "component", "part"))
     symbols = np.frombuffer(b"".join(bucket["symbols"].to_pylist()), "<u2").reshape(-1, SYMBOLS)
-    sketches = Sketches([np.frombuffer(s, "<u4") for s in bucket["sketch"].to_pylist()])
     low, high = bucket["low"][0].as_py(), bucket["high"][0].as_py()
     columns = np.flatnonzero(part == high)
     left, right = [], []
@@ -197,14 +156,42 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
         first = (agreed >= CHUNK_SYMBOLS - 1).argmax(axis=1) == chunk
         first &= np.where(agreed[:, chunk] == CHUNK_SYMBOLS, out == 0, ~same[:, chunk, out])
         if first.any():
-            others = others[first]
-            others = others[sketches.similarity(i)[others] >= SIMILAR_PERCENT / 100 - SKETCH_MARGIN]
-            left.append(np.full(len(others), ids[i]))
-            right.append(ids[others])
+            left.append(np.full(first.sum(), ids[i]))
+            right.append(ids[others[first]])
     found = [np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right)]
     return pa.table(found, names=["doc_id", "other"])
 
 
+def _tiles(placed: DataFrame) -> DataFrame:
+    """Which members of each bucket are to be compared, in tiles of at most two parts.
+
+    Only members of different components need it, so the largest component of a bucket
+    is never compared with itself: its members go to one tile for each part of the
+    others, and only the others, mostly few, are repeated.  Parts of the largest
+    component have numbers below 0.  Buckets of a single component give no rows.
+    """
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
+    sizes = sizes.groupBy("key").agg(
+        F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("size")
+    )
+    others = F.col("size") - F.col("main.members")
+    mixed = sizes.where(others > 0).select(
+        "key",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("main.members") / TILE).cast("int").alias("main_parts"),
+        F.ceil(others / TILE).cast("int").alias("other_parts"),
+    )
+    is_main = F.col("component") == F.col("main")
+    code = F.xxhash64("doc_id")
+    part = F.when(is_main, -1 - F.pmod(code, "main_parts")).otherwise(F.pmod(code, "other_parts")).cast("int")
+    first = F.when(is_main, F.lit(0)).otherwise(-F.col("main_parts"))
+    members = placed.join(mixed, "key").withColumn("part", part)
+    members = members.withColumn("with", F.explode(F.sequence(first, F.col("other_parts") - 1)))
+    return members.select(
+        "key", "doc_id", "component", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")
+    )
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -244,32 +231,22 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     joined = connected_components(links)
 
     placed = met.join(joined, met["doc_id"] == joined["node"], "left").select(
-        "key", "size", met["doc_id"], F.coalesce("component", met["doc_id"]).alias("component")
+        "key", met["doc_id"], F.coalesce("component", met["doc_id"]).alias("component")
     )
-    mixed = placed.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    parts = F.ceil(F.col("size") / TILE).cast("int")
-    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    tiles = (
-        placed.join(mixed, "key", "left_semi")
-        .withColumn("part", part)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select("key", "doc_id", "component", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
-    )
-    sketches = join_broadcast_semi(texts, tiles.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _sketches, "doc_id long, symbols binary, sketch binary"
-    )
-    pairs = (
-        tiles.join(sketches, "doc_id")
-        .groupBy("key", "low", "high")
-        .applyInArrow(_compare_bucket, "doc_id long, other long")
+    pairs = _tiles(placed).join(symbols, "doc_id").groupBy("key", "low", "high").applyInArrow(
+        _compare_bucket, "doc_id long, other long"
     )
+    late = _confirm(pairs, texts)
+    discard(met)
+    discard(texts)
     # Members already point at their component, so its own links need no second look.
-    joined = connected_components(joined.union(_confirm(pairs, texts)))
+    joined = connected_components(joined.union(late))
 
-    heads = classes.select("set_code", F.col("doc_id").alias("head"))
-    groups = heads.join(joined, heads["head"] == joined["node"], "left").select(
-        "set_code", F.coalesce("component", "head").alias("component_id")
-    )
+    # Only texts with copies or links need to look up their group.
+    heads = named.groupBy("set_code").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+    groups = heads.join(joined, heads["head"] == joined["node"], "left").where("component is not null or head != last")
+    groups = groups.select("set_code", F.coalesce("component", "head").alias("component_id"))
+    groups = maybe_broadcast(stage(groups, "near-duplicate-groups"))
     component = F.coalesce("component_id", "doc_id")
     return signed.join(groups, "set_code", "left").select(
         "doc_id",
