@@ -62,9 +62,10 @@ def replace_table(df: DataFrame, table_path: str, run_id: str) -> str:
 
     ``df`` may read the old table: it is first written in full beside it
     (``<table>.new-<run_id>``), then the old table is renamed to
-    ``<table>.previous-<run_id>`` and the new one takes its place.  Renames are
-    atomic on HDFS-like file systems, so readers see the old or the new table,
-    never a partial one.  The previous version is kept, not deleted.
+    ``<table>.previous-<run_id>`` and the new one takes its place.  Readers see
+    the old or the new table, never a partial one, but for a moment between the
+    two renames there is none; where that matters, publish with
+    :class:`ratingscope.sources.published.PublishedTable`.  The previous version is kept, not deleted.
     """
     spark = df.sparkSession
     staged = f"{table_path.rstrip('/')}.new-{run_id}"
