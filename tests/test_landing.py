@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime
 
 from ratingscope.plans import landing
+from ratingscope.sources.published import PublishedTable
 
 T0 = datetime.datetime(2026, 3, 1, 10, 0, 0)
 
@@ -181,11 +182,12 @@ def test_stream_top_rated_job_resumes_from_its_checkpoint(spark, scratch_dir):
             "--k", "2"]
     rows.where("line_id <= 5").write.parquet(f"{root}/landing", mode="append")
     jobs.main(args)
-    first = [(r.business_id, r.avg_stars) for r in spark.read.parquet(f"{root}/top").collect()]
+    first = [(r.business_id, r.avg_stars) for r in PublishedTable(spark, f"{root}/top").read().collect()]
     assert sorted(first) == [("b1", 4.5)]
     rows.where("line_id > 5").write.parquet(f"{root}/landing", mode="append")
     jobs.main(args)
-    final = sorted((r.business_id, r.avg_stars) for r in spark.read.parquet(f"{root}/top").collect())
+    published = PublishedTable(spark, f"{root}/top").read()
+    final = sorted((r.business_id, r.avg_stars) for r in published.collect())
     assert final == [("b1", 3.75), ("b4", 1.0)]
 
 
