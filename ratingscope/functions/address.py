@@ -34,6 +34,12 @@ def state(address: Column | str) -> Column:
     return F.when(text.rlike(POSTAL_TAIL), F.upper(found))
 
 
+def state_in_capitals(address: Column | str) -> Column:
+    """Whether the address ends in a state code written in capitals and a postal code."""
+    text = _trimmed(address)
+    return F.regexp_extract(text, POSTAL_TAIL, 1).rlike(r"^\p{Lu}{2}$")
+
+
 def postal_code(address: Column | str) -> Column:
     """Upper-cased postal code from the address tail, or null when absent."""
     text = _trimmed(address)

@@ -32,3 +32,11 @@ def review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "business_lines")
+
+
+def city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "city")
+
+
+def category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "category")

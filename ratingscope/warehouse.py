@@ -1,7 +1,8 @@
 """Every query as a function of ``(spark, tables_dir)``.
 
 ``tables_dir`` is a warehouse folder holding one parquet table per name
-(``business``, ``review``, ``member``, ``review_lines``, ``business_lines``).
+(``business``, ``review``, ``member``, ``city``, ``category``, ``review_lines``,
+``business_lines``).
 Each function reads the tables it needs and returns a lazy DataFrame, except
 where the query's meaning includes writing files (sinks, stages, streams):
 those write under a fresh folder of the shared root (``spark.checkpoint.dir``)
@@ -526,24 +527,28 @@ def top_rated_by_state(spark: SparkSession, tables_dir: str, k: int = 3) -> Data
 
 def businesses_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and state: businesses, reviews and mean stars."""
-    return geography.businesses_by_city(_review(spark, tables_dir), _business(spark, tables_dir))
+    return geography.businesses_by_city(_review(spark, tables_dir), _business(spark, tables_dir),
+                                        tables.city(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses per category name."""
-    return categories.category_counts(_business(spark, tables_dir))
+    return categories.category_counts(_business(spark, tables_dir),
+                                      tables.category(spark, tables_dir))
 
 
 def category_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category name: businesses, reviews and mean stars."""
     return categories.category_rating_summary(_review(spark, tables_dir),
-                                              _business(spark, tables_dir))
+                                              _business(spark, tables_dir),
+                                              tables.category(spark, tables_dir))
 
 
 def top_rated_by_category(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Ranks 1 to ``k`` by mean stars within each category."""
     return categories.top_rated_by_category(_review(spark, tables_dir),
-                                            _business(spark, tables_dir), k)
+                                            _business(spark, tables_dir), k,
+                                            tables.category(spark, tables_dir))
 
 
 # --- approximate answers, pairs and prediction ---------------------------------------------

@@ -76,3 +76,59 @@ def test_one_business_listing_part_of_a_name_changes_no_other(spark):
                                            "categories string")
     got = {r.category: r.business_count for r in category_counts(business).collect()}
     assert got == {"Wine, Beer & Cider": 20, "Wine": 1}
+
+
+def test_listed_cities_win_over_text_run_into_them(spark):
+    # Made-up addresses and places.
+    rows = [
+        ("b1", "12 Oak StCentreaustin, tx 78722", "List()"),  # the neighbourhood runs into the city
+        ("b2", "3 Elm CtSte 4BAustin, TX 78722", "List()"),
+        ("b3", "9 Elm CtPalo Alto, CA 94301", "List()"),  # "Alto" is a place as well
+        ("b4", "9 Elm CtGreat View, CA 94301", "List()"),  # not listed, though "View" is
+        ("b5", "9 ELM CT GREAT VIEW, CA 94301", "List()"),
+        ("b6", "9 Elm CtAmherst, MA 01005", "List()"),  # no place of the state is listed
+        ("b7", "9 Elm CtMarl on the Water, TX 78722", "List()"),
+    ]
+    business = spark.createDataFrame(rows, "business_id string, full_address string, "
+                                           "categories string")
+    cities = spark.createDataFrame(
+        [("Austin", "TX"), ("Austin", "TX"), ("Alto", "CA"), ("Palo Alto", "CA"), ("View", "CA"),
+         ("Marl on the Water", "TX"), ("Amherst", "CA"), (None, "TX"), ("Nowhere", None)],
+        "name string, state string")
+    got = {r.business_id: r.city for r in geography.business_cities(business, cities).collect()}
+    assert got == {"b1": "Austin", "b2": "Austin", "b3": "Palo Alto", "b4": "Great View",
+                   "b5": "Great View", "b6": "Amherst", "b7": "Marl on the Water"}
+
+
+def test_no_city_starts_with_a_neighbourhood(spark, sf01):
+    from ratingscope import warehouse
+
+    listed = {r.name for r in spark.read.parquet(f"{sf01}/city.parquet").collect()}
+    found = {r.city for r in warehouse.businesses_by_city(spark, sf01).collect()} - {None}
+    assert not [city for city in found - listed
+                if any(city.lower().endswith(name.lower()) for name in listed)]
+
+
+def test_listed_names_with_commas_stay_whole(spark):
+    from ratingscope.plans.categories import business_categories
+
+    # Made-up categories; each name with a comma is held by one business.
+    rows = [("b1", "a", "List(Bars, Wine, Beer & Cider, Cafes)"), ("b2", "a", "List(Wine, Cafes)"),
+            ("b3", "a", "List(Cards, Gifts, Toys)"), ("b4", "a", "List()"), ("b5", "a", None),
+            ("b6", "a", "List(Karaoke)")]
+    # "Paint, Tools" is not listed but always together; "Bars, Cafes" are two listed names.
+    rows += [(f"c{i}", "a", "List(Paint, Tools)") for i in range(9)]
+    rows += [(f"d{i}", "a", "List(Pubs, Halls)") for i in range(9)]
+    business = spark.createDataFrame(rows, "business_id string, full_address string, "
+                                           "categories string")
+    names = spark.createDataFrame(
+        [(n,) for n in ("Wine, Beer & Cider", "Wine", "Beer & Cider", "Bars", "Cafes", "Cards, Gifts",
+                        "Gifts, Toys", "Pubs", "Halls", None)], "name string")
+    got = {}
+    for r in business_categories(business, names).collect():
+        got.setdefault(r.business_id, set()).add(r.category)
+    assert got.pop("b1") == {"Bars", "Wine, Beer & Cider", "Cafes"}
+    assert got.pop("b2") == {"Wine", "Cafes"}
+    assert got.pop("b3") == {"Cards, Gifts", "Toys"}
+    assert got.pop("b6") == {"Karaoke"}
+    assert all(v == ({"Paint, Tools"} if k[0] == "c" else {"Pubs", "Halls"}) for k, v in got.items())
