@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from ratingscope.llm.texts import REMEMBERED_WORDS, WordCodes, mix, text_blocks, word_windows
+from ratingscope.llm.texts import mix, text_blocks, word_windows
 
 #: Hashed features; also bounds the model that every task gets (4 bytes each).
 SLOT_BITS = 20
@@ -36,6 +37,9 @@ FEATURE_SUM = 40.0
 #: The code of every pair of equal words, so that stuttering shows whatever the word.
 SAME_WORD_AGAIN = 0x5851F42D4C957F2D
 
+#: Most distinct words whose codes a Python worker remembers between its tasks.
+REMEMBERED_WORDS = 250_000
+
 _WORD = re.compile(r"([^\W_]*)(.*)", re.DOTALL)
 
 
@@ -47,15 +51,11 @@ class FeatureWords(dict):
     in any word.  The lower 24 bits hold the shape's code.
     """
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.codes = WordCodes()
-
     def __missing__(self, word: bytes) -> int:
         letters, rest = _WORD.match(word.decode("utf-8", "replace")).groups()
         case = "A" if letters.isupper() and len(letters) > 1 else "Aa" if letters[:1].isupper() else "a"
-        shape = self.codes[f"{case if letters else ''} {rest}".encode()] & 0xFFFFFF
-        code = self.codes[letters.lower().encode()] >> 24 << 24 | shape
+        shape = xxh3_64_intdigest(f"{case if letters else ''} {rest}".encode()) & 0xFFFFFF
+        code = xxh3_64_intdigest(letters.lower().encode()) >> 24 << 24 | shape
         if len(self) < REMEMBERED_WORDS:
             self[word] = code
         return code
