@@ -43,7 +43,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.plans import landing, reports
 from ratingscope.session import build_session, run_folder
 from ratingscope.sources.delimited import read_business, read_lines, read_review
-from ratingscope.sources.sinks import key_value_lines, replace_table, write_key_value, write_lines
+from ratingscope.sources.sinks import (
+    key_value_lines,
+    refuse_existing,
+    replace_table,
+    write_key_value,
+    write_lines,
+    write_tables,
+)
 from ratingscope.streaming import landing as streams
 
 
@@ -117,22 +124,32 @@ def load_review_files(spark: SparkSession, args: argparse.Namespace) -> None:
     every input line lands in exactly one of them.
     """
     lines = _lines(spark, args.lines, args.format)
-    landing.load_review_files(lines).write.mode("errorifexists").parquet(args.out)
-    landing.review_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
+    write_tables({args.out: landing.load_review_files(lines),
+                  args.quarantine: landing.review_line_quarantine(lines)})
 
 
 def load_business_files(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = _lines(spark, args.lines, args.format)
-    landing.load_business_files(lines).write.mode("errorifexists").parquet(args.out)
-    landing.business_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
+    write_tables({args.out: landing.load_business_files(lines),
+                  args.quarantine: landing.business_line_quarantine(lines)})
 
 
-def _write_merged(merged: DataFrame, args: argparse.Namespace, table: str) -> None:
-    if args.out == "replace":
-        previous = replace_table(merged, table, uuid.uuid4().hex)
-        print(f"previous table kept at {previous}", file=sys.stderr)
-    else:
-        merged.write.mode("errorifexists").parquet(args.out)
+def _write_merged(merged: DataFrame, rejected: DataFrame, args: argparse.Namespace,
+                  table: str) -> None:
+    """Write the merged table and, if asked for, the rejected lines.
+
+    A table replaced in place comes first: merging the same lines again changes
+    nothing, so a run whose quarantine fails after it can be repeated.
+    """
+    quarantine = {args.quarantine: rejected} if args.quarantine else {}
+    if args.out != "replace":
+        write_tables({args.out: merged} | quarantine)
+        return
+    refuse_existing(merged.sparkSession, quarantine)
+    previous = replace_table(merged, table, uuid.uuid4().hex)
+    print(f"previous table kept at {previous}", file=sys.stderr)
+    if quarantine:
+        write_tables(quarantine)
 
 
 def review_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,21 +158,16 @@ def review_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     ``OUT`` is a new folder for the merged table, or ``replace`` to swap the
     merged table in for the input table (the old version is kept beside it).
     """
-    review = spark.read.parquet(args.review)
     lines = spark.read.parquet(args.lines)
-    if args.quarantine:
-        landing.review_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
-    _write_merged(landing.review_upsert(review, lines), args, args.review)
+    _write_merged(landing.review_upsert(spark.read.parquet(args.review), lines),
+                  landing.review_line_quarantine(lines), args, args.review)
 
 
 def business_upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge landed lines into the business table (``OUT`` as for review-upsert)."""
-    business = spark.read.parquet(args.business)
     lines = spark.read.parquet(args.lines)
-    if args.quarantine:
-        landing.business_line_quarantine(lines).write.mode("errorifexists").parquet(
-            args.quarantine)
-    _write_merged(landing.business_upsert(business, lines), args, args.business)
+    _write_merged(landing.business_upsert(spark.read.parquet(args.business), lines),
+                  landing.business_line_quarantine(lines), args, args.business)
 
 
 def stream_review_load(spark: SparkSession, args: argparse.Namespace) -> None:

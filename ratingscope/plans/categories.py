@@ -4,11 +4,11 @@ Names are separated by ``", "`` but some names contain ``", "`` themselves
 (``Wine, Beer & Cider``), so splitting alone would break them apart.  Names of a
 given list of categories are recognised first, from left to right and the
 longest first.  For names that the list lacks the data decides: the pieces of
-such a name always occur together, adjacent and in order, so two adjacent pieces are glued into one name when they are
-together in at least ``TOGETHER_SHARE`` of the occurrences of either, counting
-``APART_PRIOR`` more in which they were apart.  A few businesses that list a piece
-alone thus change nothing for the others.  All counting is done with grouped
-aggregates.
+such a name always occur together, adjacent and in order, so two adjacent pieces
+are glued into one name when they are together in at least ``TOGETHER_SHARE`` of
+the occurrences of either, counting ``APART_PRIOR`` more in which they were apart.
+A few businesses that list a piece alone thus change nothing for the others.  All
+counting is done with grouped aggregates.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ from ratingscope.functions.text import (
     with_fields,
 )
 from ratingscope.operators.filters import filter_contains
-from ratingscope.operators.joins import fits_broadcast, join_broadcast_semi
+from ratingscope.operators.joins import join_broadcast_semi, maybe_broadcast
 from ratingscope.operators.ranking import sort_by_key
 from ratingscope.plans import reports
 from ratingscope.schemas import LANDED_COLUMNS
@@ -170,14 +170,17 @@ def newest_per_key(rows: DataFrame, key: str, value_columns: list[str]) -> DataF
                                                        for c in value_columns])
 
 
-def _landed_ids(newest: DataFrame, valid: DataFrame, key: str) -> DataFrame:
-    """The distinct landed ids, broadcast when they fit.
+def _merged(table: DataFrame, valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``table`` with all rows of each landed key replaced by its newest valid line.
 
-    The check measures the ids of the valid lines, one per line: an upper
-    bound on the distinct ids' rows and bytes that needs no aggregation.
+    The newest lines are stored before use, so the landed lines are parsed once
+    and not again for the size check, the join and the union.  Their keys are usually
+    far fewer than the table's rows: broadcast where they fit, they filter the
+    table in place, without a shuffle.
     """
-    ids = newest.select(key)
-    return F.broadcast(ids) if fits_broadcast(valid.select(key)) else ids
+    newest = newest_per_key(valid, key, columns).checkpoint()
+    kept = table.join(maybe_broadcast(newest.select(key)), key, "left_anti")
+    return kept.select(key, *columns).unionByName(newest)
 
 
 def review_upsert(review: DataFrame, review_lines: DataFrame) -> DataFrame:
@@ -187,12 +190,8 @@ def review_upsert(review: DataFrame, review_lines: DataFrame) -> DataFrame:
     other review_ids stay as they are.  Merging the same lines again changes
     nothing.
     """
-    valid = load_review_files(review_lines)
-    newest = newest_per_key(valid, "review_id", ["user_id", "business_id", "stars"])
-    # The landed ids are usually far fewer than the table's rows: broadcast
-    # them when they fit, so the review table is filtered in place, not shuffled.
-    kept = review.join(_landed_ids(newest, valid, "review_id"), "review_id", "left_anti")
-    return kept.select("review_id", "user_id", "business_id", "stars").unionByName(newest)
+    return _merged(review, load_review_files(review_lines), "review_id",
+                   ["user_id", "business_id", "stars"])
 
 
 def business_upsert(business: DataFrame, business_lines: DataFrame) -> DataFrame:
@@ -201,10 +200,8 @@ def business_upsert(business: DataFrame, business_lines: DataFrame) -> DataFrame
     Every id with a valid line gets exactly one row, from its newest line;
     other business rows stay as they are, repeats included.
     """
-    valid = load_business_files(business_lines)
-    newest = newest_per_key(valid, "business_id", ["full_address", "categories"])
-    kept = business.join(_landed_ids(newest, valid, "business_id"), "business_id", "left_anti")
-    return kept.select("business_id", "full_address", "categories").unionByName(newest)
+    return _merged(business, load_business_files(business_lines), "business_id",
+                   ["full_address", "categories"])
 
 
 def business_address_changes(business: DataFrame, business_lines: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.functions.text import TAB
@@ -57,6 +60,39 @@ def _filesystem(spark, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise an error if any of the output folders exists already."""
+    for path in paths:
+        fs, folder = _filesystem(spark, path)
+        if fs.exists(folder):
+            raise FileExistsError(f"{path} exists already")
+
+
+def write_tables(outputs: dict[str, DataFrame]) -> None:
+    """Write several parquet tables, each to its new folder, all or none.
+
+    Every table is first written in full beside its folder
+    (``<folder>.new-<run id>``) and only then are all moved into place.  So a run
+    that fails while writing leaves no output behind and can simply be repeated.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    refuse_existing(spark, outputs)
+    run_id = uuid.uuid4().hex
+    staged = {path: f"{path.rstrip('/')}.new-{run_id}" for path in outputs}
+    try:
+        for path, df in outputs.items():
+            df.write.mode("errorifexists").parquet(staged[path])
+        refuse_existing(spark, outputs)
+        for path in outputs:
+            fs, source = _filesystem(spark, staged[path])
+            if not fs.rename(source, _filesystem(spark, path)[1]):
+                raise RuntimeError(f"could not move {staged[path]} to {path}")
+    finally:  # what was moved into place is no longer there
+        for folder in staged.values():
+            fs, source = _filesystem(spark, folder)
+            fs.delete(source, True)
+
+
 def replace_table(df: DataFrame, table_path: str, run_id: str) -> str:
     """Replace the parquet table at ``table_path`` with ``df``; return where the old one went.
 

@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from ratingscope.plans import landing
 from ratingscope.sources.published import PublishedTable
 
@@ -207,3 +210,21 @@ def test_letter_case_is_folded_letter_by_letter(spark):
     rows = spark.createDataFrame([("1 Kordon, İZMİR",), ("ΟΔΟΣ 3",), ("Oak",)], "a string")
     assert filter_contains_any_case(rows, "a", "izmir").count() == 1
     assert filter_contains_any_case(rows, "a", "οδοσ").count() == 1
+
+
+def test_a_load_that_failed_halfway_can_be_repeated(spark, tmp_path):
+    from ratingscope.sources.sinks import write_tables
+
+    typed, quarantine = str(tmp_path / "typed"), str(tmp_path / "quarantine")
+    rows = spark.range(3)
+    broken = rows.select(F.raise_error(F.lit("no space left")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no space left"):
+        write_tables({typed: rows, quarantine: broken})
+    assert not list(tmp_path.iterdir())
+    write_tables({typed: rows, quarantine: rows.limit(1)})
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["quarantine", "typed"]
+    # Outputs of an earlier run are refused and stay as they are.
+    with pytest.raises(FileExistsError):
+        write_tables({str(tmp_path / "new"): rows, quarantine: rows})
+    assert not (tmp_path / "new").exists()
+    assert spark.read.parquet(typed).count() == 3 and spark.read.parquet(quarantine).count() == 1
