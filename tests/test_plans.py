@@ -91,6 +91,23 @@ def test_co_reviewed_pairs_join_candidates_once(spark, sf001):
     assert text.count("Exchange hashpartitioning(business_a") == 1
 
 
+def test_co_reviewed_candidates_never_move_for_lookups(spark, sf001):
+    settings = {"ratingscope.broadcast.maxRows": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        text = plan_text(warehouse.co_reviewed_business_pairs(spark, sf001))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Without broadcasts too, no pair is sent to its businesses' reviewers to be counted.
+    assert "Exchange hashpartitioning(business_id" not in text
+
+
 def test_location_top_rated_filters_reviews_before_averaging(spark, sf001):
     text = plan_text(warehouse.top_rated_in_location(spark, sf001))
     semi = text.index("LeftSemi")
