@@ -61,3 +61,17 @@ def test_a_harsh_reviewers_businesses_gain(spark):
 
 def test_no_reviews_give_no_ratings(spark):
     assert found_ratings(spark.createDataFrame([], "user_id string, business_id string, stars double")) == {}
+
+
+def test_offsets_reach_the_pairs_without_the_driver(spark):
+    pairs = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (2, 2, 3)], "user long, business long, n long")
+    links = adjusted._Pairs(pairs)
+    try:
+        values = spark.createDataFrame([(1, 0.5), (2, 1.0)], "business long, value double")
+        means = links.user_means(values)
+        back = links.business_sums(means, "value")
+        assert "Broadcast" not in back._jdf.queryExecution().toString()
+        assert {r.user: r.value for r in means.collect()} == pytest.approx({1: 1.5 / 4, 2: 3 / 5})
+        assert {r.business: r.value for r in back.collect()} == pytest.approx({1: 1.5 / 4, 2: 1.5 / 4 + 9 / 5})
+    finally:
+        links.release()
