@@ -5,13 +5,15 @@ similarity of 0.75 or more.  A signature has 32 symbols of 16 bits; two sets agr
 in each symbol with the probability of their similarity.  Signatures are cut into
 8 chunks of 4 symbols.  By the pigeonhole principle, two signatures that differ in
 at most 15 symbols differ in at most one symbol of some chunk, so every such pair
-meets in an index keyed by a chunk with one symbol left out.
+meets in an index keyed by a chunk with one symbol left out.  Where all members of a
+bucket agree in the symbol left out, too, another bucket has them all, so it is dropped.
 
 Documents that meet are not paired with each other, as a group of copies would
 give a square of pairs.  Equal sets count as one.  Each is compared with the
 smallest of its bucket, which joins up most groups.  Only what still lies in
 different components of one bucket is then compared pair by pair, on sketches
-inside the tasks.  Every link is confirmed on the full sets.
+inside the tasks.  Every link is confirmed on the full sets, and only texts of pairs
+still in question are moved for it.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ MOST_COMPARED = 20
 #: similarity of 0.75 with a standard error of 0.027, and smaller sets exactly.
 SKETCH = 256
 SKETCH_MARGIN = 0.1
+#: Between smaller sets, only hashes that happen to be equal make a difference.
+WHOLE_MARGIN = 0.01
 
 #: Members of a bucket that one task compares with each other at once.
 TILE = 1000
@@ -88,17 +92,22 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(map(len, sets), pa.int64()),
                 pa.array([f"{a:x}.{b:x}" if len(s) else None for s, (a, b) in zip(sets, marks, strict=True)]),
                 pa.array(symbols, pa.binary()),
+                pa.array([(s[:SKETCH] >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_code", "symbols"],
+            ["doc_id", "n_shingles", "set_code", "symbols", "sketch"],
         )
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each document, with the symbol that each leaves out."""
     for batch in batches:
         symbols = np.frombuffer(b"".join(batch["symbols"].to_pylist()), "<u2").reshape(-1, SYMBOLS)
         keys = index_keys(symbols)
         docs = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
-        yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(keys.ravel())], ["doc_id", "key"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs), pa.array(keys.ravel()), pa.array(symbols.ravel().astype(np.int32))],
+            ["doc_id", "key", "left_out"],
+        )
 
 
 def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,20 +121,6 @@ def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "other"]).filter(pa.array(near))
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes = WordCodes()
-    for batch, texts in text_blocks(batches):
-        sets = [shingles(text, codes) for text in texts]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                pa.array([(s[:SKETCH] >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary()),
-            ],
-            ["doc_id", "symbols", "sketch"],
-        )
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
     codes = WordCodes()
@@ -140,16 +135,19 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "other"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Of the pairs doc_id and other, those that are links, stored."""
-    others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
-    return stage(
-        pairs.join(texts, "doc_id")
-        .join(others, "other")
+    pairs = stage(pairs, "near-duplicate-pairs")
+    own = join_broadcast_semi(docs, pairs, "doc_id").join(maybe_broadcast(pairs), "doc_id")
+    others = join_broadcast_semi(docs, pairs.select(F.col("other").alias("doc_id")), "doc_id")
+    links = stage(
+        own.join(others.toDF("other", "other_text"), "other")
         .select("doc_id", "other", "text", "other_text")
         .mapInArrow(_confirmed, "doc_id long, other long"),
         "near-duplicate-links",
     )
+    discard(pairs)
+    return links
 
 
 class Sketches:
@@ -162,6 +160,7 @@ class Sketches:
         self.starts = np.cumsum([0, *map(len, sketches[:-1])])
         whole = np.iinfo(np.uint32).max
         self.reach = np.array([s[-1] if len(s) == SKETCH else whole for s in sketches], dtype=np.uint32)
+        self.margins = np.array([SKETCH_MARGIN if len(s) == SKETCH else WHOLE_MARGIN for s in sketches])
 
     def similarity(self, i: int) -> np.ndarray:
         """Jaccard similarities with member ``i``, up to where both sketches reach."""
@@ -172,6 +171,10 @@ class Sketches:
         theirs = np.add.reduceat(self.flat <= self.reach[i], self.starts, dtype=np.int64)
         return both / (own + theirs - both)
 
+    def may_link(self, i: int) -> np.ndarray:
+        """Which members may be linked with member ``i``."""
+        return self.similarity(i) >= SIMILAR_PERCENT / 100 - np.maximum(self.margins, self.margins[i])
+
 
 def _compare_bucket(bucket: pa.Table) -> pa.Table:
     """Pairs of one bucket's tiles in different components that may be links.
@@ -198,13 +201,29 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
         first &= np.where(agreed[:, chunk] == CHUNK_SYMBOLS, out == 0, ~same[:, chunk, out])
         if first.any():
             others = others[first]
-            others = others[sketches.similarity(i)[others] >= SIMILAR_PERCENT / 100 - SKETCH_MARGIN]
+            others = others[sketches.may_link(i)[others]]
             left.append(np.full(len(others), ids[i]))
             right.append(ids[others])
     found = [np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right)]
     return pa.table(found, names=["doc_id", "other"])
 
 
+def _shared_buckets(keyed: DataFrame) -> DataFrame:
+    """The members of each bucket with several, and the smallest of them.
+
+    Members that agree in a whole chunk meet under each of its keys.  One of these is
+    enough, so others stay only if some members differ in the symbol they leave out.
+    """
+    first = F.shiftright("key", 48) % CHUNK_SYMBOLS == 0
+    buckets = keyed.groupBy("key").agg(
+        F.min("doc_id").alias("least"),
+        F.count("*").alias("size"),
+        (F.min("left_out") != F.max("left_out")).alias("mixed"),
+    )
+    buckets = buckets.where((F.col("size") > 1) & (first | F.col("mixed"))).select("key", "least")
+    return keyed.select("doc_id", "key").join(buckets, "key")
+
+
 def _tiles(placed: DataFrame) -> DataFrame:
     """Which members of each bucket are to be compared, in tiles of at most two parts.
 
@@ -247,47 +266,42 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage(
-        docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_code string, symbols binary"),
+        docs.mapInArrow(_signatures, "doc_id long, n_shingles long, set_code string, symbols binary, sketch binary"),
         "near-duplicate-signatures",
     )
     named = signed.where("doc_id is not null and set_code is not null")
     classes = named.groupBy("set_code").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("symbols", "doc_id").alias("symbols")
     )
-    keyed = stage(classes.select("doc_id", "symbols").mapInArrow(_keys, "doc_id long, key long"), "near-duplicate-index")
-    buckets = keyed.groupBy("key").agg(F.min("doc_id").alias("least"), F.count("*").alias("size")).where("size > 1")
-    met = stage(keyed.join(buckets, "key"), "near-duplicate-buckets")
-    discard(keyed)
-
-    # Texts go along, not sets: they are less than half as large when compressed.
-    texts = stage(join_broadcast_semi(docs, met.select("doc_id").distinct(), "doc_id"), "near-duplicate-texts")
-    symbols = classes.select("doc_id", "symbols")
-    other_symbols = symbols.select(F.col("doc_id").alias("other"), F.col("symbols").alias("other_symbols"))
+    classes = stage(classes.select("doc_id", "symbols"), "near-duplicate-classes")
+    met = stage(_shared_buckets(classes.mapInArrow(_keys, "doc_id long, key long, left_out int")), "near-duplicate-buckets")
+    discard(classes)
+
+    members = named.select("doc_id", "symbols", "sketch")
+    members = stage(join_broadcast_semi(members, met.select("doc_id").distinct(), "doc_id"), "near-duplicate-members")
+    symbols = members.select("doc_id", "symbols")
     stars = (
         met.where("doc_id != least").select("doc_id", F.col("least").alias("other")).distinct()
         .join(symbols, "doc_id")
-        .join(other_symbols, "other")
+        .join(symbols.toDF("other", "other_symbols"), "other")
         .select("doc_id", "other", "symbols", "other_symbols")
         .mapInArrow(_near, "doc_id long, other long")
     )
-    links = _confirm(stars, texts)
+    links = _confirm(stars, docs)
     joined = connected_components(links)
 
-    placed = met.join(joined, met["doc_id"] == joined["node"], "left").select(
+    placed = met.join(maybe_broadcast(joined), met["doc_id"] == joined["node"], "left").select(
         "key", met["doc_id"], F.coalesce("component", met["doc_id"]).alias("component")
     )
-    tiles = _tiles(placed)
-    sketches = join_broadcast_semi(texts, tiles.select("doc_id").distinct(), "doc_id").mapInArrow(
-        _sketches, "doc_id long, symbols binary, sketch binary"
-    )
     pairs = (
-        tiles.join(sketches, "doc_id")
+        _tiles(placed)
+        .join(members, "doc_id")
         .groupBy("key", "low", "high")
         .applyInArrow(_compare_bucket, "doc_id long, other long")
     )
-    late = _confirm(pairs, texts)
+    late = _confirm(pairs, docs)
     discard(met)
-    discard(texts)
+    discard(members)
     # Members already point at their component, so its own links need no second look.
     joined = connected_components(joined.union(late))
 

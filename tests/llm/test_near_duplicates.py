@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from ratingscope.llm import near_duplicates
 
 
@@ -42,3 +44,42 @@ def test_rows_grow_in_proportion_to_a_large_group_of_copies(spark):
     for size in (3_000, 12_000):
         rows = _tiles(spark, [(1, doc, 0) for doc in range(size)] + [(1, size, size)])
         assert len(rows) <= 1.01 * size
+
+
+def _keyed(spark, signatures):
+    rows = [(doc, symbols.astype("<u2").tobytes()) for doc, symbols in enumerate(signatures)]
+    signed = spark.createDataFrame(rows, "doc_id long, symbols binary")
+    return signed.mapInArrow(near_duplicates._keys, "doc_id long, key long, left_out int")
+
+
+def test_copies_meet_once_for_each_chunk(spark):
+    """Rows that are moved for a group of copies: one for each chunk, not for each of its keys."""
+    one = np.arange(near_duplicates.SYMBOLS)
+    near = one.copy()
+    near[2] = 999  # left out by one key of the first chunk
+    far = one + 100
+    buckets = defaultdict(set)
+    for row in near_duplicates._shared_buckets(_keyed(spark, [one, one, far])).collect():
+        buckets[row.key].add((row.doc_id, row.least))
+    assert list(buckets.values()) == [{(0, 0), (1, 0)}] * near_duplicates.CHUNKS
+    rows = near_duplicates._shared_buckets(_keyed(spark, [one, near, far])).collect()
+    assert len({row.key for row in rows}) == near_duplicates.CHUNKS
+    assert sorted(row.doc_id for row in rows) == [0] * near_duplicates.CHUNKS + [1] * near_duplicates.CHUNKS
+
+
+def test_sketches_estimate_the_similarity_of_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 12, 120, 1200, 12_000):
+        codes = rng.integers(0, 2**64, 5 * size, dtype=np.uint64)
+        parts = [np.sort(part) for part in (codes[: 4 * size], codes[: 3 * size], codes[2 * size :])]
+        sketches = [(part[: near_duplicates.SKETCH] >> np.uint64(32)).astype("<u4") for part in parts]
+        found = near_duplicates.Sketches(sketches).similarity(0)
+        assert np.abs(found - [1, 3 / 4, 2 / 5]).max() < (0.1 if 4 * size > near_duplicates.SKETCH else 1e-9)
+
+
+def test_small_sets_that_are_no_links_are_not_compared_in_full():
+    """A large group of texts that are nearly similar enough would else give all its pairs."""
+    whole = [np.arange(start, start + 100, dtype="<u4") for start in (0, 14, 17)]
+    assert near_duplicates.Sketches(whole).may_link(0).tolist() == [True, True, False]
+    cut = [np.arange(start, start + 256, dtype="<u4") for start in (0, 75, 150)]
+    assert near_duplicates.Sketches(cut).may_link(0).tolist() == [True, True, False]
