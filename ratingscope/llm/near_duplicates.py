@@ -176,19 +176,17 @@ class Sketches:
         return self.similarity(i) >= SIMILAR_PERCENT / 100 - np.maximum(self.margins, self.margins[i])
 
 
-def _compare_bucket(bucket: pa.Table) -> pa.Table:
-    """Pairs of one bucket's tiles in different components that may be links.
+def _meetings(bucket: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of one bucket's tiles, each with those of other components to compare it with.
 
     Pairs whose signatures differ in too many symbols are passed over.  A pair may
     meet in several buckets; only the first of them, by its tag, gives it.
     """
     chunk, out = divmod(bucket["key"][0].as_py() >> 48, CHUNK_SYMBOLS)
-    ids, component, part = (bucket[name].to_numpy() for name in ("doc_id", "component", "part"))
+    component, part = (bucket[name].to_numpy() for name in ("component", "part"))
     symbols = np.frombuffer(b"".join(bucket["symbols"].to_pylist()), "<u2").reshape(-1, SYMBOLS)
-    sketches = Sketches([np.frombuffer(s, "<u4") for s in bucket["sketch"].to_pylist()])
     low, high = bucket["low"][0].as_py(), bucket["high"][0].as_py()
     columns = np.flatnonzero(part == high)
-    left, right = [], []
     for i in np.flatnonzero(part == low).tolist():
         others = columns[component[columns] != component[i]]
         if low == high:
@@ -200,10 +198,28 @@ def _compare_bucket(bucket: pa.Table) -> pa.Table:
         first = (agreed >= CHUNK_SYMBOLS - 1).argmax(axis=1) == chunk
         first &= np.where(agreed[:, chunk] == CHUNK_SYMBOLS, out == 0, ~same[:, chunk, out])
         if first.any():
-            others = others[first]
-            others = others[sketches.may_link(i)[others]]
-            left.append(np.full(len(others), ids[i]))
-            right.append(ids[others])
+            yield i, others[first]
+
+
+def _members_to_compare(bucket: pa.Table) -> pa.Table:
+    """The members of one bucket's tiles that have any to be compared with, each id once."""
+    met = np.zeros(len(bucket), dtype=bool)
+    for i, others in _meetings(bucket):
+        met[i] = met[others] = True
+    rows = np.flatnonzero(met)
+    _, first = np.unique(bucket["doc_id"].to_numpy()[rows], return_index=True)
+    return bucket.drop_columns("symbols").take(pa.array(rows[first]))
+
+
+def _compare_bucket(bucket: pa.Table) -> pa.Table:
+    """Pairs of one bucket's tiles in different components that may be links."""
+    ids = bucket["doc_id"].to_numpy()
+    sketches = Sketches([np.frombuffer(s, "<u4") for s in bucket["sketch"].to_pylist()])
+    left, right = [], []
+    for i, others in _meetings(bucket):
+        others = others[sketches.may_link(i)[others]]
+        left.append(np.full(len(others), ids[i]))
+        right.append(ids[others])
     found = [np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right)]
     return pa.table(found, names=["doc_id", "other"])
 
@@ -230,11 +246,12 @@ def _tiles(placed: DataFrame) -> DataFrame:
     Only members of different components need it, so the largest component of a bucket
     is never compared with itself: its members go to one tile for each part of the
     others, and only the others, mostly few, are repeated.  Parts of the largest
-    component have numbers below 0.  Buckets of a single component give no rows.
+    component have numbers below 0.  Buckets of a single component give no rows, and
+    where there are two, the others are not compared with each other either.
     """
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("members"))
     sizes = sizes.groupBy("key").agg(
-        F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("size")
+        F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("size"), F.count("*").alias("components")
     )
     others = F.col("size") - F.col("main.members")
     mixed = sizes.where(others > 0).select(
@@ -242,13 +259,15 @@ def _tiles(placed: DataFrame) -> DataFrame:
         F.col("main.component").alias("main"),
         F.ceil(F.col("main.members") / TILE).cast("int").alias("main_parts"),
         F.ceil(others / TILE).cast("int").alias("other_parts"),
+        "components",
     )
     is_main = F.col("component") == F.col("main")
     code = F.xxhash64("doc_id")
     part = F.when(is_main, -1 - F.pmod(code, "main_parts")).otherwise(F.pmod(code, "other_parts")).cast("int")
     first = F.when(is_main, F.lit(0)).otherwise(-F.col("main_parts"))
+    last = F.when(~is_main & (F.col("components") == 2), F.lit(-1)).otherwise(F.col("other_parts") - 1)
     members = placed.join(mixed, "key").withColumn("part", part)
-    members = members.withColumn("with", F.explode(F.sequence(first, F.col("other_parts") - 1)))
+    members = members.withColumn("with", F.explode(F.sequence(first, last)))
     return members.select(
         "key", "doc_id", "component", "part", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")
     )
@@ -293,13 +312,20 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     placed = met.join(maybe_broadcast(joined), met["doc_id"] == joined["node"], "left").select(
         "key", met["doc_id"], F.coalesce("component", met["doc_id"]).alias("component")
     )
+    tile = ["key", "low", "high"]
+    # Most members turn out by their symbols to have none to be compared with, so they need no sketch.
+    tiles = _tiles(placed).join(symbols, "doc_id").groupBy(tile).applyInArrow(
+        _members_to_compare, "doc_id long, key long, component long, part int, low int, high int"
+    )
+    tiles = stage(tiles, "near-duplicate-tiles")
     pairs = (
-        _tiles(placed)
-        .join(members, "doc_id")
-        .groupBy("key", "low", "high")
+        join_broadcast_semi(members, tiles.select("doc_id").distinct(), "doc_id")
+        .join(maybe_broadcast(tiles), "doc_id")
+        .groupBy(tile)
         .applyInArrow(_compare_bucket, "doc_id long, other long")
     )
     late = _confirm(pairs, docs)
+    discard(tiles)
     discard(met)
     discard(members)
     # Members already point at their component, so its own links need no second look.

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from ratingscope.llm import near_duplicates
 
@@ -46,6 +47,22 @@ def test_rows_grow_in_proportion_to_a_large_group_of_copies(spark):
         assert len(rows) <= 1.01 * size
 
 
+def test_two_components_of_a_bucket_share_one_tile(spark):
+    """The smaller one is not dealt out again to be compared with itself."""
+    rows = _tiles(spark, [(1, 10, 10), (1, 11, 11), (2, 20, 20), (2, 21, 20), (2, 22, 22)])
+    assert sorted((row.key, row.doc_id) for row in rows) == [(1, 10), (1, 11), (2, 20), (2, 21), (2, 22)]
+
+
+def test_only_members_with_others_to_compare_stay_in_a_tile():
+    """Sketches are moved for these alone."""
+    one = np.arange(near_duplicates.SYMBOLS)
+    near, far = np.where(one < 20, one, 999), np.where(one < 3, one, 999 + one)
+    columns = {"doc_id": [1, 2, 3, 2], "component": [1, 2, 3, 2]} | dict.fromkeys(("key", "part", "low", "high"), [0] * 4)
+    symbols = [row.astype("<u2").tobytes() for row in (one, near, far, near)]
+    met = near_duplicates._members_to_compare(pa.table(columns | {"symbols": symbols}))
+    assert met["doc_id"].to_pylist() == [1, 2] and "symbols" not in met.column_names
+
+
 def _keyed(spark, signatures):
     rows = [(doc, symbols.astype("<u2").tobytes()) for doc, symbols in enumerate(signatures)]
     signed = spark.createDataFrame(rows, "doc_id long, symbols binary")
