@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -105,13 +106,25 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -35.0, 35.0)))
 
 
-def _counted(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct slots with their scaled counts, and the constant term's slot last."""
-    slots, counts = np.unique(features, return_counts=True)
-    values = counts * (FEATURE_SUM / max(len(features), 1))
+def _scaled(slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct slots with their scaled counts, and the constant term's slot last."""
+    values = counts * (FEATURE_SUM / max(int(counts.sum()), 1))
     return np.append(slots, SLOTS), np.append(values, 1.0)
 
 
+def fit_shard(shard: pa.Table) -> pa.Table:
+    """The used slots and their weights, learned from one shard's rows in the order of ``place``."""
+    model = FollowTheLeader()
+    order = pc.sort_indices(shard["place"]).to_pylist()
+    labels, slots, counts = (shard[name] for name in ("label", "slots", "counts"))
+    for _ in range(PASSES):
+        for row in order:  # features are read in place, as copies of them all would fill the worker's memory
+            features = _scaled(slots[row].values.to_numpy(), counts[row].values.to_numpy())
+            model.update(*features, labels[row].as_py())
+    used = np.flatnonzero(model.squares)
+    return pa.table({"slot": pa.array(used, pa.int32()), "weight": model.weights(used)})
+
+
 def train(labelled: DataFrame) -> np.ndarray:
     """Weights fitted to ``text`` and ``label`` (1 good, 0 poor) of the given rows.
 
@@ -122,28 +135,19 @@ def train(labelled: DataFrame) -> np.ndarray:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = feature_words()
         for batch, texts in text_blocks(batches):
-            slots = pa.array([words.features(text) for text in texts], pa.list_(pa.int32()))
+            counted = [np.unique(words.features(text), return_counts=True) for text in texts]
+            slots, counts = (pa.array(side, pa.list_(pa.int32())) for side in zip(*counted, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch["shard"], batch["place"], batch["label"], slots], ["shard", "place", "label", "slots"]
+                [batch["shard"], batch["place"], batch["label"], slots, counts],
+                ["shard", "place", "label", "slots", "counts"],
             )
 
-    def fit(shard: pa.Table) -> pa.Table:
-        model = FollowTheLeader()
-        rows = shard.sort_by("place")
-        labels = rows["label"].to_pylist()
-        texts = [_counted(slots.values.to_numpy()) for slots in rows["slots"]]
-        for _ in range(PASSES):
-            for (slots, values), label in zip(texts, labels, strict=True):
-                model.update(slots, values, label)
-        used = np.flatnonzero(model.squares)
-        return pa.table({"slot": pa.array(used, pa.int32()), "weight": model.weights(used)})
-
     place = F.xxhash64("text", "label")
     rows = labelled.where("label is not null").select(
         F.pmod(place, F.lit(SHARDS)).cast("int").alias("shard"), place.alias("place"), F.col("label").cast("double").alias("label"), "text"
     )
-    features = rows.mapInArrow(extract, "shard int, place long, label double, slots array<int>")
-    parts = features.groupBy("shard").applyInArrow(fit, "slot int, weight double")
+    features = rows.mapInArrow(extract, "shard int, place long, label double, slots array<int>, counts array<int>")
+    parts = features.groupBy("shard").applyInArrow(fit_shard, "slot int, weight double")
     averaged = parts.groupBy("slot").agg((F.sum("weight") / SHARDS).alias("weight")).toArrow()
     weights = np.zeros(SLOTS + 1, dtype=np.float32)
     weights[averaged["slot"].to_numpy()] = averaged["weight"].to_numpy()
